@@ -61,14 +61,6 @@ def is_whole(value: Column) -> Column:
     return value == F.rint(value)
 
 
-def rounded(value: Column) -> Column:
-    """A double rounded to a whole number, halves away from zero.
-
-    ``round`` takes a detour through decimal digits, which whole numbers are spared.
-    """
-    return F.when(is_whole(value), value).otherwise(F.round(value))
-
-
 def percent(part: Column | str, whole: Column | str) -> Column:
     """100 times ``part`` over ``whole`` as a double, null if ``whole`` is zero."""
     return F.try_divide(F.try_multiply(F.lit(100.0), part), whole)

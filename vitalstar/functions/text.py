@@ -1,4 +1,4 @@
-"""Text expressions. All are built-in functions, so they stay inside generated code."""
+"""Text expressions. All are made of built-in functions, so no row leaves the JVM."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -1,7 +1,8 @@
-"""The cleaning steps. Each works on whichever of its columns a table has.
+"""The cleaning steps. Each works on whichever of its columns a table has, and none shuffles.
 
-Together they are one filter and one projection: nothing is shuffled. The expressions are the same
-for every table, so each is built once per process.
+Cells are parsed by a lambda over an array, not by a copy of the expression for each column. Two
+dozen copies are slow to plan, and make a generated method too long for the JVM to compile, which
+nearly doubles the time per row.
 """
 
 from collections.abc import Sequence
@@ -21,32 +22,25 @@ from vitalstar.schema import PLACES, quoted
 SHEET_BANDS = ("deces_neo_0_6_jours", "deces_neo_7_28_jours")
 
 
-def _text(name: str) -> Column:
-    return F.col(quoted(name)).cast("string")
+def _texts(names: Sequence[str]) -> Column:
+    return F.expr(f"array({', '.join(f'string({quoted(name)})' for name in names)})")
 
 
-@cache
-def number_in(name: str) -> Column:
-    """The number that a text column spells, otherwise null."""
-    return to_number(_text(name))
-
-
-@cache
-def counter_in(name: str) -> Column:
-    """The number that a text column spells, otherwise zero."""
-    return or_zero(number_in(name))
+def numbers_in(names: Sequence[str]) -> Column:
+    """An array of the numbers that some text columns spell, with null for any other cell."""
+    return F.transform(_texts(names), to_number)
 
 
 @cache
 def place_in(name: str) -> Column:
     """The standard spelling of the place in a column."""
-    return place_name(_text(name))
+    return F.get(F.transform(_texts([name]), place_name), 0)
 
 
 @cache
 def period_in(name: str) -> Column:
     """The month that the label in a column names, otherwise null."""
-    return parse_period(_text(name))
+    return parse_period(F.col(quoted(name)).cast("string"))
 
 
 def counter_columns(rows: DataFrame) -> list[str]:
@@ -67,12 +61,13 @@ def place_columns(rows: DataFrame) -> list[str]:
 
 def fill_counters(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Make counters numeric, with zero for whatever is missing or not a finite number."""
-    numeric = set(numeric_columns(rows))
-    filled = {
-        name: or_zero(finite(F.col(quoted(name)))) if name in numeric else counter_in(name)
-        for name in (counter_columns(rows) if columns is None else columns)
-    }
-    return rows.withColumns(filled)
+    columns = counter_columns(rows) if columns is None else columns
+    numeric = [name for name in numeric_columns(rows) if name in columns]
+    texts = [name for name in columns if name not in numeric]
+    values = {name: finite(F.col(quoted(name))) for name in numeric}
+    values |= {name: F.expr(f"_numbers[{position}]") for position, name in enumerate(texts)}
+    parsed = rows.withColumn("_numbers", numbers_in(texts)) if texts else rows
+    return parsed.withColumns({name: or_zero(v) for name, v in values.items()}).drop("_numbers")
 
 
 def drop_unplaced(rows: DataFrame) -> DataFrame:

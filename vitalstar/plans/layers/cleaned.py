@@ -31,26 +31,17 @@ def placed(raw: DataFrame) -> DataFrame:
     return cleaning.drop_unplaced(raw.withColumnRenamed(RAW_COMMUNE, "commune"))
 
 
-def parsed(raw: DataFrame) -> DataFrame:
-    """Raw reports with their figures as numbers and their period as a date.
+def clean(raw: DataFrame) -> DataFrame:
+    """Clean raw reports. Columns beyond the source columns, such as lineage, pass through.
 
     A missing count or proportion of deaths means that there were none. Missing antenatal coverage
-    stays unknown.
+    stays unknown. Only reports without a place are dropped; repeats and bad periods stay.
     """
     return (
-        cleaning.fill_counters(raw, (*COUNTERS, *DEATH_PROPORTIONS))
+        placed(raw)
+        .transform(cleaning.fill_counters, (*COUNTERS, *DEATH_PROPORTIONS))
         .withColumn(ANTENATAL_PROPORTION, finite(F.col(ANTENATAL_PROPORTION)))
         .transform(cleaning.with_period)
-    )
-
-
-def clean(raw: DataFrame) -> DataFrame:
-    """Clean raw reports. Columns beyond the source columns, such as lineage, pass through.
-
-    Only reports without a place are dropped; repeats and bad periods stay.
-    """
-    return (
-        parsed(placed(raw))
         .transform(cleaning.normalize_places)
         .transform(cleaning.with_totals, CAUSES, BANDS)
     )

@@ -10,111 +10,130 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstar import __version__
-from vitalstar.functions.numbers import add_up, any_of, percent, rounded
-from vitalstar.operators.cleaning import normalize_places, number_in, place_in
+from vitalstar.functions.numbers import add_up, any_of, finite, or_zero, percent, to_number
+from vitalstar.functions.periods import calendar_parts
+from vitalstar.functions.text import place_name
+from vitalstar.operators.cleaning import normalize_places, period_in
 from vitalstar.operators.columns import with_settled
 from vitalstar.operators.constraints import any_null, first_broken
 from vitalstar.plans.layers.bronze import as_bronze, filled_cells
-from vitalstar.plans.layers.cleaned import parsed
 from vitalstar.plans.warehouse import Warehouse
 from vitalstar.schema import (
+    ANTENATAL_PROPORTION,
     BANDS,
-    COMPLETENESS,
     COUNTERS,
     FACILITY,
-    MEASURES,
     PROCESSING,
     PROPORTIONS,
     RATE_SOURCES,
     RAW_COMMUNE,
     RAW_PLACES,
+    SILVER,
     SILVER_REPORT,
     SOURCE,
 )
 from vitalstar.session import concurrently
 from vitalstar.settings import DEFAULT_RUN, Run
-from vitalstar.sources.tables import read_reports, read_table
+from vitalstar.sources.tables import read_reports
 
 # The most characters that each place may have, from the country down to the facility.
-PLACE_LENGTHS = dict(zip(RAW_PLACES, (100, 100, 100, 150, 150, 200)))
+PLACE_LENGTHS = [100, 100, 100, 150, 150, 200]
 # The sizes from which a value, once rounded, no longer fits each type of rate.
 _RATE_LIMITS = {"decimal(5,2)": 999.995, "decimal(10,2)": 99_999_999.995}
 
 
-def _too_long(place: str, limit: int) -> Column:
-    # Respelling gives at most two characters per byte, so short places need not be respelt.
-    return (F.octet_length(place) > limit // 2) & (F.length(place_in(place)) > limit)
+def _whole_number(text: Column) -> Column:
+    """Halves round away from zero. That goes through decimal digits, which zeros are spared."""
+    return F.when(text == "0", 0.0).otherwise(F.round(to_number(text)))
+
+
+def _count(counter: str) -> Column:
+    return F.expr(f"_counts[{COUNTERS.index(counter)}]")
+
+
+def _newborn_deaths() -> Column:
+    return add_up(or_zero(_count(band)) for band in BANDS)
+
+
+def _stated(proportion: str) -> Column:
+    value = finite(F.col(proportion))
+    return value if proportion == ANTENATAL_PROPORTION else or_zero(value)
+
+
+@cache
+def _readings() -> dict[str, Column]:
+    """What is parsed from a raw report, once, both to judge it and to fill its silver row."""
+    too_long = F.zip_with(
+        F.array(*RAW_PLACES),
+        F.lit(PLACE_LENGTHS),
+        lambda place, limit: F.length(place_name(place)) > limit,
+    )
+    # Respelling gives at most two characters per byte, so short places need not be respelt here.
+    is_long = F.greatest(*map(F.octet_length, RAW_PLACES)) > min(PLACE_LENGTHS) // 2
+    return {
+        "periode_date": period_in("periode"),
+        "_counts": F.transform(F.array(*COUNTERS), _whole_number),
+        "_too_long": is_long & F.array_contains(too_long, True),
+    }
 
 
 @cache
 def _rejection_reason() -> Column:
-    newborn_deaths = F.col("_newborn_deaths")
-    # Halves round away from zero, so a value fits an int up to just short of half a unit beyond.
     overflows = [
-        F.greatest(*COUNTERS, newborn_deaths) >= 2**31 - 0.5,
-        F.least(*COUNTERS, newborn_deaths) <= -(2**31) - 0.5,
-        *(F.abs(name) >= _RATE_LIMITS[SILVER_REPORT[rate]] for rate, name in RATE_SOURCES.items()),
+        F.greatest(F.array_max("_counts"), _newborn_deaths()) >= 2**31,
+        F.least(F.array_min("_counts"), _newborn_deaths()) < -(2**31),
+        *(F.abs(_stated(p)) >= _RATE_LIMITS[SILVER[rate]] for rate, p in RATE_SOURCES.items()),
     ]
     return first_broken(
         {
             "missing_place": any_null(RAW_PLACES),
             "bad_period": F.isnull("periode_date"),
-            "too_long": any_of(_too_long(*limit) for limit in PLACE_LENGTHS.items()),
+            "too_long": F.col("_too_long"),
             "overflow": any_of(overflows),
-            "negative_total": (F.col("deces_maternels_total") <= -0.5) | (newborn_deaths < 0),
+            "negative_total": (_count("deces_maternels_total") < 0) | (_newborn_deaths() < 0),
         }
     )
 
 
 @cache
-def _rounded_measures() -> dict[str, Column]:
-    counters = {name: rounded(F.col(name)).try_cast("int") for name in COUNTERS}
-    return {
-        **counters,
-        "total_deces_neonatals": F.try_add(*(counters[band] for band in BANDS)),
-        **{rate: F.col(name).try_cast(SILVER_REPORT[rate]) for rate, name in RATE_SOURCES.items()},
-    }
-
-
-@cache
-def _completeness() -> dict[str, Column]:
-    numbers = add_up(number_in(counter).isNotNull().cast("int") for counter in COUNTERS)
-    shares = {
+def _silver_figures() -> dict[str, Column]:
+    numbers = add_up(_count(counter).isNotNull().cast("int") for counter in COUNTERS)
+    figures = {
+        **calendar_parts("periode_date"),
+        **{counter: or_zero(_count(counter)) for counter in COUNTERS},
+        "total_deces_neonatals": _newborn_deaths(),
+        **{rate: _stated(proportion) for rate, proportion in RATE_SOURCES.items()},
         "completude_donnees": percent(filled_cells(), F.lit(len(SOURCE))),
         "taux_remplissage": percent(numbers, F.lit(len(COUNTERS))),
     }
-    return {name: shares[name].cast(kind) for name, kind in COMPLETENESS.items()}
+    return {name: figure.try_cast(SILVER[name]) for name, figure in figures.items()}
 
 
 def screened(raw: DataFrame) -> DataFrame:
-    """Parsed reports with the ``reason`` why each cannot enter silver, null if it can."""
-    newborn_deaths = add_up(rounded(F.col(band)) for band in BANDS)
-    reports = parsed(raw).withColumn("_newborn_deaths", newborn_deaths)
-    return with_settled(reports, "reason", _rejection_reason()).drop("_newborn_deaths")
+    """Raw reports with the ``reason`` why each cannot enter silver, null if it can."""
+    return with_settled(raw.withColumns(_readings()), "reason", _rejection_reason())
 
 
 def accepted(raw: DataFrame) -> DataFrame:
     """The silver rows of raw reports, with their lineage.
 
-    Counters are rounded to ints and rates to two decimals. Since cleaning hides what was missing,
-    each row also says what share of its cells was filled and of its counters was a number.
+    They are cleaned, with counters rounded to ints and rates to two decimals. Since that hides
+    what was missing, each row also says what share of its cells was filled and of its counters
+    was a number.
     """
     return (
-        screened(raw.withColumns(_completeness()))
+        screened(raw)
         .where("reason IS NULL")
+        .withColumns(_silver_figures())
+        .drop("reason", "_counts", "_too_long", "periode", *PROPORTIONS)
         .withColumnRenamed(RAW_COMMUNE, "commune")
         .transform(normalize_places)
-        .withColumns(_rounded_measures())
-        .drop("reason", "periode", *PROPORTIONS)
     )
 
 
 def rejected(raw: DataFrame) -> DataFrame:
     """The raw reports that cannot enter silver, unchanged, with the ``reason``."""
-    originals = {f"_raw_{name}": name for name in MEASURES}
-    copied = raw.selectExpr("*", *[f"{name} AS {copy}" for copy, name in originals.items()])
-    failed = screened(copied).where("reason IS NOT NULL")
-    return failed.drop(*MEASURES).withColumnsRenamed(originals).select(*raw.columns, "reason")
+    return screened(raw).where("reason IS NOT NULL").select(*raw.columns, "reason")
 
 
 def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +165,7 @@ def quarantine_reports(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:
     """Set aside every report that cannot enter silver, whole and with the reason."""
-    raw = read_table(spark, data_dir, "raw_reports")
+    raw = read_reports(spark, data_dir)
     quarantine = Warehouse(spark, warehouse_dir).quarantine
     quarantine.append(rejected(as_bronze(raw, run.batch_id)), run.batch_id)
     return quarantine.read().select("report_id", "reason", FACILITY, "periode", "source_file")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstar.functions.numbers import finite, is_whole, to_number, total
-from vitalstar.operators.cleaning import number_in
+from vitalstar.operators.cleaning import numbers_in
 from vitalstar.operators.columns import named, nan_as_null
 from vitalstar.operators.groups import most_frequent
 from vitalstar.operators.profile import domains, profile, quality_score
@@ -40,9 +40,10 @@ def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate five percentiles of every raw measure. Cells that are no number are left out."""
-    values = {name: number_in(name) for name in COUNTERS}
+    parsed = read_reports(spark, data_dir).withColumn("numbers", numbers_in(COUNTERS))
+    values = {name: F.get("numbers", position) for position, name in enumerate(COUNTERS)}
     values |= {name: finite(F.col(name)) for name in PROPORTIONS}
-    measures = read_reports(spark, data_dir).select(*named(values))
+    measures = parsed.select(*named(values))
     return approximate_quantiles(measures, MEASURES, percents=(25, 50, 75, 95, 99))
 
 
