@@ -21,14 +21,19 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
-def with_settled(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column that later filters test as it is, without computing its inputs a second time.
+def with_settled(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add columns that later filters test as they are, without computing them a second time.
 
     The optimizer moves a filter ahead of the projections that it depends on, by copying their
-    expressions into it. For a condition on many parsed columns that parses every cell twice, and
+    expressions into it. For a condition on many parsed columns that parses every cell again, and
     makes constraint propagation exponential in their number. It leaves generated columns alone.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.select("*", F.inline(F.array(F.struct(*named(columns)))))
+
+
+def null_cells(columns: Iterable[str]) -> Column:
+    """How many of the columns are null in a row."""
+    return F.expr(" + ".join(f"int({quoted(name)} IS NULL)" for name in columns))
 
 
 def normalize_column_names(rows: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vitalstar.functions.numbers import add_up, any_of
 from vitalstar.functions.periods import calendar_parts
+from vitalstar.operators.columns import named
 from vitalstar.operators.statistics import per_column
 
 Rules = Mapping[str, Column]
@@ -77,11 +78,8 @@ def broken_rules(rows: DataFrame, rules: Rules, identifiers: Sequence[str]) -> D
 
 def check_rules(rows: DataFrame, rules: Rules) -> DataFrame:
     """One row per rule with its number of violations, all in one pass."""
-    counted = per_column(
-        rows,
-        list(rules),
-        lambda name: {"rows_checked": F.count("*"), "violations": F.count_if(rules[name])},
-    )
+    flags = rows.select(*named(rules))
+    counted = per_column(flags, list(rules), rows_checked="count(*)", violations="count_if({0})")
     passed = counted.withColumn("check_passed", F.col("violations") == 0)
     return passed.withColumnRenamed("column_name", "check_name")
 

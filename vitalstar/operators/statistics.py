@@ -1,6 +1,7 @@
 """Statistics of many columns at once, in long form: one row per column."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,14 +16,22 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 DESCRIPTION = ("mean", "std", "min_value", *QUARTILES, "max_value")
 
 
-def per_column(
-    rows: DataFrame, columns: Sequence[str], aggregates: Callable[[str], Mapping[str, Column]]
-) -> DataFrame:
-    """One row per ``column_name`` with its aggregates, in one pass, also for an empty table."""
-    figures = [
-        F.struct(F.lit(name).alias("column_name"), *named(aggregates(name))) for name in columns
-    ]
-    return rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+def per_column(rows: DataFrame, columns: Sequence[str], **aggregates: str) -> DataFrame:
+    """One row per ``column_name`` with its aggregates, in one pass, also for an empty table.
+
+    Aggregates are SQL in which ``{0}`` stands for the column. Hundreds of them are parsed from
+    one text much faster than they are built call by call.
+    """
+    fields = ", ".join(f"{sql} AS {quoted(name)}" for name, sql in aggregates.items())
+    figures = ", ".join(f"struct({fields.format(quoted(name))})" for name in columns)
+    listed = rows.selectExpr(f"array({figures}) AS figures").select(F.posexplode("figures"))
+    return listed.select(F.get(F.lit(list(columns)), "pos").alias("column_name"), "col.*")
+
+
+def of_column(values: Mapping[str, Any]) -> Column:
+    """In a table with one row per ``column_name``, the value that a mapping gives that name."""
+    lookup = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
+    return lookup[F.col("column_name")]
 
 
 def value_counts(
@@ -120,14 +129,9 @@ def approximate_quantiles(
 
     It takes one pass and summaries of bounded size, whatever the number of distinct values.
     """
-    fractions = [percent / 100 for percent in percents]
-
-    def summary(name: str) -> dict[str, Column]:
-        value = F.col(quoted(name)).cast("double")
-        estimates = F.percentile_approx(value, fractions, accuracy)
-        return {"value_count": F.count(value), "estimates": estimates}
-
-    listed = F.posexplode(F.lit(list(percents))).alias("index", "percent")
-    numbered = per_column(rows, columns, summary).select("*", listed)
+    fractions = ", ".join(f"{percent / 100}D" for percent in percents)
+    estimates = f"percentile_approx(double({{0}}), array({fractions}), {accuracy})"
+    summaries = per_column(rows, columns, value_count="count({0})", estimates=estimates)
+    numbered = summaries.select("*", F.posexplode(F.lit(list(percents))).alias("index", "percent"))
     estimate = F.get("estimates", "index").alias("estimate")
     return numbered.select("column_name", "percent", "value_count", estimate)

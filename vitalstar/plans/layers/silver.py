@@ -71,7 +71,7 @@ def _readings() -> dict[str, Column]:
     # Respelling gives at most two characters per byte, so short places need not be respelt here.
     is_long = F.greatest(*map(F.octet_length, RAW_PLACES)) > min(PLACE_LENGTHS) // 2
     return {
-        "periode_date": period_in("periode"),
+        "_period": period_in("periode"),
         "_counts": F.transform(F.array(*COUNTERS), _whole_number),
         "_too_long": is_long & F.array_contains(too_long, True),
     }
@@ -87,7 +87,7 @@ def _rejection_reason() -> Column:
     return first_broken(
         {
             "missing_place": any_null(RAW_PLACES),
-            "bad_period": F.isnull("periode_date"),
+            "bad_period": F.isnull("_period"),
             "too_long": F.col("_too_long"),
             "overflow": any_of(overflows),
             "negative_total": (_count("deces_maternels_total") < 0) | (_newborn_deaths() < 0),
@@ -111,7 +111,8 @@ def _silver_figures() -> dict[str, Column]:
 
 def screened(raw: DataFrame) -> DataFrame:
     """Raw reports with the ``reason`` why each cannot enter silver, null if it can."""
-    return with_settled(raw.withColumns(_readings()), "reason", _rejection_reason())
+    verdict = {"reason": _rejection_reason(), "periode_date": F.col("_period")}
+    return with_settled(raw.withColumns(_readings()), verdict)
 
 
 def accepted(raw: DataFrame) -> DataFrame:
@@ -125,7 +126,7 @@ def accepted(raw: DataFrame) -> DataFrame:
         screened(raw)
         .where("reason IS NULL")
         .withColumns(_silver_figures())
-        .drop("reason", "_counts", "_too_long", "periode", *PROPORTIONS)
+        .drop("reason", "periode", *PROPORTIONS, *_readings())
         .withColumnRenamed(RAW_COMMUNE, "commune")
         .transform(normalize_places)
     )

@@ -1,19 +1,16 @@
 """Building the whole star schema from bronze."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstar.functions.numbers import mean, total
 from vitalstar.plans.layers.bronze import as_bronze
-from vitalstar.plans.layers.latest import months_of
 from vitalstar.plans.layers.silver import store_silver
 from vitalstar.plans.loads.audit import audited
 from vitalstar.plans.loads.steps import Figures, record_counts
 from vitalstar.plans.quality.integrity import require_sound_facts
-from vitalstar.plans.star.dimensions import add_causes, extend_dimensions
-from vitalstar.plans.star.facts import INDICATOR, MATERNAL, NEONATAL, merge_facts, winning_reports
+from vitalstar.plans.star.dimensions import add_causes
+from vitalstar.plans.star.facts import INDICATOR, MATERNAL, NEONATAL, load_facts, winning_reports
 from vitalstar.plans.star.joins import Star, newborn_deaths
 from vitalstar.plans.star.marts import refresh_monthly_mart
 from vitalstar.plans.warehouse import Warehouse
@@ -35,9 +32,7 @@ def build_star(warehouse: Warehouse, raw: DataFrame, run: Run) -> Figures:
         lambda: add_causes(warehouse),
     )
     winners = winning_reports(warehouse.silver.read_batch(run.batch_id), *kinds)
-    months = months_of(winners)
-    extend_dimensions(warehouse, winners, months, run)
-    concurrently(spark, *[partial(merge_facts, warehouse, k, winners, months, run) for k in kinds])
+    months = load_facts(warehouse, winners, run, *kinds)
     require_sound_facts(Star(spark, warehouse.folder))
     counts, _ = concurrently(
         spark,

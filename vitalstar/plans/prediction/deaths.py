@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstar.functions.numbers import or_zero
-from vitalstar.plans.prediction.facility_model import FacilityModel, facility_kind
+from vitalstar.plans.prediction.facility_model import (
+    CountModel,
+    EventModel,
+    FacilityModel,
+    facility_kind,
+)
 from vitalstar.plans.star.joins import Star, newborn_deaths
 from vitalstar.plans.warehouse import Warehouse
 from vitalstar.session import concurrently
@@ -17,8 +22,8 @@ from vitalstar.sources.scratch import materialize
 from vitalstar.sources.tables import literal_rows
 
 HOLD_OUT_FROM = date(2023, 10, 1)
-NEWBORN_DEATHS = FacilityModel("poisson", prior_months=1)
-MATERNAL_DEATH = FacilityModel("binomial", prior_months=6, covariates=("newborn_load",))
+NEWBORN_DEATHS = CountModel(prior_months=1)
+MATERNAL_DEATH = EventModel(prior_months=6, covariates=("newborn_load",))
 
 _MONTH = ["geo_key", "date_key"]
 
@@ -52,7 +57,8 @@ def neonatal_death_prediction(
     """
     warehouse = Warehouse(spark, warehouse_dir, origin=data_dir)
     labels = {"actual": newborn_deaths(), "outcome": F.greatest(newborn_deaths(), F.lit(0))}
-    cases = _cases(Star(spark, warehouse.folder).facts("neonatal_facts").withColumns(labels), *labels)
+    facts = Star(spark, warehouse.folder).facts("neonatal_facts")
+    cases = _cases(facts.withColumns(labels), *labels)
     scores, model = _hold_out(warehouse, "newborn_deaths", NEWBORN_DEATHS, cases, hold_out_from)
     evaluation = scores.agg(
         F.lit(model).alias("model"),

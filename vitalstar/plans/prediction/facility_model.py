@@ -1,15 +1,18 @@
-"""A model of one monthly outcome of facilities, from their history, kind, place and season.
+"""Models of one monthly outcome of facilities, from their history, kind, place and season.
 
 A facility's usual level is the mean of its own past outcomes, drawn towards that of facilities of
-its kind where it has few or none. A generalised linear model then adjusts that level. The stored
-model is the tables of past outcomes together with the fitted regression.
+its kind where it has few or none. A regression then adjusts that level. The stored model is the
+tables of past outcomes together with the fitted regression.
 """
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,12 +22,12 @@ from vitalstar.functions.text import slugify
 from vitalstar.schema import FACILITY, ddl
 from vitalstar.session import concurrently
 from vitalstar.sources import files
-from vitalstar.sources.scratch import materialize
 
-# The groupings whose past outcomes the model keeps, with the type of each key.
-_LEVELS = {"kind": "string", "region": "string", "geo_key": "bigint"}
-# Keeps levels off 0 and 1, where the link functions are infinite.
+# The groupings whose past outcomes a model keeps, with the type of each key.
+_GROUPINGS = {"kind": "string", "region": "string", "geo_key": "bigint"}
+# Keeps levels off 0 and 1, where their logarithms and odds are infinite.
 _MARGIN = 1e-4
+_RIDGE = 1e-3
 
 
 def facility_kind() -> Column:
@@ -33,86 +36,125 @@ def facility_kind() -> Column:
 
 
 @dataclass(frozen=True)
-class FacilityModel:
+class FacilityModel(ABC):
     """How to model an outcome.
 
     Cases are facility months with ``geo_key``, ``kind``, ``region``, ``mois`` and the
-    ``covariates``; those to learn from also have the ``outcome``. The family is ``poisson`` for
-    counts and ``binomial`` for outcomes of 0 or 1. The level of a facility's kind weighs as much
-    as ``prior_months`` of its own history.
+    ``covariates``; those to learn from also have the ``outcome``. The level of a facility's kind
+    weighs as much as ``prior_months`` of its own history.
     """
 
-    family: str
     prior_months: float
     covariates: tuple[str, ...] = ()
 
     def train(self, cases: DataFrame, folder: str) -> None:
         """Learn from the cases, and store the model in a new folder."""
 
-        def store_history(level: str) -> None:
+        def store_history(grouping: str) -> None:
             sums = F.count("*").alias("cases"), F.sum("outcome").cast("double").alias("total")
-            cases.groupBy(level).agg(*sums).write.parquet(f"{folder}/{level}")
+            cases.groupBy(grouping).agg(*sums).write.parquet(f"{folder}/{grouping}")
 
         spark = cases.sparkSession
         (low, high, overall), *_ = concurrently(
             spark,
             cases.agg(F.min("outcome"), F.max("outcome"), or_zero(F.avg("outcome"))).first,
-            *[partial(store_history, level) for level in _LEVELS],
+            *[partial(store_history, grouping) for grouping in _GROUPINGS],
         )
         # Outcomes that never vary leave nothing to regress; the levels then stand as they are.
         has_regression = low != high
         if has_regression:
             examples = self._with_features(cases, folder, overall, own_outcome=F.col("outcome"))
-            examples = materialize(examples.select("features", "base", "outcome"), "examples")
-            regression = GeneralizedLinearRegression(
-                family=self.family, labelCol="outcome", offsetCol="base", regParam=1e-3, tol=1e-4
-            )
-            regression.fit(examples).save(f"{folder}/regression")
-        facts = {"overall": overall, "has_regression": has_regression}
-        files.create_json(spark, f"{folder}/model.json", facts)
+            self._fit(examples, f"{folder}/regression")
+        summary = {"overall": overall, "has_regression": has_regression}
+        files.create_json(spark, f"{folder}/model.json", summary)
 
     def predict(self, cases: DataFrame, folder: str) -> DataFrame:
         """Add the stored model's ``prediction``, and as ``baseline`` the facility's plain mean."""
-        facts = files.read_json(cases.sparkSession, f"{folder}/model.json")
-        prepared = self._with_features(cases, folder, facts["overall"], own_outcome=None)
-        if facts["has_regression"]:
-            regression = GeneralizedLinearRegressionModel.load(f"{folder}/regression")
-            scored = regression.transform(prepared)
+        summary = files.read_json(cases.sparkSession, f"{folder}/model.json")
+        prepared = self._with_features(cases, folder, summary["overall"], own_outcome=None)
+        if summary["has_regression"]:
+            scored = self._score(prepared, f"{folder}/regression")
         else:
             scored = prepared.withColumn("prediction", F.col("level"))
-        baseline = F.coalesce(F.try_divide("geo_key_total", "geo_key_cases"), F.lit(facts["overall"]))
+        own_mean = F.try_divide("geo_key_total", "geo_key_cases")
+        baseline = F.coalesce(own_mean, F.lit(summary["overall"]))
         return scored.select(*cases.columns, "prediction", baseline.alias("baseline"))
 
     def _with_features(
         self, cases: DataFrame, folder: str, overall: float, own_outcome: Column | None
     ) -> DataFrame:
-        """Add the ``level`` of each case, its link value ``base``, and the ``features``.
+        """Add the ``level`` and the ``features`` of each case.
 
         A case that is learnt from is left out of its own facility's history, since the months to
         be predicted are not in theirs either.
         """
-        for name, key_type in _LEVELS.items():
+        for name, key_type in _GROUPINGS.items():
             layout = ddl({name: key_type, "cases": "bigint", "total": "double"})
             history = cases.sparkSession.read.schema(layout).parquet(f"{folder}/{name}")
             cases = cases.join(history.toDF(name, f"{name}_cases", f"{name}_total"), name, "left")
-        usual = F.lit(overall)
-        of_kind, of_region = self._level("kind", usual), self._level("region", usual)
+        of_kind = self._level("kind", F.lit(overall))
         level = self._level("geo_key", of_kind, own_outcome)
         features = {
             "rainy": F.col("mois").isin(*RAINY_MONTHS).cast("double"),
-            "region_effect": self._link(of_region) - self._link(usual),
-            "own_effect": self._link(level) - self._link(of_kind),
+            "of_region": self._scaled(self._level("region", F.lit(overall))),
+            "of_kind": self._scaled(of_kind),
+            "of_facility": self._scaled(level),
         }
-        prepared = cases.withColumns({"level": level, "base": self._link(level), **features})
         assembler = VectorAssembler(inputCols=[*features, *self.covariates], outputCol="features")
-        return assembler.transform(prepared)
+        return assembler.transform(cases.withColumns({"level": level, **features}))
 
-    def _level(self, name: str, prior: Column, left_out: Column | None = None) -> Column:
-        cases, total = or_zero(f"{name}_cases"), or_zero(f"{name}_total")
+    def _level(self, grouping: str, prior: Column, left_out: Column | None = None) -> Column:
+        cases, total = or_zero(f"{grouping}_cases"), or_zero(f"{grouping}_total")
         if left_out is not None:
             cases, total = cases - 1, total - left_out
         return (total + prior * self.prior_months) / (cases + self.prior_months)
 
-    def _link(self, level: Column) -> Column:
-        log_level = F.log(level + _MARGIN)
-        return log_level - F.log(1 - level + _MARGIN) if self.family == "binomial" else log_level
+    @abstractmethod
+    def _scaled(self, level: Column) -> Column:
+        """A level on the scale on which the regression adds effects."""
+
+    @abstractmethod
+    def _fit(self, examples: DataFrame, path: str) -> None:
+        """Fit the regression and save it."""
+
+    @abstractmethod
+    def _score(self, cases: DataFrame, path: str) -> DataFrame:
+        """Add the saved regression's ``prediction``."""
+
+
+class CountModel(FacilityModel):
+    """For counts: the level times a factor, which weighted least squares finds in one pass."""
+
+    # Beyond about this level, chance adds less to a count's variance than real swings do.
+    DISPERSION = 20
+    # A month counts as at most this many times its level, so one typing error cannot bend the fit.
+    GREATEST_FACTOR = 10
+
+    def _scaled(self, level: Column) -> Column:
+        return F.log(level + _MARGIN)
+
+    def _fit(self, examples: DataFrame, path: str) -> None:
+        level = F.col("level") + _MARGIN
+        credible = F.least("outcome", (level + 1) * self.GREATEST_FACTOR)
+        weight = level / (1 + level / self.DISPERSION)
+        weighted = examples.withColumns({"label": credible / level, "weight": weight})
+        regression = LinearRegression(weightCol="weight", regParam=_RIDGE, solver="normal")
+        regression.fit(weighted).save(path)
+
+    def _score(self, cases: DataFrame, path: str) -> DataFrame:
+        factors = LinearRegressionModel.load(path).transform(cases)
+        return factors.withColumn("prediction", F.expr("level * greatest(prediction, 0)"))
+
+
+class EventModel(FacilityModel):
+    """For outcomes of 0 or 1: a logistic regression on the log-odds of the levels."""
+
+    def _scaled(self, level: Column) -> Column:
+        return F.log((level + _MARGIN) / (1 - level + _MARGIN))
+
+    def _fit(self, examples: DataFrame, path: str) -> None:
+        LogisticRegression(labelCol="outcome", regParam=_RIDGE, tol=1e-4).fit(examples).save(path)
+
+    def _score(self, cases: DataFrame, path: str) -> DataFrame:
+        scored = LogisticRegressionModel.load(path).transform(cases)
+        return scored.withColumn("prediction", vector_to_array(F.col("probability"))[1])

@@ -9,9 +9,8 @@ from vitalstar.plans.layers.cleaned import place_spellings
 from vitalstar.plans.layers.latest import latest
 from vitalstar.plans.layers.silver import read_silver
 from vitalstar.plans.star.dimensions import current
-from vitalstar.plans.star.facts import NEONATAL_SOURCES
 from vitalstar.plans.star.joins import newborn_deaths
-from vitalstar.schema import FACILITY, PLACES
+from vitalstar.schema import FACILITY, NEONATAL_SOURCES, PLACES
 from vitalstar.sources.scratch import materialize
 from vitalstar.sources.tables import read_table
 

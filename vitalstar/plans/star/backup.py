@@ -8,12 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalstar.functions.numbers import add_up, total
+from vitalstar.functions.numbers import total
+from vitalstar.operators.columns import null_cells
 from vitalstar.operators.constraints import require_none
 from vitalstar.operators.diff import tally_rows
 from vitalstar.operators.merge import union_all
 from vitalstar.plans.warehouse import Warehouse
-from vitalstar.schema import STAR_TABLES, Layout, ddl, quoted
+from vitalstar.schema import STAR_TABLES, Layout, ddl
 from vitalstar.session import concurrently
 from vitalstar.settings import DEFAULT_RUN, Run
 from vitalstar.sources import files
@@ -65,12 +66,11 @@ def restore(spark: SparkSession, backup_dir: str, target_dir: str) -> dict[str,
 
 def _comparison(name: str, original: DataFrame, restored: DataFrame) -> DataFrame:
     before, after = F.col("copies_before"), F.col("copies_after")
-    nulls = add_up(F.isnull(quoted(column)).cast("int") for column in restored.columns)
     key = F.when(after > 0, F.col(restored.columns[0]))
     return tally_rows(original, restored).agg(
         F.lit(name).alias("table_name"),
         total(after).alias("row_count"),
-        total(after * nulls).alias("null_cells"),
+        total(after * null_cells(restored.columns)).alias("null_cells"),
         F.min(key).alias("min_key"),
         F.max(key).alias("max_key"),
         total(F.when(before > after, before - after)).alias("rows_lost"),

@@ -50,7 +50,7 @@ class Warehouse:
         self.bronze = self.batches("bronze_reports", schema.BRONZE)
         self.quarantine = self.batches("quarantined_reports", schema.QUARANTINE)
         self.silver = self.batches("silver_reports", schema.SILVER, BY_MONTH)
-        self.latest = self.table("latest_reports", schema.SILVER, BY_MONTH)
+        self.latest = self.table("latest_reports", schema.WINNER, BY_MONTH)
 
         self.geography = self._star_table("geo_dimension", key_columns=("geo_key",))
         self.time = self._star_table("time_dimension")

@@ -154,6 +154,17 @@ COMPLETENESS: Layout = _typed(("completude_donnees", "taux_remplissage"), "decim
 PROCESSING: Layout = {"processed_timestamp": "timestamp_ntz", "processing_version": "string"}
 SILVER: Layout = {**LINEAGE, **SILVER_REPORT, **COMPLETENESS, **PROCESSING}
 
+# Each measure of a neonatal fact, and the silver column that it comes from.
+NEONATAL_SOURCES = {
+    "deces_0_6_jours": BANDS[0],
+    "deces_7_28_jours": BANDS[1],
+    "deces_communaute": "deces_neonatals_communaute",
+    "taux_mortalite_neonatale": "taux_mortalite_neonatale",
+}
+# What recurring loads remember of the winning report of each facility and month.
+_REMEMBERED = (*ARRIVAL_ORDER, "batch_id", *PLACES, "geo_id", "periode_date", "annee", "mois")
+WINNER: Layout = {name: SILVER[name] for name in (*_REMEMBERED, *NEONATAL_SOURCES.values())}
+
 
 def _fact(**columns: str) -> Layout:
     keys = _typed(("fait_id", "geo_key", "date_key"), "bigint")

@@ -7,8 +7,9 @@ it is reading, and nothing is ever overwritten or deleted. A table has one write
 
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -47,21 +48,27 @@ def _newest_version(spark: SparkSession, path: str) -> _Version:
     return _Version(**files.read_json(spark, _version_file(path, newest))) if newest else _Version()
 
 
-def _scan(spark: SparkSession, path: str, layout: Layout, folders: list[str]) -> DataFrame:
-    if not folders:
+def _scan(spark: SparkSession, path: str, layout: Layout, folders: Iterable[str]) -> DataFrame:
+    paths = tuple(f"{path}/{folder}" for folder in folders)
+    if not paths:
         nulls = [f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in layout.items()]
         return spark.range(0).selectExpr(*nulls)
-    reader = spark.read.schema(ddl({**layout, _WRITE_ID: "string"})).option("basePath", path)
-    rows = reader.parquet(*[f"{path}/{folder}" for folder in folders])
+    rows = _listed(spark, path, ddl({**layout, _WRITE_ID: "string"}), paths)
     return rows.selectExpr(*map(quoted, layout))
 
 
+@lru_cache(maxsize=16)
+def _listed(spark: SparkSession, base: str, schema: str, paths: tuple[str, ...]) -> DataFrame:
+    """Written folders never change, so the steps of a load can share one listing of them."""
+    return spark.read.schema(schema).option("basePath", base).parquet(*paths)
+
+
 def read_published(spark: SparkSession, path: str) -> DataFrame | None:
     """The current rows of the table at a path, or None if there is no table."""
     version = _newest_version(spark, path)
     if not version.number:
         return None
-    return _scan(spark, path, version.layout, list(version.folders.values()))
+    return _scan(spark, path, version.layout, version.folders.values())
 
 
 @dataclass(frozen=True)
@@ -106,7 +113,7 @@ class _VersionedTable:
         return None if version.number else self.seed()
 
     def _scan(self, *folders: str) -> DataFrame:
-        return _scan(self.spark, self.path, self.layout, list(folders))
+        return _scan(self.spark, self.path, self.layout, folders)
 
     def _write(self, rows: DataFrame, version: _Version) -> tuple[str, int]:
         """Write rows to a new folder, note their keys in ``version``; return folder and count."""
