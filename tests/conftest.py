@@ -22,11 +22,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.session.timeZone": "Europe/Paris",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # The tests are many and tiny, so the JVM's quick compiler alone finishes them sooner.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -46,6 +43,12 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder in which every table has its columns but no rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def data_dir(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
     """Makes a new data folder from rows given by table name. The other tables are empty."""

@@ -10,7 +10,7 @@ from tests.support.tables import Record, causes, check, fact, geography, job_run
 from vitalstar.schema import BANDS, COUNTERS, PROPORTIONS, RAW_PLACES
 
 ODD_COUNTERS = [
-    *(None, "", " ", "n/d", "1,5", "1 000", "1d", "nan", "inf", "1e999", " 3", "٣", "0x1"),
+    *(None, "", " ", "n/d", "1,5", "1 000", "1d", "nan", "inf", "1e999", "\xa03", "٣", "0x1"),
     *(" 2 ", "2.0", ".4", "3.", "+1", "1e1", "007", "-1", "-0", "0.5", "2.5", "-0.5", "-0.4"),
     *("999", "2147483647.4", "2147483647.5", "-2147483648.4", "-2147483648.5", "5000000000"),
 ]
@@ -19,12 +19,12 @@ ODD_PROPORTIONS = [
     *(999.994, 999.995, -999.995, 99_999_999.99, 99_999_999.995),
 ]
 ODD_PLACES = [
-    *(None, "", " \t", "  nORD ", "n'dala-EST  12b", "Kémeranie", "ÎLES (sud)"),
+    *(None, "", " \t", "  nORD\xa0", "n'dala-EST  12b", "Ke\u0301meranie", "ÎLES (sud)"),
     *("x" * 100, "x" * 101, "y" * 151, "z" * 201, "a" + " " * 300 + "b"),
 ]
 ODD_PERIODS = [
     *(None, "", "T1 2024", "Janv. 2025", "15 Mai 2024", "Mai 1677", "Mai 1678", "Juin 2261"),
-    *("Juin 2262", "Mai ٢٠٢٤", " AOÛT  2024 ", "aout 2024", "February 2024", "Mai 2031"),
+    *("Juin 2262", "Mai ٢٠٢٤", " AOÛT\xa0 2024 ", "aout 2024", "February 2024", "Mai 2031"),
 ]
 PERIODS = ["Décembre 2023", "Février 2024", "Mars 2024", "Juin 2024", "Mai 2025", "Décembre 2025"]
 FACILITIES = ["Centre Alpha", "Hôpital Bêta", "Poste Gamma", "Poste Fermé", "Poste Neuf"]
@@ -161,14 +161,15 @@ def _checks(random: Random, runs: list[Record]) -> list[Record]:
 
 
 def _rules() -> list[Record]:
-    kinds = [f"expect_column_values_to_{kind}" for kind in ("not_be_null", "be_in_set", "be_between")]
+    endings = ("not_be_null", "be_in_set", "be_between")
+    kinds = [f"expect_column_values_to_{ending}" for ending in endings]
     columns = ["region", "deces_geu", PROPORTIONS[0], "Region", "report_id", None]
     settings = [
         {"value_set": ["Nord", "0", None], "min_value": 0.0, "max_value": 2.0},
         {"value_set": None, "min_value": None, "max_value": None},
     ]
     return [
-        {"rule_id": n, "suite_name": "all", "expectation_type": kind, "checked_column": name, **rest}
+        dict(rule_id=n, suite_name="all", expectation_type=kind, checked_column=name, **rest)
         for n, (kind, name, rest) in enumerate(product([*kinds, "unheard_of"], columns, settings))
     ]
 

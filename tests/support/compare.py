@@ -35,6 +35,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, chosen.collect()), key=_sort_key)
 
 
+def files_under(folder: str) -> dict[Path, int]:
+    """Every file and folder below a local folder, with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*")}
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6g}" for value in row if isinstance(value, float)], repr(row)

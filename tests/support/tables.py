@@ -1,7 +1,7 @@
 """Rows with sensible defaults, and data folders made of them. All names are made up."""
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -9,8 +9,10 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
-from vitalstar.schema import ALL_CAUSES, CAUSE_LABELS, COUNTERS, PROPORTIONS, TABLES
+from vitalstar.schema import ALL_CAUSES, CAUSE_LABELS, COUNTERS, PROPORTIONS, TABLES, Layout
+from vitalstar.sources.tables import literal_rows
 
 Record = dict[str, Any]
 
@@ -32,6 +34,13 @@ def _arrow_type(kind: str) -> pa.DataType:
     return pa.decimal128(*digits) if digits else _ARROW_TYPES[kind]
 
 
+def frame(spark: SparkSession, columns: str | Layout, *rows: Sequence[Any]) -> DataFrame:
+    """A DataFrame from tuples, with columns such as ``"key int, name string"``."""
+    if isinstance(columns, str):
+        columns = dict(column.split() for column in columns.split(", "))
+    return literal_rows(spark, [dict(zip(columns, row)) for row in rows], columns)
+
+
 def write_table(path: Path, name: str, rows: Iterable[Mapping[str, Any]]) -> None:
     """Write rows of a named table to one Parquet file."""
     schema = pa.schema({column: _arrow_type(kind) for column, kind in TABLES[name].items()})

@@ -10,7 +10,7 @@ from vitalstar.plans.star.joins import Star, both_kinds, deaths_by_kind, newborn
 from vitalstar.schema import FACILITY
 from vitalstar.sources.tables import read_table
 
-# A month is judged against this many months before it, of which this many must have figures.
+# A month is compared with this many months before it, of which this many must have figures.
 BASELINE_MONTHS = 12
 MIN_BASELINE_MONTHS = 6
 
@@ -74,7 +74,7 @@ def anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     before = Window.partitionBy("region").orderBy(month_index()).rangeBetween(-BASELINE_MONTHS, -1)
     months = F.count("deces").over(before)
     enough = months >= MIN_BASELINE_MONTHS
-    judged = region_months(Star(spark, data_dir)).select(
+    compared = region_months(Star(spark, data_dir)).select(
         "region",
         "annee",
         "mois",
@@ -85,7 +85,7 @@ def anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     deviation, distance = F.col("baseline_std"), F.abs(F.col("deces") - F.col("baseline_mean"))
     is_alert = (deviation > 0) & (distance > deviation * EXTREME_DEVIATIONS)
-    return judged.withColumn("is_alert", is_alert.eqNullSafe(True))
+    return compared.withColumn("is_alert", is_alert.eqNullSafe(True))
 
 
 def neonatal_early_late_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ WITH variables (name) AS (
 ), found AS (
     SELECT
         a.name AS variable_a, b.name AS variable_b, count(*) AS pairs,
-        if(count(DISTINCT a.value) > 1 AND count(DISTINCT b.value) > 1, corr(a.value, b.value), NULL)
-            AS correlation
+        CASE WHEN count(DISTINCT a.value) > 1 AND count(DISTINCT b.value) > 1
+            THEN corr(a.value, b.value) END AS correlation
     FROM observed AS a JOIN observed AS b USING (fait_id)
     GROUP BY 1, 2
 )

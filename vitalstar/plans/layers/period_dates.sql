@@ -2,7 +2,8 @@
 WITH labels AS (
     SELECT DISTINCT
         periode,
-        string_split(lower(trim(regexp_replace(periode, '[\t-\r\x85\pZ]+', ' ', 'g'))), ' ') AS words
+        string_split(lower(trim(regexp_replace(periode, '[\t-\r\x85\pZ]+', ' ', 'g'))), ' ')
+            AS words
     FROM raw_reports
 ), parts AS (
     SELECT
@@ -20,7 +21,8 @@ WITH labels AS (
 )
 SELECT
     periode,
-    CASE WHEN year_no BETWEEN 1678 AND 2261 THEN make_date(year_no, month_no, 1) END AS periode_date,
+    CASE WHEN year_no BETWEEN 1678 AND 2261 THEN make_date(year_no, month_no, 1) END
+        AS periode_date,
     year(periode_date)::INT AS annee,
     month(periode_date)::INT AS mois,
     quarter(periode_date)::INT AS trimestre,

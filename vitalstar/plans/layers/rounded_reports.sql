@@ -5,8 +5,9 @@ WITH rounded AS (
         report_id, pays, region, province, district_sanitaire, commune, formation_sanitaire, geo_id,
         periode_date, annee, trimestre, mois, semestre,
         TRY_CAST(round(COLUMNS('^(deces|nouveau)')) AS INT),
-        TRY_CAST(round(nouveau_nes_decedes_0_6_jours) + round(nouveau_nes_decedes_7_28_jours) AS INT)
-            AS total_deces_neonatals,
+        TRY_CAST(
+            round(nouveau_nes_decedes_0_6_jours) + round(nouveau_nes_decedes_7_28_jours) AS INT
+        ) AS total_deces_neonatals,
         TRY_CAST(proportion_deces_maternels_pour_100k::VARCHAR AS DECIMAL(10, 2))
             AS taux_mortalite_maternelle,
         TRY_CAST(proportion_deces_maternels_audites::VARCHAR AS DECIMAL(5, 2))

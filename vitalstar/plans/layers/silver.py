@@ -62,7 +62,7 @@ def _stated(proportion: str) -> Column:
 
 @cache
 def _readings() -> dict[str, Column]:
-    """What is parsed from a raw report, once, both to judge it and to fill its silver row."""
+    """What is parsed from a raw report, once, both to screen it and to fill its silver row."""
     too_long = F.zip_with(
         F.array(*RAW_PLACES),
         F.lit(PLACE_LENGTHS),

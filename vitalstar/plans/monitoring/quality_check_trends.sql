@@ -22,4 +22,5 @@ WITH parsed AS (
 )
 SELECT this.*, past.pass_rate AS previous_pass_rate
 FROM days AS this
-LEFT JOIN days AS past ON past.check_name = this.check_name AND past.check_date = this.check_date - 1
+LEFT JOIN days AS past
+    ON past.check_name = this.check_name AND past.check_date = this.check_date - 1

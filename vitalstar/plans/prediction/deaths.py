@@ -1,4 +1,4 @@
-"""Predicting each facility's deaths, judged on months that the models have never seen."""
+"""Predicting each facility's deaths, evaluated on months that the models have never seen."""
 
 import uuid
 from datetime import date
@@ -7,7 +7,6 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalstar.functions.numbers import or_zero
 from vitalstar.plans.prediction.facility_model import (
     CountModel,
     EventModel,
@@ -23,7 +22,7 @@ from vitalstar.sources.tables import literal_rows
 
 HOLD_OUT_FROM = date(2023, 10, 1)
 NEWBORN_DEATHS = CountModel(prior_months=1)
-MATERNAL_DEATH = EventModel(prior_months=6, covariates=("newborn_load",))
+MATERNAL_DEATH = EventModel(prior_months=6, companions=("newborn",))
 
 _MONTH = ["geo_key", "date_key"]
 
@@ -90,19 +89,15 @@ def maternal_death_risk(
     warehouse = Warehouse(spark, warehouse_dir, origin=data_dir)
     star = Star(spark, warehouse.folder)
     fatal = star.table("maternal_facts").where("nombre_deces > 0")
-    loads = (
-        star.facts("neonatal_facts")
-        .where(F.col("date_jour") < hold_out_from)
-        .groupBy("geo_key")
-        .agg(F.log1p(F.avg(F.greatest(newborn_deaths(), F.lit(0)))).alias("newborn_load"))
-    )
+    newborn = F.greatest(newborn_deaths(), F.lit(0))
+    caseload = star.table("neonatal_facts").groupBy(*_MONTH).agg(F.sum(newborn).alias("newborn"))
     facts = (
         star.facts("indicator_facts")
         .join(fatal.select(*_MONTH, F.lit(1).alias("outcome")).distinct(), _MONTH, "left")
-        .join(loads, "geo_key", "left")
-        .withColumns({name: or_zero(name) for name in ("outcome", "newborn_load")})
+        .join(caseload, _MONTH, "left")
+        .fillna(0, ["outcome"])
     )
-    cases = _cases(facts, "outcome", "newborn_load")
+    cases = _cases(facts, "outcome", "newborn")
     scores, model = _hold_out(warehouse, "maternal_death", MATERNAL_DEATH, cases, hold_out_from)
     layout = {"model": "string", "area_under_roc": "double", "baseline_area_under_roc": "double"}
     areas = concurrently(

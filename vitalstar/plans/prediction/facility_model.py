@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from vitalstar.functions.numbers import or_zero
 from vitalstar.functions.periods import RAINY_MONTHS
 from vitalstar.functions.text import slugify
-from vitalstar.schema import FACILITY, ddl
+from vitalstar.schema import FACILITY
 from vitalstar.session import concurrently
 from vitalstar.sources import files
 
-# The groupings whose past outcomes a model keeps, with the type of each key.
-_GROUPINGS = {"kind": "string", "region": "string", "geo_key": "bigint"}
+# The groupings whose past outcomes a model keeps.
+_GROUPINGS = ("kind", "region", "geo_key")
 # Keeps levels off 0 and 1, where their logarithms and odds are infinite.
 _MARGIN = 1e-4
 _RIDGE = 1e-3
@@ -35,35 +35,51 @@ def facility_kind() -> Column:
     return slugify(F.substring_index(F.trim(FACILITY), " ", 1))
 
 
+def _level(
+    grouping: str, measure: str, prior: Column, weight: float, leave_own_out: bool = False
+) -> Column:
+    """A group's past mean, as if it had ``weight`` more months at the ``prior`` level."""
+    cases, total = (or_zero(f"{grouping}_history.{measure}.{part}") for part in ("cases", "total"))
+    if leave_own_out:
+        cases, total = cases - 1, total - F.col(measure)
+    return (total + prior * weight) / (cases + weight)
+
+
 @dataclass(frozen=True)
 class FacilityModel(ABC):
     """How to model an outcome.
 
-    Cases are facility months with ``geo_key``, ``kind``, ``region``, ``mois`` and the
-    ``covariates``; those to learn from also have the ``outcome``. The level of a facility's kind
-    weighs as much as ``prior_months`` of its own history.
+    Cases are facility months with ``geo_key``, ``kind``, ``region`` and ``mois``. Those to learn
+    from also have the ``outcome`` and the ``companions``: other counts, possibly null, whose usual
+    level says something about the outcome. The level of a facility's kind weighs as much as
+    ``prior_months`` of its own outcomes, and as one month of its companions.
     """
 
     prior_months: float
-    covariates: tuple[str, ...] = ()
+    companions: tuple[str, ...] = ()
 
     def train(self, cases: DataFrame, folder: str) -> None:
         """Learn from the cases, and store the model in a new folder."""
+        spark, measures = cases.sparkSession, ("outcome", *self.companions)
 
         def store_history(grouping: str) -> None:
-            sums = F.count("*").alias("cases"), F.sum("outcome").cast("double").alias("total")
-            cases.groupBy(grouping).agg(*sums).write.parquet(f"{folder}/{grouping}")
-
-        spark = cases.sparkSession
-        (low, high, overall), *_ = concurrently(
+            sums = [
+                F.struct(F.count(name).alias("cases"), F.sum(name).alias("total")).alias(name)
+                for name in measures
+            ]
+            history = cases.groupBy(grouping).agg(F.struct(*sums).alias(f"{grouping}_history"))
+            history.write.parquet(f"{folder}/{grouping}")
+
+        varies = F.min("outcome") < F.max("outcome")
+        (has_regression, *means), *_ = concurrently(
             spark,
-            cases.agg(F.min("outcome"), F.max("outcome"), or_zero(F.avg("outcome"))).first,
+            cases.agg(varies, *[or_zero(F.avg(name)) for name in measures]).first,
             *[partial(store_history, grouping) for grouping in _GROUPINGS],
         )
+        overall = dict(zip(measures, means))
         # Outcomes that never vary leave nothing to regress; the levels then stand as they are.
-        has_regression = low != high
         if has_regression:
-            examples = self._with_features(cases, folder, overall, own_outcome=F.col("outcome"))
+            examples = self._with_features(cases, folder, overall, leave_own_out=True)
             self._fit(examples, f"{folder}/regression")
         summary = {"overall": overall, "has_regression": has_regression}
         files.create_json(spark, f"{folder}/model.json", summary)
@@ -71,44 +87,41 @@ class FacilityModel(ABC):
     def predict(self, cases: DataFrame, folder: str) -> DataFrame:
         """Add the stored model's ``prediction``, and as ``baseline`` the facility's plain mean."""
         summary = files.read_json(cases.sparkSession, f"{folder}/model.json")
-        prepared = self._with_features(cases, folder, summary["overall"], own_outcome=None)
+        prepared = self._with_features(cases, folder, summary["overall"], leave_own_out=False)
         if summary["has_regression"]:
             scored = self._score(prepared, f"{folder}/regression")
         else:
             scored = prepared.withColumn("prediction", F.col("level"))
-        own_mean = F.try_divide("geo_key_total", "geo_key_cases")
-        baseline = F.coalesce(own_mean, F.lit(summary["overall"]))
+        own = F.col("geo_key_history.outcome")
+        baseline = F.coalesce(own["total"] / own["cases"], F.lit(summary["overall"]["outcome"]))
         return scored.select(*cases.columns, "prediction", baseline.alias("baseline"))
 
     def _with_features(
-        self, cases: DataFrame, folder: str, overall: float, own_outcome: Column | None
+        self, cases: DataFrame, folder: str, overall: dict[str, float], leave_own_out: bool
     ) -> DataFrame:
         """Add the ``level`` and the ``features`` of each case.
 
         A case that is learnt from is left out of its own facility's history, since the months to
         be predicted are not in theirs either.
         """
-        for name, key_type in _GROUPINGS.items():
-            layout = ddl({name: key_type, "cases": "bigint", "total": "double"})
-            history = cases.sparkSession.read.schema(layout).parquet(f"{folder}/{name}")
-            cases = cases.join(history.toDF(name, f"{name}_cases", f"{name}_total"), name, "left")
-        of_kind = self._level("kind", F.lit(overall))
-        level = self._level("geo_key", of_kind, own_outcome)
+        for grouping in _GROUPINGS:
+            history = cases.sparkSession.read.parquet(f"{folder}/{grouping}")
+            cases = cases.join(history, grouping, "left")
+        usual, weight = F.lit(overall["outcome"]), self.prior_months
+        of_kind = _level("kind", "outcome", usual, weight)
+        level = _level("geo_key", "outcome", of_kind, weight, leave_own_out)
         features = {
             "rainy": F.col("mois").isin(*RAINY_MONTHS).cast("double"),
-            "of_region": self._scaled(self._level("region", F.lit(overall))),
+            "of_region": self._scaled(_level("region", "outcome", usual, weight)),
             "of_kind": self._scaled(of_kind),
             "of_facility": self._scaled(level),
         }
-        assembler = VectorAssembler(inputCols=[*features, *self.covariates], outputCol="features")
+        for name in self.companions:
+            prior = _level("kind", name, F.lit(overall[name]), 1)
+            features[f"usual_{name}"] = F.log(_level("geo_key", name, prior, 1) + _MARGIN)
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         return assembler.transform(cases.withColumns({"level": level, **features}))
 
-    def _level(self, grouping: str, prior: Column, left_out: Column | None = None) -> Column:
-        cases, total = or_zero(f"{grouping}_cases"), or_zero(f"{grouping}_total")
-        if left_out is not None:
-            cases, total = cases - 1, total - left_out
-        return (total + prior * self.prior_months) / (cases + self.prior_months)
-
     @abstractmethod
     def _scaled(self, level: Column) -> Column:
         """A level on the scale on which the regression adds effects."""

@@ -7,7 +7,8 @@ WITH lists AS (
         *,
         list_avg(numbers) AS mean,
         list_stddev_samp(numbers) * sign(list_max(numbers) - list_min(numbers)) AS std
-    FROM lists UNPIVOT INCLUDE NULLS (numbers FOR column_name IN (COLUMNS(* EXCLUDE (rows_checked))))
+    FROM lists
+    UNPIVOT INCLUDE NULLS (numbers FOR column_name IN (COLUMNS(* EXCLUDE (rows_checked))))
 ), extremes AS (
     SELECT column_name, count(*) AS found
     FROM (SELECT column_name, mean, std, unnest(numbers) AS value FROM described)

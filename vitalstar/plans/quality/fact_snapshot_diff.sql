@@ -3,7 +3,9 @@ WITH stored AS (SELECT * FROM neonatal_facts JOIN geo_dimension USING (geo_key)
 SELECT
     formation_sanitaire, date_key,
     CASE
-        WHEN report_id IS NULL THEN 'only_stored' WHEN fait_id IS NULL THEN 'only_new' ELSE 'changed'
+        WHEN report_id IS NULL THEN 'only_stored'
+        WHEN fait_id IS NULL THEN 'only_new'
+        ELSE 'changed'
     END AS difference,
     deces_0_6_jours::BIGINT + deces_7_28_jours AS stored_deces,
     total_deces_neonatals::BIGINT AS new_deces,

@@ -15,7 +15,9 @@ WITH opened AS (
         OR [g.pays, g.region, g.province, g.district_sanitaire, g.commune]
             <> [r.pays, r.region, r.province, r.district_sanitaire, r.commune]
 ), stored AS (
-    SELECT *, is_current AND formation_sanitaire IN (SELECT formation_sanitaire FROM opened) AS closes
+    SELECT
+        *,
+        is_current AND formation_sanitaire IN (SELECT formation_sanitaire FROM opened) AS closes
     FROM geo_dimension
 )
 SELECT * EXCLUDE (geo_key, closes) REPLACE (

@@ -1,5 +1,7 @@
 """Starting a Spark session, and running independent actions on it side by side."""
 
+import os
+import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -15,6 +17,18 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a call site for every column expression triples the time to build the wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load generates more classes than the default cache holds, and every batch needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+# On one machine, listings are cheap, small inputs should still use every core, and a collector
+# that favours throughput over short pauses suits batch work.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 1),
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.driver.defaultJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+    ),
 }
 
 
@@ -22,8 +36,15 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session for the jobs. Without ``master`` it runs wherever spark-submit sends it."""
-    builder = SparkSession.builder.appName("vitalstar").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("vitalstar").config(map=SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if is_local(master) else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    """Whether a master URL runs everything inside one process."""
+    return re.fullmatch(r"local(\[.*\])?", master) is not None
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -41,7 +41,9 @@ def cells(content: bytes) -> Iterator[tuple[int, int, str, bool]]:
             yield row + 1, column + 1, value, False
 
 
-def _values(stream: bytes, offset: int, shared: list[str]) -> Iterator[tuple[int, int, str | float]]:
+def _values(
+    stream: bytes, offset: int, shared: list[str]
+) -> Iterator[tuple[int, int, str | float]]:
     formula_cell = (0, 0)
     for kind, pieces in _records(stream, offset):
         body = pieces[0]

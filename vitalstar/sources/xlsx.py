@@ -15,8 +15,8 @@ _ESCAPE = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 def cells(content: bytes) -> Iterator[tuple[int, int, str, bool]]:
     """Row number, column number, text and numeric flag of each non-empty cell."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        sheet, string_part = _first_sheet(archive)
-        shared = [_text(item) for item in _stream(archive, string_part, "si")] if string_part else []
+        sheet, strings = _first_sheet(archive)
+        shared = [_text(item) for item in _stream(archive, strings, "si")] if strings else []
         row_no = 0
         for row in _stream(archive, sheet, "row"):
             namespace = row.tag.removesuffix("row")
