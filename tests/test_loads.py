@@ -40,7 +40,7 @@ REPORTS = [
     report(6, None),
 ]
 LOADED_TABLES = (
-    *("bronze_reports", "silver_reports", "quarantined_reports", "latest_reports"),
+    *("raw_reports", "silver_reports", "quarantined_reports", "latest_reports"),
     *("geo_dimension", "time_dimension", "neonatal_facts", "monthly_region_mart"),
     *("workbook_receipts", "cleaned_reports_validation", "run_summaries"),
 )
@@ -163,6 +163,19 @@ def test_a_later_batch_corrects_its_months_only_and_an_older_report_loses(spark,
     assert [path for path in table.read().inputFiles() if "20240201" in path] == february != []
 
 
+def test_a_warehouse_grows_from_nothing_but_an_inbox_of_files(spark, tmp_path, warehouse_dir):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for run, lines in ((DEFAULT_RUN, REPORTS[:2]), (NEXT_DAY, REPORTS[2:3])):
+        (inbox / f"{run.day}.xlsx").write_bytes(report_workbook(lines))
+        loads.daily_warehouse_load(spark, warehouse_dir, warehouse_dir, run, source=str(inbox))
+    report_ids = rows_of(Warehouse(spark, warehouse_dir).bronze.read(), "report_id")
+    assert len(report_ids) == len(set(report_ids)) == 3
+    star.maternal_fact_upsert(spark, warehouse_dir, warehouse_dir, NEXT_DAY)
+    mart = star.monthly_region_mart(spark, warehouse_dir, warehouse_dir)
+    assert rows_of(mart, "region", "mois", "total_deces_maternels") == [("Sud", 3, 4)]
+
+
 def test_a_run_is_recorded_as_running_then_failed_then_retried(spark, inputs):
     warehouse = Warehouse(spark, origin=inputs)
 
@@ -183,7 +196,7 @@ def test_a_run_is_recorded_as_running_then_failed_then_retried(spark, inputs):
 @pytest.mark.parametrize(
     ("job", "table"),
     [
-        (layers.bronze_load, "bronze_reports"),
+        (layers.bronze_load, "raw_reports"),
         (layers.silver_load, "silver_reports"),
         (star.geo_dimension_load, "geo_dimension"),
         (star.geo_dimension_scd2, "geo_dimension"),

@@ -14,7 +14,7 @@ from vitalstar.sources import files
 from vitalstar.sources.catalog import save_named_table
 from vitalstar.sources.jdbc import append_to_database
 from vitalstar.sources.scratch import materialize, new_folder
-from vitalstar.sources.store import BatchTable, Table
+from vitalstar.sources.store import BatchTable, Table, unused_folders
 from vitalstar.sources.tables import read_table, spread
 
 LAYOUT = {"month": "int", "deaths": "bigint"}
@@ -63,6 +63,15 @@ def test_a_merge_leaves_the_files_of_other_partitions(spark, table):
     assert [path for path in table.read().inputFiles() if "month=1" in path] == january
 
 
+def test_a_folder_is_unused_once_all_its_partitions_are_superseded(spark, table):
+    table.replace(months(spark, (1, 10), (2, 20)))
+    first_write = files.glob(spark, f"{table.path}/write_id=*")
+    table.merge_into(F.col("month") == 1, lambda stored: stored)
+    assert unused_folders(spark, table.path) == []
+    table.merge_into(F.col("month") == 2, lambda stored: stored)
+    assert unused_folders(spark, table.path) == first_write
+
+
 def test_the_first_merge_copies_the_whole_seed(spark, tmp_path):
     seeded = Table(spark, str(tmp_path), LAYOUT, ("month",), seed=lambda: months(spark, (1, 10)))
     seeded.merge_into(F.col("month") == 2, months(spark, (2, 20)).unionByName)

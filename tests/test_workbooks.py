@@ -64,6 +64,12 @@ def test_every_kind_of_cell_is_read():
     ]
 
 
+def test_a_sheet_of_fifty_thousand_rows_is_read_whole(spark, data_dir):
+    content = workbook(["n", "text"], *([number, f"line {number}"] for number in range(50_000)))
+    sheet = sheet_table(read_deliveries(spark, data_dir(report_workbooks=[delivery(1, content)])))
+    assert sheet.where("row_no = n + 2 AND text = concat('line ', n)").distinct().count() == 50_000
+
+
 def test_no_damage_to_a_file_fails_the_job(spark):
     random = Random(4)
 

@@ -31,7 +31,7 @@ _OPTIONS: dict[str, tuple[str, dict[str, Any]]] = {
 
 
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
-    command.add_argument("--data", required=True, help="folder of input tables, or a warehouse")
+    command.add_argument("--data", help="input tables or a warehouse; default: --warehouse")
     command.add_argument("--output", default=None, help="new folder for the result, as Parquet")
     command.add_argument("--master", default=None, help="Spark master, unless spark-submit sets it")
     parameters = inspect.signature(job).parameters
@@ -68,12 +68,17 @@ def _job_arguments(job: Job, given: dict[str, Any]) -> dict[str, Any]:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the job that the arguments name, and return the exit status."""
-    options = build_parser().parse_args(argv)
+    parser = build_parser()
+    options = parser.parse_args(argv)
+    given = vars(options)
+    data_dir = given.get("data") or given.get("warehouse_dir")
+    if not data_dir:
+        parser.error("say what to read, with --data or --warehouse")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("vitalstar").setLevel(logging.INFO)
     job, spark = all_jobs()[options.job], build_session(options.master)
     try:
-        result = job(spark, options.data, **_job_arguments(job, vars(options)))
+        result = job(spark, data_dir, **_job_arguments(job, given))
     except (FileNotFoundError, FileExistsError, ConstraintViolation) as refusal:
         print(f"vitalstar {options.job}: {refusal}", file=sys.stderr)
         return 1

@@ -7,6 +7,8 @@ from vitalstar.functions.headers import ACCENTED, UNACCENTED
 
 # Capitalised words with one separator between them: a name that needs no work.
 _TIDY_NAME = r"\A\p{Lu}\p{Ll}*+(?:[ '-]\p{Lu}\p{Ll}*+)*+\z"
+# Words with one space between them: a name that only needs its case set.
+_PLAIN_WORDS = r"\A\p{L}++(?: \p{L}++)*+\z"
 
 
 def squeeze(text: Column) -> Column:
@@ -24,8 +26,15 @@ def title_case(text: Column) -> Column:
 
 
 def place_name(text: Column) -> Column:
-    """The standard spelling of a place: squeezed and in title case, with its accents."""
-    return F.when(text.rlike(_TIDY_NAME), text).otherwise(title_case(squeeze(text)))
+    """The standard spelling of a place: squeezed and in title case, with its accents.
+
+    Nearly all names take one of two shortcuts, at a fraction of the cost of the general rule.
+    """
+    return (
+        F.when(text.rlike(_TIDY_NAME), text)
+        .when(text.rlike(_PLAIN_WORDS), F.initcap(text))
+        .otherwise(title_case(squeeze(text)))
+    )
 
 
 def deaccent(text: Column) -> Column:

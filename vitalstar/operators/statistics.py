@@ -123,7 +123,7 @@ def _quantile(fraction: float) -> Column:
 
 
 def approximate_quantiles(
-    rows: DataFrame, columns: Sequence[str], percents: Sequence[int], accuracy: int = 10_000
+    rows: DataFrame, columns: Sequence[str], percents: Sequence[int], accuracy: int = 4000
 ) -> DataFrame:
     """An ``estimate`` of each percentile of each column, off by ``1 / accuracy`` in rank at most.
 

@@ -31,8 +31,9 @@ def bronze_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     The newest batch is then offered again, as the retry of an interrupted import would offer it;
     the table already has it and adds nothing.
     """
-    raw = read_table(spark, data_dir, "raw_reports", declared=False)
-    require_layout(raw, TABLES["raw_reports"])
+    as_stored = read_table(spark, data_dir, "raw_reports", declared=False)
+    require_layout(as_stored, list(TABLES["raw_reports"]))
+    raw = read_table(spark, data_dir, "raw_reports")
     bronze = Warehouse(spark, warehouse_dir).bronze
     arrival = F.col("ingestion_timestamp")
     spans = raw.groupBy(F.year(arrival)).agg(

@@ -4,10 +4,15 @@ from vitalstar.plans.quality.checks import (
     audit_rate_reconciliation,
     daily_quality_checks,
     maternal_total_reconciliation,
+    monthly_quality_metrics,
     quality_checkpoint,
     report_quality_flags,
 )
-from vitalstar.plans.quality.consistency import fact_snapshot_diff, geo_hierarchy_check
+from vitalstar.plans.quality.consistency import (
+    fact_snapshot_diff,
+    geo_hierarchy_check,
+    place_spelling_variants,
+)
 from vitalstar.plans.quality.extremes import extreme_outlier_check, iterative_outlier_screen
 from vitalstar.plans.quality.integrity import (
     foreign_key_violations,
@@ -39,7 +44,9 @@ __all__ = [
     "geo_hierarchy_check",
     "iterative_outlier_screen",
     "maternal_total_reconciliation",
+    "monthly_quality_metrics",
     "overall_quality_score",
+    "place_spelling_variants",
     "quality_checkpoint",
     "raw_profile_report",
     "report_quality_flags",

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalstar.functions.numbers import any_of, finite, or_zero, percent
+from vitalstar.functions.numbers import any_of, finite, mean, or_zero, percent
 from vitalstar.operators import constraints
 from vitalstar.operators.columns import named
 from vitalstar.operators.constraints import PLAUSIBLE_YEARS, TOLERANCE, Rules
@@ -150,6 +150,21 @@ def report_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("report_id", "is_complete", "is_valid", "has_anomalies")
 
 
+def monthly_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the shares of complete and valid reports, and the anomalies, by month of arrival."""
+    arrival_month = F.trunc(F.col("ingestion_timestamp").cast("date"), "month")
+    return (
+        with_quality_flags(clean(read_reports(spark, data_dir)))
+        .groupBy(arrival_month.alias("arrival_month"))
+        .agg(
+            F.count("*").alias("reports"),
+            mean("is_complete").alias("completeness_ratio"),
+            mean("is_valid").alias("validity_ratio"),
+            F.count_if("has_anomalies").alias("anomalies"),
+        )
+    )
+
+
 def maternal_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the reports whose stated maternal total is not the sum of their causes."""
     totals = ("deces_maternels_total", "total_deces_maternels_calcule")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstar.functions.periods import date_key
-from vitalstar.operators.groups import most_frequent
+from vitalstar.functions.text import slugify
+from vitalstar.operators.groups import most_frequent, with_group_totals
 from vitalstar.plans.layers.cleaned import place_spellings
 from vitalstar.plans.layers.latest import latest
 from vitalstar.plans.layers.silver import read_silver
@@ -43,11 +44,43 @@ def geo_hierarchy_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def place_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the places that differ from a more common name only in accents or punctuation.
+
+    Cleaning keeps such spellings apart, so each splits a region's totals or doubles a facility
+    until it is corrected at the source.
+    """
+    without_marks = F.regexp_replace("place", r"\p{M}", "")
+    names = (
+        place_spellings(read_table(spark, data_dir, "raw_reports"))
+        .unpivot("reports", list(PLACES), "level_name", "place")
+        .groupBy("level_name", "place")
+        .agg(F.sum("reports").alias("reports"))
+        .withColumn("slug", F.nullif(slugify(without_marks), F.lit("")))
+    )
+    rank = F.struct((-F.col("reports")).alias("fewer"), "place")
+    ranked = with_group_totals(
+        materialize(names, "place-names"), ["level_name", "slug"], "place", usual=(F.min, rank)
+    )
+    return ranked.where("place != usual.place").selectExpr(
+        "level_name",
+        "place",
+        "reports",
+        "usual.place AS usual_spelling",
+        "-usual.fewer AS usual_reports",
+    )
+
+
 def _figures(facts: DataFrame, side: str) -> DataFrame:
     figures = F.struct(*NEONATAL_SOURCES, newborn_deaths().alias("deaths"))
     return facts.select(FACILITY, "date_key", figures.alias(side))
 
 
+def _months(facts: DataFrame) -> DataFrame:
+    """Written out, the few months are seen to be small, and a join with them shuffles nothing."""
+    return materialize(facts.select("date_key").distinct(), "months")
+
+
 def fact_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List where stored neonatal facts and new reports differ, in the months that both cover."""
     names = current(read_table(spark, data_dir, "geo_dimension")).select("geo_key", FACILITY)
@@ -56,11 +89,11 @@ def fact_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # Reports of months that are not stored drop out before they are shuffled to find the winners.
     silver = read_silver(spark, data_dir).withColumn("date_key", date_key("periode_date"))
-    silver = silver.join(stored.select("date_key").distinct(), "date_key", "left_semi")
+    silver = silver.join(_months(stored), "date_key", "left_semi")
     winners = latest(silver, ["date_key", *NEONATAL_SOURCES.values()])
     renamed = winners.withColumnsRenamed({old: new for new, old in NEONATAL_SOURCES.items()})
     new = materialize(_figures(renamed, "new"), "new-facts")
-    stored = stored.join(new.select("date_key").distinct(), "date_key", "left_semi")
+    stored = stored.join(_months(new), "date_key", "left_semi")
 
     difference = F.when(F.isnull("new"), "only_stored").when(F.isnull("stored"), "only_new")
     return (

@@ -35,7 +35,8 @@ class Warehouse:
 
     Without ``folder`` a new one is taken in the cluster's shared folder. ``origin`` names a data
     folder or another warehouse to start from. It is only ever read: each star and audit table is
-    copied from there as part of its first change.
+    copied from there as part of its first change. The bronze table is stored as ``raw_reports``,
+    so that every job can take a warehouse as its input.
     """
 
     def __init__(
@@ -47,7 +48,9 @@ class Warehouse:
             self._start_from(origin)
 
         self.receipts = self.batches("workbook_receipts", schema.RECEIPT)
-        self.bronze = self.batches("bronze_reports", schema.BRONZE)
+        self.bronze = BatchTable(
+            spark, self.path("raw_reports"), schema.BRONZE, key_columns=("report_id",)
+        )
         self.quarantine = self.batches("quarantined_reports", schema.QUARANTINE)
         self.silver = self.batches("silver_reports", schema.SILVER, BY_MONTH)
         self.latest = self.table("latest_reports", schema.WINNER, BY_MONTH)
@@ -101,13 +104,13 @@ class Warehouse:
         return history.read_batch(run.batch_id).select(*rows.columns)
 
     def _start_from(self, origin: str) -> None:
-        if not files.exists(self.spark, origin):
-            raise FileNotFoundError(f"The folder {origin} to start from does not exist")
         origin, known = files.qualified(self.spark, origin), origin_of(self.spark, self.folder)
         if origin in (known, files.qualified(self.spark, self.folder)):
             return
         if known:
             raise ValueError(f"{self.folder} started from {known} and cannot start from {origin}")
+        if not files.exists(self.spark, origin):
+            raise FileNotFoundError(f"The folder {origin} to start from does not exist")
         files.create_json(self.spark, self.path(ORIGIN_FILE), {"folder": origin})
 
     def _seed(self, name: str, layout: Layout) -> Callable[[], DataFrame | None]:

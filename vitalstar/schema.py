@@ -96,7 +96,7 @@ STANDARD_HEADERS = {
     "proportion_femmes_cpn1_trimestre1": "Proportion de femmes vues au 1er trimestre pour la CPN1",
 }
 
-# Where a row came from. Report lines have a report_id, workbook lines a file_id and a row_no.
+# Where a row came from. Only lines that were extracted from workbooks have a file_id and a row_no.
 LINEAGE: Layout = {
     "report_id": "bigint",
     "file_id": "bigint",
@@ -106,7 +106,7 @@ LINEAGE: Layout = {
     "batch_id": "string",
 }
 # Of two reports, the one that sorts last by these columns is the newer.
-ARRIVAL_ORDER = ("ingestion_timestamp", "report_id", "file_id", "row_no")
+ARRIVAL_ORDER = ("ingestion_timestamp", "file_id", "row_no", "report_id")
 
 BRONZE: Layout = {**LINEAGE, **SOURCE, "data_quality_score": "decimal(3,2)"}
 # What extraction found in each delivered file.

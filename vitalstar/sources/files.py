@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -68,3 +68,10 @@ def create_json(spark: SparkSession, path: str, content: Any) -> None:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(f"Another writer has already created {path}")
+
+
+def remembered(spark: SparkSession, path: str, compute: Callable[[], Any]) -> Any:
+    """The content of a JSON file, which is computed and created first if it is not there."""
+    if not exists(spark, path):
+        create_json(spark, path, compute())
+    return read_json(spark, path)

@@ -71,6 +71,13 @@ def read_published(spark: SparkSession, path: str) -> DataFrame | None:
     return _scan(spark, path, version.layout, version.folders.values())
 
 
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of superseded and stopped writes, which may be expired while no job runs."""
+    in_use = {folder.split("/")[0] for folder in _newest_version(spark, path).folders.values()}
+    written = files.glob(spark, f"{path}/{_WRITE_ID}=*")
+    return [folder for folder in written if folder.rpartition("/")[2] not in in_use]
+
+
 @dataclass(frozen=True)
 class _VersionedTable:
     """What both kinds of table share.
@@ -86,11 +93,14 @@ class _VersionedTable:
     key_columns: tuple[str, ...] = ()
     seed: Callable[[], DataFrame | None] = lambda: None
 
+    def exists(self) -> bool:
+        """Whether the table has been written or declared, or has a seed."""
+        return self._version().number > 0 or self.seed() is not None
+
     def create(self) -> None:
-        """Declare the table, without rows, unless it has a version or a seed already."""
-        version = self._version()
-        if not version.number and self.seed() is None:
-            self._publish(version)
+        """Declare the table, without rows, unless it exists."""
+        if not self.exists():
+            self._publish(_Version())
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes do not change the returned rows."""

@@ -49,7 +49,7 @@ def read_table(spark: SparkSession, folder: str, name: str, *, declared: bool =
     return rows
 
 
-def spread(rows: DataFrame, *identifiers: str) -> DataFrame:
+def spread(rows: DataFrame, identifier: str) -> DataFrame:
     """Share an input that fills too few tasks among all cores, ahead of costly work per row.
 
     An input that is large enough to keep the cluster busy is returned as it is, unshuffled.
@@ -57,14 +57,12 @@ def spread(rows: DataFrame, *identifiers: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if 2 * rows.rdd.getNumPartitions() >= cores:
         return rows
-    return rows.repartition(cores, *identifiers)
+    return rows.repartition(cores, identifier)
 
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The raw reports, ready for cleaning on all cores."""
-    reports = read_table(spark, folder, "raw_reports")
-    identifiers = [name for name in ("report_id", "file_id", "row_no") if name in reports.columns]
-    return spread(reports, *identifiers)
+    return spread(read_table(spark, folder, "raw_reports"), "report_id")
 
 
 def literal_rows(

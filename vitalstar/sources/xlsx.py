@@ -10,23 +10,33 @@ from xml.etree.ElementTree import Element
 
 # Characters that XML cannot carry are written as _xHHHH_. Halves of surrogate pairs are left.
 _ESCAPE = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
+_CHUNK_BYTES = 1 << 18
 
 
 def cells(content: bytes) -> Iterator[tuple[int, int, str, bool]]:
     """Row number, column number, text and numeric flag of each non-empty cell."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         sheet, strings = _first_sheet(archive)
-        shared = [_text(item) for item in _stream(archive, strings, "si")] if strings else []
+        shared = [_text(item) for item in _children(archive, strings, "{*}sst")] if strings else []
+        column_numbers: dict[str, int] = {}
         row_no = 0
-        for row in _stream(archive, sheet, "row"):
+        for row in _children(archive, sheet, "*/{*}sheetData"):
             namespace = row.tag.removesuffix("row")
-            row_no = int(row.get("r", row_no + 1))
-            column_no = 0
-            for cell in row.findall(f"{namespace}c"):
-                column_no = _column_number(cell.get("r", "")) or column_no + 1
-                kind = cell.get("t", "n")
-                text = _value(cell, kind, namespace, shared)
-                if text:
+            value_tag, inline_tag = f"{namespace}v", f"{namespace}is"
+            row_no, column_no = int(row.get("r", row_no + 1)), 0
+            for cell in row:
+                letters = cell.get("r", "").rstrip("0123456789")
+                if letters not in column_numbers:
+                    column_numbers[letters] = _column_number(letters)
+                column_no = column_numbers[letters] or column_no + 1
+                kind, text = cell.get("t", "n"), cell.findtext(value_tag)
+                if kind == "inlineStr":
+                    text = "".join(map(_text, cell.findall(inline_tag)))
+                elif text and kind == "s":
+                    text = shared[int(text)]
+                elif text and kind == "b":
+                    text = "TRUE" if text == "1" else "FALSE"
+                if text and kind != "e":
                     yield row_no, column_no, text, kind == "n"
 
 
@@ -55,14 +65,21 @@ def _links(archive: zipfile.ZipFile, member: str) -> dict[str, tuple[str, str]]:
     }
 
 
-def _stream(archive: zipfile.ZipFile, member: str, tag: str) -> Iterator[Element]:
-    """The elements of one name, each forgotten once it has been used."""
-    suffix = "}" + tag
+def _children(archive: zipfile.ZipFile, member: str, parent_path: str) -> Iterator[Element]:
+    """The children of one element, handed on and forgotten as the member is read chunk by chunk."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     with archive.open(member) as source:
-        for _, element in ElementTree.iterparse(source):
-            if element.tag.endswith(suffix):
-                yield element
-                element.clear()
+        while chunk := source.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            for parent in document.iterfind(parent_path):
+                # The last child may still be incomplete.
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    for parent in document.iterfind(parent_path):
+        yield from parent
 
 
 def _column_number(address: str) -> int:
@@ -72,23 +89,12 @@ def _column_number(address: str) -> int:
     return number
 
 
-def _value(cell: Element, kind: str, namespace: str, shared: list[str]) -> str | None:
-    if kind == "inlineStr":
-        inline = cell.find(f"{namespace}is")
-        return None if inline is None else _text(inline)
-    stored = cell.findtext(f"{namespace}v")
-    if not stored or kind == "e":
-        return None
-    if kind == "s":
-        return shared[int(stored)]
-    if kind == "b":
-        return "TRUE" if stored == "1" else "FALSE"
-    return stored
-
-
 def _text(item: Element) -> str:
     """A string item's text, with its formatted runs joined and phonetic hints left out."""
-    namespace = item.tag[: item.tag.index("}") + 1]
-    holders = (item, *item.findall(f"{namespace}r"))
-    text = "".join(holder.findtext(f"{namespace}t", "") for holder in holders)
-    return _ESCAPE.sub(lambda match: chr(int(match[1], 16)), text)
+    text = ""
+    for part in item:
+        if part.tag.endswith("}t"):
+            text += part.text or ""
+        elif part.tag.endswith("}r"):
+            text += part.findtext(part.tag[:-1] + "t", "")
+    return _ESCAPE.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text

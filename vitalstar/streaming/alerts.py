@@ -1,5 +1,7 @@
 """Alerts for failed quality checks, matched to their runs as both arrive."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from vitalstar.functions.periods import seconds_between
 from vitalstar.plans.monitoring.runs import SERVICE_SECONDS
 from vitalstar.plans.warehouse import Warehouse
+from vitalstar.sources import files
 from vitalstar.streaming.runner import STATE_ON_DISK, arrivals, start
 
 
-def failed_checks_of_runs(runs: DataFrame, checks: DataFrame, salts: int = 16) -> DataFrame:
+def failed_checks_of_runs(runs: DataFrame, checks: DataFrame, salts: int) -> DataFrame:
     """The failed checks made within their run's service window, for two tables or two streams.
 
     Streaming joins are not split adaptively. So the checks of a run are spread over ``salts``
@@ -34,11 +37,21 @@ def failed_checks_of_runs(runs: DataFrame, checks: DataFrame, salts: int = 16) -
     )
 
 
+def _salts(warehouse: Warehouse) -> int:
+    """Enough salts to level a run with a third of all checks over the cores, within reason.
+
+    The stored state is keyed by salt, so the number is chosen once and kept with the checkpoint.
+    """
+    spark, choice = warehouse.spark, warehouse.path("_checkpoints/check_alerts_salts.json")
+    wanted = math.ceil(spark.sparkContext.defaultParallelism / 3)
+    return files.remembered(spark, choice, lambda: min(max(wanted, 2), 64))
+
+
 def start_check_alerts(
     runs: DataFrame, checks: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Append each failed check to the table ``check_alerts`` once its run has arrived too."""
-    matches = failed_checks_of_runs(runs, checks)
+    matches = failed_checks_of_runs(runs, checks, _salts(warehouse))
     table = warehouse.batches("check_alerts", dict(matches.dtypes))
     table.create()
     return start(

@@ -40,13 +40,16 @@ def arrivals(warehouse: Warehouse, data_dir: str, table: str, batches: int = 3)
 
 def _split(warehouse: Warehouse, rows: DataFrame, table: str, batches: int) -> str:
     """The folder of a table's split copy. A restart finds the copy that its checkpoint knows."""
-    spark, pointer = warehouse.spark, warehouse.path(f"_landing/{table}.json")
-    if not files.exists(spark, pointer):
+    spark = warehouse.spark
+
+    def write_copy() -> str:
         copy = f"_landing/{table}-{uuid.uuid4().hex}"
         pieces = batches * spark.sparkContext.defaultParallelism
         rows.repartition(pieces, rows.columns[0]).write.parquet(warehouse.path(copy))
-        files.create_json(spark, pointer, copy)
-    return warehouse.path(files.read_json(spark, pointer))
+        return copy
+
+    pointer = warehouse.path(f"_landing/{table}.json")
+    return warehouse.path(files.remembered(spark, pointer, write_copy))
 
 
 @contextmanager
