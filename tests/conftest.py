@@ -14,9 +14,9 @@ from vitalstar.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A local session. Its zone has summer time, to show that no result depends on the zone."""
+    """A local session that retries a task once, in a zone that no result may depend on."""
     session = build_session(
-        "local[4]",
+        "local[4,2]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Europe/Paris",

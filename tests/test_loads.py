@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from tests.support.compare import assert_matches_sql, files_under, rows_of
 from tests.support.tables import (
@@ -28,6 +29,7 @@ from vitalstar.plans.warehouse import RECORD_COUNTS, Warehouse
 from vitalstar.schema import BANDS, FACILITY, STAR_TABLES
 from vitalstar.settings import DEFAULT_RUN, ReportingWindow, Run
 from vitalstar.sources import files
+from vitalstar.sources.tables import read_table
 
 EARLY = BANDS[0]
 NEXT_DAY = Run.at(datetime(2026, 2, 2, 2))
@@ -138,6 +140,23 @@ def test_a_load_that_is_killed_after_every_step_ends_like_an_unbroken_one(
     assert contents(resumed) == contents(loaded)
 
 
+def test_tasks_that_die_halfway_and_are_retried_change_no_row_or_key(spark, inputs):
+    def die_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    raw = read_table(spark, inputs, "raw_reports")
+    states = []
+    for reports in (raw, raw.mapInArrow(die_on_the_first_attempt, raw.schema)):
+        warehouse = Warehouse(spark, origin=inputs)
+        daily.load_reports(warehouse, reports, DEFAULT_RUN)
+        tables = ("silver_reports", "quarantined_reports", "run_summaries", *STAR_TABLES)
+        counts = rows_of(warehouse.runs.read(), *RECORD_COUNTS)
+        states.append((counts, [rows_of(warehouse.read(name)) for name in tables]))
+    assert states[0] == states[1]
+
+
 def test_a_paused_load_has_not_touched_the_star(spark, inputs, warehouse_dir):
     options = {"origin": inputs, "stop_after": "validation"}
     paused = daily.load_workbooks(spark, inputs, warehouse_dir, DEFAULT_RUN, **options)

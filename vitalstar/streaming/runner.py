@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vitalstar.plans.warehouse import Warehouse
 from vitalstar.schema import TABLES, ddl
+from vitalstar.session import is_local
 from vitalstar.sources import files
 from vitalstar.sources.tables import read_table
 
@@ -67,6 +68,13 @@ def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+def _state_partitions(spark: SparkSession) -> dict[str, str]:
+    """Every partition commits state stores of its own, so one machine gets one per core."""
+    context = spark.sparkContext
+    per_core = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+    return per_core if is_local(context.master) else {}
+
+
 def start(
     stream: DataFrame,
     warehouse: Warehouse,
@@ -90,5 +98,5 @@ def start(
         .option("checkpointLocation", warehouse.path(f"_checkpoints/{name}"))
         .trigger(**trigger)
     )
-    with _settings(stream.sparkSession, settings or {}):
+    with _settings(warehouse.spark, {**_state_partitions(warehouse.spark), **(settings or {})}):
         return writer.start()
