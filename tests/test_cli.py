@@ -32,6 +32,14 @@ def test_a_result_is_written_for_the_given_window(spark, empty_dir, tmp_path):
     assert pq.read_table(tmp_path / "out")["month_end"].to_pylist() == [date(2024, 2, 29)]
 
 
+def test_sql_sees_a_warehouse_s_own_tables_and_those_of_its_origin(spark, data_dir, capsys):
+    warehouse = Warehouse(spark, origin=data_dir(raw_reports=[report(1), report(2)]))
+    warehouse.store("chosen", spark.range(2).toDF("report_id"))
+    query = "SELECT concat('found ', count(*)) FROM raw_reports JOIN chosen USING (report_id)"
+    assert main(["sql", "--data", warehouse.folder, "--query", query]) == 0
+    assert "found 1" in capsys.readouterr().out
+
+
 def test_a_missing_input_is_one_line_and_a_failing_status(spark, tmp_path, capsys):
     assert main(["kpi_overview", "--data", str(tmp_path)]) == 1
     assert "There is no table maternal_facts" in capsys.readouterr().err

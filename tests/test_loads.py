@@ -24,6 +24,7 @@ from tests.support.workbooks import report_workbook
 from vitalstar.operators.constraints import ConstraintViolation
 from vitalstar.plans import dashboards, layers, loads, quality, star
 from vitalstar.plans.loads import audit, daily
+from vitalstar.plans.loads.steps import UnfinishedBatch
 from vitalstar.plans.star import backup
 from vitalstar.plans.warehouse import RECORD_COUNTS, Warehouse
 from vitalstar.schema import BANDS, FACILITY, STAR_TABLES
@@ -136,7 +137,7 @@ def test_a_load_that_is_killed_after_every_step_ends_like_an_unbroken_one(
             resumed = daily.load_workbooks(spark, inputs, warehouse_dir, DEFAULT_RUN, origin=inputs)
         except InterruptedError:
             continue
-    assert len(killed) == 10
+    assert len(killed) == 11
     assert contents(resumed) == contents(loaded)
 
 
@@ -157,12 +158,25 @@ def test_tasks_that_die_halfway_and_are_retried_change_no_row_or_key(spark, inpu
     assert states[0] == states[1]
 
 
-def test_a_paused_load_has_not_touched_the_star(spark, inputs, warehouse_dir):
+def test_a_paused_load_touches_no_star_and_holds_up_the_next(spark, inputs, warehouse_dir):
     options = {"origin": inputs, "stop_after": "validation"}
     paused = daily.load_workbooks(spark, inputs, warehouse_dir, DEFAULT_RUN, **options)
     assert (paused.bronze.read().count(), paused.silver.read().count()) == (6, 0)
     with pytest.raises(ValueError, match="no step gold"):
         daily.load_workbooks(spark, inputs, warehouse_dir, DEFAULT_RUN, stop_after="gold")
+    with pytest.raises(UnfinishedBatch, match=DEFAULT_RUN.batch_id):
+        daily.load_workbooks(spark, inputs, warehouse_dir, NEXT_DAY)
+
+
+def test_daily_loads_carry_on_from_a_rebuilt_star(spark, inputs, warehouse_dir):
+    loads.star_schema_rebuild(spark, inputs, warehouse_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
+    members = sorted(rows_of(warehouse.causes.read(), "ordre_affichage", "code_cause"))
+    assert members == [(cause["cause_key"], cause["code_cause"]) for cause in causes()]
+    facts = rows_of(warehouse.read("neonatal_facts"))
+    outdated = read_table(spark, inputs, "raw_reports").where("report_id = 1")
+    daily.load_reports(warehouse, outdated, NEXT_DAY)
+    assert rows_of(warehouse.read("neonatal_facts")) == facts
 
 
 def test_a_later_batch_corrects_its_months_only_and_an_older_report_loses(spark, loaded, data_dir):

@@ -9,10 +9,14 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from typing import Any
 
+from pyspark.sql import DataFrame, SparkSession
+
 from vitalstar.jobs import Job, all_jobs, purpose
 from vitalstar.operators.constraints import ConstraintViolation
+from vitalstar.plans.loads.steps import UnfinishedBatch
 from vitalstar.session import build_session
 from vitalstar.settings import ReportingWindow, Run, utc_now
+from vitalstar.sources.catalog import register_views
 
 # The option that sets each parameter which jobs may have.
 _OPTIONS: dict[str, tuple[str, dict[str, Any]]] = {
@@ -26,10 +30,21 @@ _OPTIONS: dict[str, tuple[str, dict[str, Any]]] = {
     "country": ("--country", {"help": "the one country that reports may name"}),
     "tolerance": ("--tolerance", {"type": float}),
     "months_ahead": ("--months-ahead", {"type": int}),
+    "query": ("--query", {"required": True}),
     "top": ("--top", {"type": int, "help": "how many to rank"}),
 }
 
 
+def sql(spark: SparkSession, data_dir: str, query: str) -> DataFrame:
+    """Answer a Spark SQL query over the tables of a data folder or a warehouse."""
+    register_views(spark, data_dir)
+    return spark.sql(query)
+
+
+def _commands() -> dict[str, Job]:
+    return {**all_jobs(), "sql": sql}
+
+
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("--data", help="input tables or a warehouse; default: --warehouse")
     command.add_argument("--output", default=None, help="new folder for the result, as Parquet")
@@ -48,7 +63,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all jobs. Options that are not given keep the job's own defaults."""
     parser = argparse.ArgumentParser(prog="vitalstar", description="Run one job of the warehouse.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted(_commands().items()):
         command = commands.add_parser(
             name, help=purpose(job), description=job.__doc__, argument_default=argparse.SUPPRESS
         )
@@ -76,10 +91,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error("say what to read, with --data or --warehouse")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("vitalstar").setLevel(logging.INFO)
-    job, spark = all_jobs()[options.job], build_session(options.master)
+    job, spark = _commands()[options.job], build_session(options.master)
     try:
         result = job(spark, data_dir, **_job_arguments(job, given))
-    except (FileNotFoundError, FileExistsError, ConstraintViolation) as refusal:
+    except (FileNotFoundError, FileExistsError, ConstraintViolation, UnfinishedBatch) as refusal:
         print(f"vitalstar {options.job}: {refusal}", file=sys.stderr)
         return 1
     if options.output:

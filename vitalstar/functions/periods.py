@@ -37,6 +37,12 @@ def parse_period(label: Column) -> Column:
     return F.make_date(year, month, F.lit(1))
 
 
+def period_label(day: Column | str) -> Column:
+    """The French label of a date's month, such as ``Août 2024``."""
+    names = F.lit([spellings[0].capitalize() for spellings in MONTH_SPELLINGS])
+    return F.concat(F.element_at(names, F.month(day)), F.lit(" "), F.year(day).cast("string"))
+
+
 def semester(month: Column) -> Column:
     """1 through June, 2 afterwards, null for a null month."""
     return F.when(month <= 6, 1).when(month > 6, 2)

@@ -23,7 +23,10 @@ REBUILD = "star_schema_rebuild"
 
 
 def build_star(warehouse: Warehouse, raw: DataFrame, run: Run) -> Figures:
-    """Fill an empty warehouse from raw reports: silver, all dimensions, all facts and the mart."""
+    """Fill an empty warehouse from raw reports: silver, all dimensions, all facts and the mart.
+
+    The winning reports are stored too, so that daily and incremental loads can carry on from here.
+    """
     spark, kinds = warehouse.spark, (NEONATAL, MATERNAL, INDICATOR)
     warehouse.create_tables()
     figures, _ = concurrently(
@@ -32,7 +35,11 @@ def build_star(warehouse: Warehouse, raw: DataFrame, run: Run) -> Figures:
         lambda: add_causes(warehouse),
     )
     winners = winning_reports(warehouse.silver.read_batch(run.batch_id), *kinds)
-    months = load_facts(warehouse, winners, run, *kinds)
+    months, _ = concurrently(
+        spark,
+        lambda: load_facts(warehouse, winners, run, *kinds),
+        lambda: warehouse.latest.replace(winners.withColumn("batch_id", F.lit(run.batch_id))),
+    )
     require_sound_facts(Star(spark, warehouse.folder))
     counts, _ = concurrently(
         spark,

@@ -1,6 +1,9 @@
 -- uses: accepted_reports
 SELECT
     periode_date,
+    ['Janvier', 'Février', 'Mars', 'Avril', 'Mai', 'Juin', 'Juillet', 'Août', 'Septembre',
+        'Octobre', 'Novembre', 'Décembre'][month(periode_date)] || ' ' || year(periode_date)
+        AS periode,
     last_day(periode_date) AS month_end,
     year(periode_date)::INT AS annee,
     month(periode_date)::INT AS mois,

@@ -43,8 +43,8 @@ def build_session(
 
 
 def is_local(master: str) -> bool:
-    """Whether a master URL runs everything inside one process."""
-    return re.fullmatch(r"local(\[.*\])?", master) is not None
+    """Whether a master URL runs everything on this machine."""
+    return re.fullmatch(r"local(-cluster)?(\[.*\])?", master) is not None
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

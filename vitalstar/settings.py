@@ -35,9 +35,9 @@ class Run:
         """The run time as a literal that no session time zone shifts."""
         return F.lit(self.time.isoformat()).cast("timestamp_ntz")
 
-    def inserted_the_fact(self) -> Column:
-        """Whether this run inserted a fact. An update leaves a fact's batch and creation time."""
-        return (F.col("batch_id") == self.batch_id) & (F.col("created_at") == self.timestamp)
+    def owns_row(self) -> Column:
+        """Whether a row is of this batch. A fact stays with the batch that inserted it."""
+        return F.col("batch_id") == self.batch_id
 
     def run_id(self, job_name: str) -> str:
         """The UUID of a job's work on this batch, the same for every retry."""

@@ -2,10 +2,17 @@
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from vitalstar.schema import quoted
 from vitalstar.sources import files
+from vitalstar.sources.tables import read_table, table_names
+
+
+def register_views(spark: SparkSession, folder: str) -> None:
+    """Let this session's SQL read every table of a data folder or a warehouse, as it is now."""
+    for name in table_names(spark, folder):
+        read_table(spark, folder, name).createOrReplaceTempView(quoted(name))
 
 
 def _string(text: str) -> str:

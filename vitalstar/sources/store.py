@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from vitalstar.schema import Layout, ddl, quoted
 from vitalstar.sources import files
 
+VERSIONS = "_versions"
+
 _WRITE_ID = "write_id"
 _SEED_BATCH = "(seed)"
 
@@ -32,7 +34,7 @@ class _Version:
 
 
 def _version_file(path: str, number: int) -> str:
-    return f"{path}/_versions/{number:010d}.json"
+    return f"{path}/{VERSIONS}/{number:010d}.json"
 
 
 def _newest_version(spark: SparkSession, path: str) -> _Version:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstar.functions.numbers import add_up
-from vitalstar.functions.periods import MONTH_SPELLINGS
+from vitalstar.functions.periods import period_label
 from vitalstar.schema import CAUSES, COUNTERS, FACILITY, PROPORTIONS, RAW_COMMUNE, TABLES
 
 # How many places there are at each level. Each divides the next, so that they form a hierarchy.
@@ -17,19 +17,19 @@ def _draw(column: str, outcomes: int) -> Column:
 
 def synthetic_reports(spark: SparkSession, count: int, year: int = 2025) -> DataFrame:
     """``count`` valid raw reports, twelve per facility. The same arguments give the same rows."""
-    facility, month = F.floor(F.col("id") / 12), (F.col("id") % 12).cast("int")
-    labels = F.lit([f"{spellings[0].capitalize()} {year}" for spellings in MONTH_SPELLINGS])
+    facility = F.floor(F.col("id") / 12)
+    month = F.make_date(F.lit(year), (F.col("id") % 12 + 1).cast("int"), F.lit(1))
     counters = {name: (_draw(name, 20) == 0).cast("int") for name in COUNTERS}
     columns = {
         "report_id": F.col("id") + 1,
         **{area: F.format_string("Zone %d", facility % n) for area, n in _AREA_COUNTS.items()},
         FACILITY: F.format_string("Centre %d", facility),
-        "periode": F.get(labels, month),
+        "periode": period_label(month),
         **counters,
         "deces_maternels_total": add_up(counters[cause] for cause in CAUSES),
         **{name: _draw(name, 1001) / 10 for name in PROPORTIONS},
         "source_file": F.lit("synthetic"),
-        "ingestion_timestamp": F.add_months(F.lit(f"{year}-02-05").cast("date"), month),
+        "ingestion_timestamp": F.date_add(F.last_day(month), 5),
     }
     typed = [columns[name].cast(kind).alias(name) for name, kind in TABLES["raw_reports"].items()]
     return spark.range(count).select(*typed)

@@ -1,6 +1,7 @@
 """Reading tables by name from a data folder or a warehouse."""
 
 from collections.abc import Iterable, Mapping
+from pathlib import PurePosixPath
 from typing import Any
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from vitalstar.schema import TABLES, Layout, ddl
 from vitalstar.sources import files
-from vitalstar.sources.store import read_published
+from vitalstar.sources.store import VERSIONS, read_published
 
 # In a warehouse, the file that names the folder which the warehouse started from.
 ORIGIN_FILE = "_origin.json"
@@ -49,6 +50,14 @@ def read_table(spark: SparkSession, folder: str, name: str, *, declared: bool =
     return rows
 
 
+def table_names(spark: SparkSession, folder: str) -> list[str]:
+    """Every table that :func:`read_table` finds in a data folder or a warehouse."""
+    published = [path.split("/")[-2] for path in files.glob(spark, f"{folder}/*/{VERSIONS}")]
+    plain = [PurePosixPath(path).stem for path in files.glob(spark, f"{folder}/*.parquet")]
+    origin = origin_of(spark, folder)
+    return sorted({*published, *plain, *(table_names(spark, origin) if origin else ())})
+
+
 def spread(rows: DataFrame, identifier: str) -> DataFrame:
     """Share an input that fills too few tasks among all cores, ahead of costly work per row.
 

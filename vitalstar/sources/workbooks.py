@@ -65,7 +65,8 @@ def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
     ``source`` is a folder with a ``report_workbooks`` table, or a spreadsheet file, a folder of
     them or a glob pattern. Loose files are identified by their path and modification time.
     """
-    deliveries = find_table(spark, source, "report_workbooks")
+    is_folder = files.is_folder(spark, source)
+    deliveries = find_table(spark, source, "report_workbooks") if is_folder else None
     if deliveries is None:
         deliveries = _loose_files(spark, source)
     return spread(deliveries, "file_id")
