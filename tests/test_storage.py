@@ -63,6 +63,15 @@ def test_a_merge_leaves_the_files_of_other_partitions(spark, table):
     assert [path for path in table.read().inputFiles() if "month=1" in path] == january
 
 
+def test_a_month_that_holds_most_rows_is_written_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
+    rows = session.range(300_000, numPartitions=12)
+    skewed = rows.selectExpr("if(id % 10 = 0, id % 120, 3) AS month", "xxhash64(id) AS deaths")
+    assert Table(session, str(tmp_path), LAYOUT, ("month",)).replace(skewed) == 300_000
+    assert len(list(tmp_path.glob("*/month=3/*.parquet"))) >= 6
+
+
 def test_a_folder_is_unused_once_all_its_partitions_are_superseded(spark, table):
     table.replace(months(spark, (1, 10), (2, 20)))
     first_write = files.glob(spark, f"{table.path}/write_id=*")

@@ -48,3 +48,23 @@ def with_group_totals(
     group = Window.partitionBy(*keys)
     whole = {name: combine(name).over(group) for name, (combine, _) in totals.items()}
     return salted.join(partial.withColumns(whole), [*keys, "_salt"], "left").drop("_salt")
+
+
+def cube_with_distinct(
+    rows: DataFrame, axes: Sequence[str], sums: Sequence[str], member: str
+) -> DataFrame:
+    """Sums and the exact number of distinct ``members`` for every subset of the axes.
+
+    ``rolled_up`` has a bit for each axis that is summed over, the first axis being highest. A
+    plain ``cube`` would shuffle each row once per subset in order to count members. Here each
+    member's cells are formed inside one task, and only the cells' totals are shuffled.
+    """
+    totals = [F.sum(name).alias(name) for name in sums]
+    finest = rows.groupBy(member, *axes).agg(*totals).repartition(member)
+    subsets = finest.withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(axes))))))
+    kept = {
+        axis: F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, F.col(axis))
+        for bit, axis in enumerate(reversed(axes))
+    }
+    of_member = subsets.withColumns(kept).groupBy(member, "rolled_up", *axes).agg(*totals)
+    return of_member.groupBy("rolled_up", *axes).agg(*totals, F.count(member).alias("members"))

@@ -15,6 +15,10 @@ from vitalstar.sources.tables import literal_rows
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 DESCRIPTION = ("mean", "std", "min_value", *QUARTILES, "max_value")
 
+# A KLL sketch of this size has a standard error in rank of about 0.0001.
+_SKETCH_SIZE = 16_384
+_MERGE_LANES = 1024
+
 
 def per_column(rows: DataFrame, columns: Sequence[str], **aggregates: str) -> DataFrame:
     """One row per ``column_name`` with its aggregates, in one pass, also for an empty table.
@@ -123,15 +127,24 @@ def _quantile(fraction: float) -> Column:
 
 
 def approximate_quantiles(
-    rows: DataFrame, columns: Sequence[str], percents: Sequence[int], accuracy: int = 4000
+    rows: DataFrame, columns: Sequence[str], percents: Sequence[int]
 ) -> DataFrame:
-    """An ``estimate`` of each percentile of each column, off by ``1 / accuracy`` in rank at most.
+    """An ``estimate`` of each percentile of each column: a value within a thousandth in rank.
 
-    It takes one pass and summaries of bounded size, whatever the number of distinct values.
+    It takes one pass and KLL sketches of bounded size. They are merged in two levels, so that no
+    task receives the sketches of all the others.
     """
-    fractions = ", ".join(f"{percent / 100}D" for percent in percents)
-    estimates = f"percentile_approx(double({{0}}), array({fractions}), {accuracy})"
-    summaries = per_column(rows, columns, value_count="count({0})", estimates=estimates)
-    numbered = summaries.select("*", F.posexplode(F.lit(list(percents))).alias("index", "percent"))
+    sketches = {
+        name: F.kll_sketch_agg_double(F.col(quoted(name)).cast("double"), _SKETCH_SIZE)
+        for name in columns
+    }
+    lane = F.pmod(F.spark_partition_id(), F.lit(_MERGE_LANES))
+    lanes = rows.withColumn("_lane", lane).groupBy("_lane").agg(*named(sketches))
+    merged = per_column(lanes, columns, sketch=f"kll_merge_agg_double({{0}}, {_SKETCH_SIZE})")
+    count = F.kll_sketch_get_n_double("sketch")
+    fractions = F.lit([percent / 100 for percent in percents])
+    estimates = F.when(count > 0, F.kll_sketch_get_quantile_double("sketch", fractions))
+    read = merged.select("column_name", count.alias("value_count"), estimates.alias("estimates"))
+    listed = read.select("*", F.posexplode(F.lit(list(percents))).alias("index", "percent"))
     estimate = F.get("estimates", "index").alias("estimate")
-    return numbered.select("column_name", "percent", "value_count", estimate)
+    return listed.select("column_name", "percent", "value_count", estimate)
