@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalstar.functions.numbers import percent
-from vitalstar.plans.star.joins import Star
+from vitalstar.plans.star.joins import MONTH_KEYS, Star
 from vitalstar.schema import ALL_CAUSES
 from vitalstar.sources.scratch import materialize
 from vitalstar.sources.tables import literal_rows
@@ -60,9 +60,9 @@ def indicator_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     Each pair of indicators is taken over the months that have both. Where either never varies,
     the coefficient is null.
     """
-    star, month = Star(spark, data_dir), ["geo_key", "date_key"]
-    rates = star.table("neonatal_facts").select(*month, "taux_mortalite_neonatale")
-    observations = star.table("indicator_facts").join(rates, month, "left")
+    star, rate = Star(spark, data_dir), "taux_mortalite_neonatale"
+    rates = star.by_facility_month("neonatal_facts").agg(F.max(rate).alias(rate))
+    observations = star.table("indicator_facts").join(rates, MONTH_KEYS, "left")
     observations = observations.selectExpr(*[f"double({name}) AS {name}" for name in CORRELATED])
     pairs = list(enumerate(combinations(CORRELATED, 2)))
     stacked = ", ".join(f"{number}, {first}, {second}" for number, (first, second) in pairs)

@@ -13,7 +13,7 @@ from vitalstar.plans.prediction.facility_model import (
     FacilityModel,
     facility_kind,
 )
-from vitalstar.plans.star.joins import Star, newborn_deaths
+from vitalstar.plans.star.joins import MONTH_KEYS, Star, newborn_deaths
 from vitalstar.plans.warehouse import Warehouse
 from vitalstar.session import concurrently
 from vitalstar.settings import DEFAULT_RUN, Run
@@ -24,8 +24,6 @@ HOLD_OUT_FROM = date(2023, 10, 1)
 NEWBORN_DEATHS = CountModel(prior_months=1)
 MATERNAL_DEATH = EventModel(prior_months=6, companions=("newborn",))
 
-_MONTH = ["geo_key", "date_key"]
-
 
 def _hold_out(
     warehouse: Warehouse, name: str, model: FacilityModel, cases: DataFrame, start: date
@@ -40,7 +38,7 @@ def _hold_out(
 
 def _cases(facts: DataFrame, *columns: str) -> DataFrame:
     kind = facility_kind().alias("kind")
-    return facts.select(*_MONTH, "date_jour", "mois", "region", kind, *columns)
+    return facts.select(*MONTH_KEYS, "date_jour", "mois", "region", kind, *columns)
 
 
 def neonatal_death_prediction(
@@ -66,7 +64,7 @@ def neonatal_death_prediction(
         F.avg(F.pow(F.col("baseline") - F.col("actual"), 2)).alias("baseline_mean_squared_error"),
     )
     warehouse.log("newborn_deaths_evaluations", evaluation, run)
-    return scores.select(*_MONTH, "actual", F.col("prediction").alias("predicted"))
+    return scores.select(*MONTH_KEYS, "actual", F.col("prediction").alias("predicted"))
 
 
 def _area_under_roc(scores: DataFrame, score: str) -> float:
@@ -88,13 +86,14 @@ def maternal_death_risk(
     """
     warehouse = Warehouse(spark, warehouse_dir, origin=data_dir)
     star = Star(spark, warehouse.folder)
-    fatal = star.table("maternal_facts").where("nombre_deces > 0")
+    had_death = (F.max("nombre_deces") > 0).cast("int")
+    outcomes = star.by_facility_month("maternal_facts").agg(had_death.alias("outcome"))
     newborn = F.greatest(newborn_deaths(), F.lit(0))
-    caseload = star.table("neonatal_facts").groupBy(*_MONTH).agg(F.sum(newborn).alias("newborn"))
+    caseload = star.by_facility_month("neonatal_facts").agg(F.sum(newborn).alias("newborn"))
     facts = (
         star.facts("indicator_facts")
-        .join(fatal.select(*_MONTH, F.lit(1).alias("outcome")).distinct(), _MONTH, "left")
-        .join(caseload, _MONTH, "left")
+        .join(outcomes, MONTH_KEYS, "left")
+        .join(caseload, MONTH_KEYS, "left")
         .fillna(0, ["outcome"])
     )
     cases = _cases(facts, "outcome", "newborn")
@@ -107,4 +106,4 @@ def maternal_death_risk(
     )
     evaluation = literal_rows(spark, [dict(zip(layout, (model, *areas)))], layout)
     warehouse.log("maternal_death_evaluations", evaluation, run)
-    return scores.selectExpr(*_MONTH, "outcome = 1 AS had_death", "prediction AS risk")
+    return scores.selectExpr(*MONTH_KEYS, "outcome = 1 AS had_death", "prediction AS risk")

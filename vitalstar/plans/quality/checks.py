@@ -90,6 +90,22 @@ def quality_checkpoint(
     )
 
 
+def _outcomes(violations: DataFrame, rules: Rules, rows_checked: int) -> DataFrame:
+    """One row per rule, from the list of the reports that break it."""
+    found = violations.groupBy("check_name").agg(
+        F.count("*").alias("violations"), F.min("report_id").alias("first_report_id")
+    )
+    names = [{"check_name": name} for name in rules]
+    listed = literal_rows(violations.sparkSession, names, {"check_name": "string"})
+    return listed.join(found, "check_name", "left").select(
+        "check_name",
+        F.lit(rows_checked).cast("bigint").alias("rows_checked"),
+        or_zero("violations").alias("violations"),
+        F.isnull("violations").alias("check_passed"),
+        "first_report_id",
+    )
+
+
 def daily_quality_checks(
     spark: SparkSession,
     data_dir: str,
@@ -103,20 +119,8 @@ def daily_quality_checks(
 
     def evaluate() -> DataFrame:
         at_fault = constraints.broken_rules(clean(raw), rules, ["report_id"])
-        found = (
-            warehouse.log("rule_violations", at_fault, run)
-            .groupBy("check_name")
-            .agg(F.count("*").alias("violations"), F.min("report_id").alias("first_report_id"))
-        )
         rows_checked = placed(read_table(spark, data_dir, "raw_reports")).count()
-        names = literal_rows(spark, [{"check_name": n} for n in rules], {"check_name": "string"})
-        return names.join(found, "check_name", "left").select(
-            "check_name",
-            F.lit(rows_checked).cast("bigint").alias("rows_checked"),
-            or_zero("violations").alias("violations"),
-            F.isnull("violations").alias("check_passed"),
-            "first_report_id",
-        )
+        return _outcomes(warehouse.log("rule_violations", at_fault, run), rules, rows_checked)
 
     record = {
         "check_name": F.col("check_name"),

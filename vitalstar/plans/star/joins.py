@@ -7,13 +7,15 @@ checking its size. Columns that a job does not use are pruned from the scans.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstar.functions.numbers import total
 from vitalstar.operators.merge import union_all
 from vitalstar.sources.tables import read_table
 
+MONTH_KEYS = ["geo_key", "date_key"]
+
 
 def newborn_deaths() -> Column:
     """The deaths of a neonatal fact in both age bands."""
@@ -44,15 +46,19 @@ class Star:
         """One table as it is stored."""
         return read_table(self.spark, self.folder, name)
 
-    def facts(self, *names: str) -> DataFrame:
-        """The facts of the named tables, with their month and their own geography row.
+    def by_facility_month(self, name: str) -> GroupedData:
+        """A fact table grouped to the grain at which different kinds of fact can be joined."""
+        return self.table(name).groupBy(*MONTH_KEYS)
 
-        Facts whose keys are in no dimension drop out. A measure is null in facts of another kind.
-        """
-        stacked = union_all([self.table(name) for name in names])
-        dated = stacked.join(self.table("time_dimension"), "date_key")
+    def locate(self, facts: DataFrame) -> DataFrame:
+        """Facts with their month and their own geography row. Those that lack either drop out."""
+        dated = facts.join(self.table("time_dimension"), "date_key")
         return dated.join(self.table("geo_dimension"), "geo_key")
 
+    def facts(self, *names: str) -> DataFrame:
+        """The located facts of the named tables. A measure is null in facts of another kind."""
+        return self.locate(union_all([self.table(name) for name in names]))
+
     def deaths(self) -> DataFrame:
         """The maternal and neonatal facts with their dimensions."""
         return self.facts("maternal_facts", "neonatal_facts")
