@@ -137,7 +137,10 @@ def test_a_load_that_is_killed_after_every_step_ends_like_an_unbroken_one(
             resumed = daily.load_workbooks(spark, inputs, warehouse_dir, DEFAULT_RUN, origin=inputs)
         except InterruptedError:
             continue
-    assert len(killed) == 11
+    assert [Path(path).stem for path in killed] == [
+        *("begun", "bronze", "tables", "validation", "silver"),
+        *("matching", "facts", "mart", "summary", "complete"),
+    ]
     assert contents(resumed) == contents(loaded)
 
 

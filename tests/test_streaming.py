@@ -1,6 +1,7 @@
 """Streams that are stopped, fed late rows, restarted, and made to replay their last batch."""
 
-from datetime import date, datetime
+import os
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,8 @@ from tests.support.workbooks import report_workbook
 from vitalstar import streaming
 from vitalstar.plans.warehouse import Warehouse
 from vitalstar.schema import BANDS
+from vitalstar.streaming.incremental import start_workbook_ingest
+from vitalstar.streaming.runner import watch_inbox
 
 EARLY = BANDS[0]
 
@@ -62,6 +65,15 @@ def test_the_incremental_load_keeps_the_newest_report_across_restarts(feed):
     assert rows_of(feed.warehouse.runs.read(), *fates) == [(0, 1, 1, 1), (2, 0, 0, 0)]
 
 
+def test_a_single_file_is_streamed_in_several_batches_and_only_once(spark, sample_dir, feed):
+    counts = [
+        streaming.stream_dedup_reports(spark, sample_dir, feed.warehouse.folder).count()
+        for _ in range(2)
+    ]
+    assert counts[0] == counts[1] > 0
+    assert len(list(Path(feed.warehouse.folder).glob("_checkpoints/dedup/commits/[0-9]*"))) == 3
+
+
 def test_each_delivery_is_ingested_exactly_once(feed):
     content = report_workbook([report(1, **{EARLY: "2"}), report(2, None)])
     feed.land("report_workbooks", delivery(1, content), delivery(2, b"not a workbook"))
@@ -76,6 +88,23 @@ def test_each_delivery_is_ingested_exactly_once(feed):
     assert rows_of(feed.warehouse.read("unreadable_workbooks"), "file_id") == [(2,)]
 
 
+def test_a_running_ingest_takes_up_files_that_land_later_however_old(feed, tmp_path):
+    feed.inbox.mkdir()
+    deliveries = watch_inbox(feed.spark, str(feed.inbox))
+    query = start_workbook_ingest(deliveries, feed.warehouse, every="1 second")
+    try:
+        for year in (2025, 2005):
+            file, written = tmp_path / f"{year}.xlsx", datetime(year, 7, 1, tzinfo=UTC).timestamp()
+            file.write_bytes(report_workbook([report(1)]))
+            os.utime(file, (written, written))
+            file.rename(feed.inbox / file.name)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    received = rows_of(feed.warehouse.silver.read(), "ingestion_timestamp")
+    assert received == [(datetime(2005, 7, 1),), (datetime(2025, 7, 1),)]
+
+
 def test_a_copy_years_later_is_dropped_but_a_correction_passes(feed):
     feed.land("raw_reports", report(1))
     feed.catch_up(streaming.stream_dedup_reports)

@@ -40,18 +40,17 @@ def months_of(silver: DataFrame) -> list[int]:
     return sorted(key for (key,) in silver.select(month_key()).distinct().collect())
 
 
-def keep_latest(table: Table, arrivals: DataFrame) -> list[int]:
-    """Let arriving silver rows compete with a stored table of winners; return the months touched.
+def keep_latest(table: Table, arrivals: DataFrame, months: Sequence[int]) -> None:
+    """Let arriving silver rows compete with a stored table of winners.
 
-    Only those months are rewritten. The outcome is the same in whatever order batches come, and
-    however often.
+    Only the ``months`` of the arrivals are rewritten. The outcome is the same in whatever order
+    batches come, and however often.
     """
-    months, columns = months_of(arrivals), list(table.layout)
+    columns = list(table.layout)
     table.merge_into(
-        month_key().isin(months),
+        month_key().isin(list(months)),
         lambda stored: latest(stored.unionByName(arrivals.select(*columns)), columns),
     )
-    return months
 
 
 def latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +111,9 @@ def late_report_backfill(
     table = Warehouse(spark, warehouse_dir).table("monthly_reports", dict(silver.dtypes), BY_MONTH)
     table.replace(latest(silver.where(on_time), silver.columns))
     before = table.read()
-    touched = keep_latest(table, materialize(silver.where(~on_time), "late-reports"))
+    late = materialize(silver.where(~on_time), "late-reports")
+    touched = months_of(late)
+    keep_latest(table, late, touched)
     changes = _monthly_changes(before, table.read())
     return changes.withColumn("rewritten", month_key().isin(touched)).drop(*BY_MONTH)
 

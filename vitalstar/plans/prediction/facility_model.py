@@ -22,6 +22,7 @@ from vitalstar.functions.text import slugify
 from vitalstar.schema import FACILITY
 from vitalstar.session import concurrently
 from vitalstar.sources import files
+from vitalstar.sources.scratch import materialize
 
 # The groupings whose past outcomes a model keeps.
 _GROUPINGS = ("kind", "region", "geo_key")
@@ -80,6 +81,7 @@ class FacilityModel(ABC):
         # Outcomes that never vary leave nothing to regress; the levels then stand as they are.
         if has_regression:
             examples = self._with_features(cases, folder, overall, leave_own_out=True)
+            examples = materialize(examples.select("features", "level", "outcome"), "examples")
             self._fit(examples, f"{folder}/regression")
         summary = {"overall": overall, "has_regression": has_regression}
         files.create_json(spark, f"{folder}/model.json", summary)

@@ -53,6 +53,9 @@ def add_facilities(warehouse: Warehouse, silver: DataFrame, run: Run) -> None:
     """Give a current geography row to each facility that has none. Stored rows stay untouched."""
     stored = warehouse.geography.read()
     unknown = merge.absent_from(current(stored), reported_facilities(silver), [FACILITY])
+    # Most batches bring no new facility, and then the dimension is not written again.
+    if warehouse.geography.has_own_copy() and not unknown.count():
+        return
     opened = unknown.withColumns({**merge.opened_on(run.day), "version_no": F.lit(1)})
     extended = stored.unionByName(_with_new_keys(warehouse, opened))
     warehouse.geography.replace(extended, _check_one_current_row)

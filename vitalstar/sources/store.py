@@ -96,8 +96,12 @@ class _VersionedTable:
     seed: Callable[[], DataFrame | None] = lambda: None
 
     def exists(self) -> bool:
-        """Whether the table has been written or declared, or has a seed."""
-        return self._version().number > 0 or self.seed() is not None
+        """Whether there is anything to read: a version of the table, or its seed."""
+        return self.has_own_copy() or self.seed() is not None
+
+    def has_own_copy(self) -> bool:
+        """Whether the table has been written or declared, and so no longer reads its seed."""
+        return files.exists(self.spark, _version_file(self.path, 1))
 
     def create(self) -> None:
         """Declare the table, without rows, unless it exists."""

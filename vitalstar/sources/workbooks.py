@@ -31,6 +31,8 @@ from vitalstar.sources.tables import find_table, spread
 for _module in (headers, xls, xlsx, sys.modules[__name__]):
     cloudpickle.register_pickle_by_value(_module)
 
+# The options that make Spark's file sources find the spreadsheets below a folder.
+SPREADSHEET_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{xls,xlsx,XLS,XLSX}"}
 SHEET_RECORD: Layout = {
     "error": "string",
     "num_rows": "bigint",
@@ -63,7 +65,7 @@ def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
     """The files to extract, as ``file_id``, ``source_file``, ``received_at`` and ``workbook``.
 
     ``source`` is a folder with a ``report_workbooks`` table, or a spreadsheet file, a folder of
-    them or a glob pattern. Loose files are identified by their path and modification time.
+    them or a glob pattern.
     """
     is_folder = files.is_folder(spark, source)
     deliveries = find_table(spark, source, "report_workbooks") if is_folder else None
@@ -75,10 +77,14 @@ def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
 def _loose_files(spark: SparkSession, source: str) -> DataFrame:
     if not files.count(spark, source):
         raise FileNotFoundError(f"The source {source} does not exist")
-    options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{xls,xlsx,XLS,XLSX}"}
-    found = spark.read.format("binaryFile").options(**options).load(source)
+    found = spark.read.format("binaryFile").options(**SPREADSHEET_FILES).load(source)
     if found.select("path").isEmpty():
         raise FileNotFoundError(f"The source {source} holds no workbooks")
+    return as_deliveries(found)
+
+
+def as_deliveries(found: DataFrame) -> DataFrame:
+    """Rows of Spark's ``binaryFile`` source as deliveries, identified by path and time."""
     since_epoch = F.unix_micros("modificationTime")
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     return found.select(

@@ -17,7 +17,7 @@ from vitalstar.plans.star.joins import newborn_deaths
 from vitalstar.plans.warehouse import Warehouse
 from vitalstar.schema import FACILITY
 from vitalstar.settings import DEFAULT_RUN, Run, utc_now
-from vitalstar.streaming.runner import arrivals, start
+from vitalstar.streaming.runner import arrivals, start, watch_inbox
 
 INCREMENTAL_LOAD = "incremental_load"
 
@@ -106,11 +106,18 @@ def stream_workbook_ingest(
     data_dir: str,
     warehouse_dir: str | None = None,
     run: Run = DEFAULT_RUN,
+    source: str | None = None,
     legacy: bool = False,
 ) -> DataFrame:
-    """Take in the workbooks that have been delivered, and give a receipt for each file."""
+    """Take in the workbooks that have been delivered, and give a receipt for each file.
+
+    They are those of ``data_dir``, unless ``source`` names a folder of spreadsheet files.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
-    deliveries = arrivals(warehouse, data_dir, "report_workbooks")
+    if source:
+        deliveries = watch_inbox(spark, source)
+    else:
+        deliveries = arrivals(warehouse, data_dir, "report_workbooks")
     ingest = start_workbook_ingest(deliveries, warehouse, clock=lambda: run.time, legacy=legacy)
     ingest.awaitTermination()
     return receipts(warehouse)

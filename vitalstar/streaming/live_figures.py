@@ -8,7 +8,7 @@ from vitalstar.functions.periods import date_key, hour_start, month_key
 from vitalstar.operators.cleaning import period_in
 from vitalstar.operators.constraints import any_null
 from vitalstar.plans.layers.bronze import filled_cells
-from vitalstar.plans.layers.latest import FACILITY_MONTH, arrival_order, keep_latest
+from vitalstar.plans.layers.latest import FACILITY_MONTH, arrival_order, keep_latest, months_of
 from vitalstar.plans.layers.silver import accepted
 from vitalstar.plans.warehouse import BY_MONTH, Warehouse
 from vitalstar.schema import RAW_PLACES, SOURCE
@@ -45,7 +45,8 @@ def start_live_totals(
 
     def update(rows: DataFrame, batch_id: str) -> None:
         try:
-            months = keep_latest(winners, rows.persist())
+            months = months_of(rows.persist())
+            keep_latest(winners, rows, months)
         finally:
             rows.unpersist()
         sums = [F.sum(column).alias(name) for name, column in _TOTALS.items()]

@@ -13,6 +13,7 @@ from vitalstar.schema import TABLES, ddl
 from vitalstar.session import is_local
 from vitalstar.sources import files
 from vitalstar.sources.tables import read_table
+from vitalstar.sources.workbooks import SPREADSHEET_FILES, as_deliveries
 
 # State that is never evicted must not live on the heap; only its changes go to the checkpoint.
 STATE_ON_DISK = {
@@ -21,22 +22,38 @@ STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# By default Spark ignores a file that is a week older than the newest one it has seen.
+_ANY_AGE = {"maxFileAge": "36500d"}
+
+
+def watch(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files that land in a folder, as a stream with a table's declared schema."""
+    reader = spark.readStream.schema(ddl(TABLES[table]))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.options(**_ANY_AGE).parquet(folder)
+
+
+def watch_inbox(spark: SparkSession, folder: str) -> DataFrame:
+    """The spreadsheets that are moved into a folder, as a stream of deliveries."""
+    columns = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").schema(columns)
+    return as_deliveries(reader.options(**SPREADSHEET_FILES, **_ANY_AGE).load(folder))
 
 
 def arrivals(warehouse: Warehouse, data_dir: str, table: str, batches: int = 3) -> DataFrame:
-    """The files of ``<table>.parquet`` as a stream, with the backlog cut into ``batches`` parts.
+    """The files that ``<table>.parquet`` holds now, as a stream of about ``batches`` batches.
 
-    A folder is watched where it is, so files that land later are taken up too. A single file
-    cannot be streamed, and is first split into a folder inside the warehouse.
+    A folder is read where it is, so the next run takes up the files that have landed since. A
+    single file cannot be streamed, and is first split into a folder inside the warehouse.
     """
     spark, folder = warehouse.spark, f"{data_dir}/{table}.parquet"
     if not files.is_folder(spark, folder):
         folder = _split(warehouse, read_table(spark, data_dir, table), table, batches)
     backlog = files.count(spark, f"{folder}/[!_.]*")
-    reader = spark.readStream.schema(ddl(TABLES[table]))
-    if backlog:
-        reader = reader.option("maxFilesPerTrigger", math.ceil(backlog / batches))
-    return reader.parquet(folder)
+    return watch(spark, folder, table, files_per_batch=math.ceil(backlog / batches))
 
 
 def _split(warehouse: Warehouse, rows: DataFrame, table: str, batches: int) -> str:
@@ -46,7 +63,8 @@ def _split(warehouse: Warehouse, rows: DataFrame, table: str, batches: int) -> s
     def write_copy() -> str:
         copy = f"_landing/{table}-{uuid.uuid4().hex}"
         pieces = batches * spark.sparkContext.defaultParallelism
-        rows.repartition(pieces, rows.columns[0]).write.parquet(warehouse.path(copy))
+        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces))
+        writer.parquet(warehouse.path(copy))
         return copy
 
     pointer = warehouse.path(f"_landing/{table}.json")
