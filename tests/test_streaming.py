@@ -12,6 +12,7 @@ from tests.support.workbooks import report_workbook
 from vitalstar import streaming
 from vitalstar.plans.warehouse import Warehouse
 from vitalstar.schema import BANDS
+from vitalstar.streaming.dedup import thin_out
 from vitalstar.streaming.incremental import start_workbook_ingest
 from vitalstar.streaming.runner import watch_inbox
 
@@ -114,6 +115,12 @@ def test_a_copy_years_later_is_dropped_but_a_correction_passes(feed):
     assert rows_of(feed.catch_up(streaming.stream_dedup_reports), "report_id") == [(1,), (3,)]
 
 
+def test_the_copies_of_a_hot_key_are_thinned_out_before_the_shuffle(spark):
+    rows = spark.range(9000, numPartitions=3).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    copies = dict(thin_out(rows, "key").groupBy("key").count().collect())
+    assert copies == {key: 1 for key in range(9000) if key % 3} | {0: 3}
+
+
 def test_a_displaced_report_leaves_its_region_total(feed):
     feed.land("raw_reports", report(2, **{EARLY: "2"}), report(3, periode="Mai 2024"))
     feed.catch_up(streaming.stream_live_kpis)

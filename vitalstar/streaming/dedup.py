@@ -1,5 +1,9 @@
 """Dropping re-sent reports from a stream while corrections pass."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +23,20 @@ def distinct_reports(warehouse: Warehouse) -> BatchTable:
     return warehouse.batches("distinct_reports", {"report_id": "bigint", **SILVER_REPORT})
 
 
+def thin_out(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per key of each block of rows, inside the task and without any state.
+
+    A stream's ``dropDuplicates`` has no such step ahead of its shuffle, and would send every copy
+    of a much repeated report to one task.
+    """
+
+    def first_of_each(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            yield block.take(pc.index_in(block[key].unique(), block[key]))
+
+    return rows.mapInArrow(first_of_each, rows.schema)
+
+
 def start_dedup(
     reports: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
@@ -27,9 +45,12 @@ def start_dedup(
     A copy may come at any later time, so every report is remembered, by its 32-byte digest.
     """
     digest = F.unhex(F.sha2(F.struct(*REPORT_CONTENT).cast("string"), 256))
-    unseen = accepted(reports).withColumn("digest", digest).dropDuplicates(["digest"])
-    store = distinct_reports(warehouse).replace_batch
-    return start(unseen, warehouse, "dedup", store, every=every, settings=STATE_ON_DISK)
+    table = distinct_reports(warehouse)
+    silver = accepted(reports).select(*table.layout, digest.alias("digest"))
+    unseen = thin_out(silver, "digest").dropDuplicates(["digest"])
+    return start(
+        unseen, warehouse, "dedup", table.replace_batch, every=every, settings=STATE_ON_DISK
+    )
 
 
 def stream_dedup_reports(
