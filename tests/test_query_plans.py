@@ -22,7 +22,7 @@ READ_ONLY_JOBS = sorted(
 def plan_of(capsys):
     def physical_plan(rows):
         capsys.readouterr()
-        rows.explain()
+        rows.explain("formatted")
         return capsys.readouterr().out
 
     return physical_plan
@@ -33,8 +33,6 @@ def large(spark):
     """A session that plans as if no table were small enough to broadcast."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.maxMetadataStringLength", "10000")
-    session.conf.set("spark.sql.debug.maxToStringFields", "1000")
     return session
 
 

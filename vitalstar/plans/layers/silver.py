@@ -12,17 +12,19 @@ from pyspark.sql import functions as F
 from vitalstar import __version__
 from vitalstar.functions.numbers import add_up, any_of, finite, or_zero, percent, to_number
 from vitalstar.functions.periods import calendar_parts
-from vitalstar.functions.text import place_name
-from vitalstar.operators.cleaning import normalize_places, period_in
+from vitalstar.functions.text import join_id, place_name
+from vitalstar.operators.cleaning import period_in, place_in
 from vitalstar.operators.columns import with_settled
 from vitalstar.operators.constraints import any_null, first_broken
 from vitalstar.plans.layers.bronze import as_bronze, filled_cells
 from vitalstar.plans.warehouse import Warehouse
 from vitalstar.schema import (
     ANTENATAL_PROPORTION,
+    AREAS,
     BANDS,
     COUNTERS,
     FACILITY,
+    PLACES,
     PROCESSING,
     PROPORTIONS,
     RATE_SOURCES,
@@ -115,23 +117,43 @@ def screened(raw: DataFrame) -> DataFrame:
     return with_settled(raw.withColumns(_readings()), verdict)
 
 
-def accepted(raw: DataFrame) -> DataFrame:
-    """The silver rows of raw reports, with their lineage.
+def admitted(raw: DataFrame) -> DataFrame:
+    """Like :func:`accepted`, but with the areas above the facility still as they were typed in.
 
-    They are cleaned, with counters rounded to ints and rates to two decimals. Since that hides
-    what was missing, each row also says what share of its cells was filled and of its counters
-    was a number.
+    A job that keeps one row per facility calls :func:`with_standard_areas` on those rows alone.
     """
     return (
         screened(raw)
         .where("reason IS NULL")
-        .withColumns(_silver_figures())
+        .withColumns({**_silver_figures(), FACILITY: place_in(FACILITY)})
         .drop("reason", "periode", *PROPORTIONS, *_readings())
         .withColumnRenamed(RAW_COMMUNE, "commune")
-        .transform(normalize_places)
     )
 
 
+def place_fields(reports: DataFrame) -> list[str]:
+    """The places of admitted or accepted reports. Only the latter have a ``geo_id``."""
+    return [name for name in reports.columns if name in (*PLACES, "geo_id")]
+
+
+def with_standard_areas(reports: DataFrame) -> DataFrame:
+    """Respell the areas of admitted reports and add ``geo_id``. Accepted ones stay as they are."""
+    if "geo_id" in reports.columns:
+        return reports
+    respelt = reports.withColumns({area: place_in(area) for area in AREAS})
+    return respelt.withColumn("geo_id", join_id(*PLACES))
+
+
+def accepted(raw: DataFrame) -> DataFrame:
+    """The silver rows of raw reports, with their lineage.
+
+    They are cleaned, with counters rounded to ints and rates to two decimals. Since that hides
+    what was missing, each row also says what share of its cells was filled and of its counters
+    was a number.
+    """
+    return with_standard_areas(admitted(raw))
+
+
 def rejected(raw: DataFrame) -> DataFrame:
     """The raw reports that cannot enter silver, unchanged, with the ``reason``."""
     return screened(raw).where("reason IS NOT NULL").select(*raw.columns, "reason")
@@ -142,6 +164,11 @@ def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted(read_reports(spark, data_dir))
 
 
+def read_admitted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The admitted rows of a folder's raw reports."""
+    return admitted(read_reports(spark, data_dir))
+
+
 def store_silver(warehouse: Warehouse, bronze: DataFrame, run: Run) -> dict[str, int]:
     """Append a bronze batch to silver and quarantine, once, and say how many rows went where."""
     stamps = {"processed_timestamp": run.timestamp, "processing_version": F.lit(__version__)}

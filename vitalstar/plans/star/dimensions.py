@@ -12,7 +12,7 @@ from vitalstar.operators.columns import conform, named
 from vitalstar.operators.constraints import require_unique
 from vitalstar.operators.groups import latest_per_key
 from vitalstar.plans.layers.latest import arrival_order, months_of
-from vitalstar.plans.layers.silver import read_silver
+from vitalstar.plans.layers.silver import place_fields, read_admitted, with_standard_areas
 from vitalstar.plans.warehouse import Warehouse
 from vitalstar.schema import ALL_CAUSES, AREAS, CAUSE_LABELS, FACILITY, PLACES, TABLES
 from vitalstar.session import concurrently
@@ -34,8 +34,9 @@ def current(geography: DataFrame) -> DataFrame:
 def reported_facilities(silver: DataFrame) -> DataFrame:
     """Each facility as its newest report places it, with ``geo_id`` standing in for its code."""
     order = ["periode_date", *arrival_order(silver)]
-    newest = latest_per_key(silver.select(*PLACES, "geo_id", *order), [FACILITY], order)
-    return conform(newest.withColumnRenamed("geo_id", "code_formation"), _FACILITY_ROW)
+    newest = latest_per_key(silver.select(*place_fields(silver), *order), [FACILITY], order)
+    coded = with_standard_areas(newest).withColumnRenamed("geo_id", "code_formation")
+    return conform(coded, _FACILITY_ROW)
 
 
 def _with_new_keys(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
@@ -113,7 +114,7 @@ def geo_dimension_load(
 ) -> DataFrame:
     """Add the facilities that the geography dimension does not know yet, under new keys."""
     warehouse = Warehouse(spark, warehouse_dir, origin=data_dir)
-    add_facilities(warehouse, read_silver(spark, data_dir), run)
+    add_facilities(warehouse, read_admitted(spark, data_dir), run)
     return warehouse.geography.read()
 
 
@@ -122,7 +123,7 @@ def geo_dimension_scd2(
 ) -> DataFrame:
     """Keep geography's history: close the version of a facility that moved and open the next."""
     warehouse = Warehouse(spark, warehouse_dir, origin=data_dir)
-    track_moves(warehouse, read_silver(spark, data_dir), run)
+    track_moves(warehouse, read_admitted(spark, data_dir), run)
     return warehouse.geography.read()
 
 
@@ -131,5 +132,5 @@ def time_dimension_load(
 ) -> DataFrame:
     """Add the reported months to the time dimension, skipping those that it holds."""
     warehouse = Warehouse(spark, warehouse_dir, origin=data_dir)
-    add_months(warehouse, months_of(read_silver(spark, data_dir)))
+    add_months(warehouse, months_of(read_admitted(spark, data_dir)))
     return warehouse.time.read()
