@@ -70,6 +70,15 @@ def test_a_sheet_of_fifty_thousand_rows_is_read_whole(spark, data_dir):
     assert sheet.where("row_no = n + 2 AND text = concat('line ', n)").distinct().count() == 50_000
 
 
+def test_the_deliveries_of_one_row_group_are_shared_among_tasks(spark, data_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    files = [delivery(file_id, Random(file_id).randbytes(500)) for file_id in range(100)]
+    deliveries = read_deliveries(session, data_dir(report_workbooks=files))
+    shares = deliveries.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(count for _, count in shares.collect()) < 25
+
+
 def test_no_damage_to_a_file_fails_the_job(spark):
     random = Random(4)
 

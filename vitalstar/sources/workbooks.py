@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from vitalstar.functions import headers
 from vitalstar.schema import Layout, ddl
 from vitalstar.sources import files, xls, xlsx
-from vitalstar.sources.tables import find_table, spread
+from vitalstar.sources.tables import find_table
 
 # The unpacking code travels with its tasks, so executors need not have the package installed.
 for _module in (headers, xls, xlsx, sys.modules[__name__]):
@@ -69,9 +69,20 @@ def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
     """
     is_folder = files.is_folder(spark, source)
     deliveries = find_table(spark, source, "report_workbooks") if is_folder else None
-    if deliveries is None:
-        deliveries = _loose_files(spark, source)
-    return spread(deliveries, "file_id")
+    return _loose_files(spark, source) if deliveries is None else _shared_out(deliveries)
+
+
+def _shared_out(deliveries: DataFrame) -> DataFrame:
+    """Deal the rows of a table out to all cores, unless it has many splits for each of them.
+
+    Thousands of workbooks can sit in one row group, which a single task reads however the file is
+    split. Shuffling them costs about a hundredth of unpacking them.
+    """
+    cores = deliveries.sparkSession.sparkContext.defaultParallelism
+    splits = deliveries.rdd.getNumPartitions()
+    if splits >= 8 * cores:
+        return deliveries
+    return deliveries.repartition(max(cores, 3 * splits), "file_id")
 
 
 def _loose_files(spark: SparkSession, source: str) -> DataFrame:
