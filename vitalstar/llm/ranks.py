@@ -12,7 +12,9 @@ def lanes_for(rows: int) -> int:
     return max(_MIN_LANES, -(-rows // _ROWS_PER_LANE))
 
 
-def with_rank(rows: DataFrame, group: str, key: Column, largest_group: int, *ties: str) -> DataFrame:
+def with_rank(
+    rows: DataFrame, group: str, key: Column, largest_group: int, *ties: str
+) -> DataFrame:
     """Add ``rank``, gapless from 0 within each group, in an order that a hashed ``key`` decides.
 
     A group is dealt into lanes by the key. Rows are numbered within their lane and shifted by the
