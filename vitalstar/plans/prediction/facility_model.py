@@ -138,23 +138,30 @@ class FacilityModel(ABC):
 
 
 class CountModel(FacilityModel):
-    """For counts: the level times a factor, which weighted least squares finds in one pass."""
+    """For counts: the level times a factor, fitted under Huber's loss by reweighting."""
 
     # Beyond about this level, chance adds less to a count's variance than real swings do.
     DISPERSION = 20
-    # A month counts as at most this many times its level, so one typing error cannot bend the fit.
-    GREATEST_FACTOR = 10
+    # Past this many deviations the loss grows linearly, so one typing error cannot bend the fit.
+    # Counts are skewed, and a narrower bend would pull the fit below their mean.
+    HUBER_BEND = 10
+    REWEIGHTINGS = 2
 
     def _scaled(self, level: Column) -> Column:
         return F.log(level + _MARGIN)
 
     def _fit(self, examples: DataFrame, path: str) -> None:
         level = F.col("level") + _MARGIN
-        credible = F.least("outcome", (level + 1) * self.GREATEST_FACTOR)
-        weight = level / (1 + level / self.DISPERSION)
-        weighted = examples.withColumns({"label": credible / level, "weight": weight})
+        variance = level * (1 + level / self.DISPERSION)
+        miss = F.abs(F.col("outcome") - level * F.col("prediction")) / F.sqrt(1 + variance)
+        weight = level * level / variance / F.greatest(F.lit(1), miss / self.HUBER_BEND)
         regression = LinearRegression(weightCol="weight", regParam=_RIDGE, solver="normal")
-        regression.fit(weighted).save(path)
+        examples = examples.withColumn("label", F.col("outcome") / level)
+        fitted = examples.withColumn("prediction", F.lit(1.0))
+        for _ in range(self.REWEIGHTINGS):
+            model = regression.fit(fitted.withColumn("weight", weight).drop("prediction"))
+            fitted = model.transform(examples)
+        model.save(path)
 
     def _score(self, cases: DataFrame, path: str) -> DataFrame:
         factors = LinearRegressionModel.load(path).transform(cases)
