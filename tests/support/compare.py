@@ -59,6 +59,11 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected)
 
 
+def assert_rows(result: DataFrame, columns: str, *expected: Sequence) -> None:
+    """Assert a result's rows in some of its columns, which are named with spaces between."""
+    assert_same_rows(result.select(*columns.split()).collect(), expected)
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
     """Assert that a result equals the named SQL in all the columns that the SQL states."""
     columns, expected = sql_result(data_dir, name)

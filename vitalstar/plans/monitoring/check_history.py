@@ -23,12 +23,19 @@ def _enveloped(text: Column) -> Column:
     return F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)
 
 
+def _is_one_value(text: Column) -> Column:
+    """Further members after a document fit into its envelope, but not into an array as well."""
+    listed = F.concat(F.lit('{"documents": ['), text, F.lit('], "closed": true}'))
+    return F.from_json(listed, "closed boolean", _STRICT_JSON)["closed"]
+
+
 def quality_check_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each quality check day by day, with the counts in its stored JSON results."""
     checks = read_table(spark, data_dir, "quality_checks").where("check_timestamp IS NOT NULL")
     checks = checks.withColumn("parsed", _enveloped(F.col("validation_result")))
     counts = {name: F.col(f"parsed.document.result.{name}") for name in _COUNTS}
-    usable = F.col("parsed.closed") & ~any_of(map(F.isnull, counts.values()))
+    is_valid = F.col("parsed.closed") & _is_one_value(F.col("validation_result"))
+    usable = is_valid & ~any_of(map(F.isnull, counts.values()))
     day = F.col("check_timestamp").cast("date").alias("check_date")
     days = checks.groupBy("check_name", day).agg(
         F.count("*").alias("checks"),
