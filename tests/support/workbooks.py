@@ -6,7 +6,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 from xml.sax.saxutils import escape
 
-from vitalstar.schema import SOURCE, STANDARD_HEADERS
+from tests.support.tables import Record, delivery, stored_rows
+from vitalstar.schema import SOURCE, STANDARD_HEADERS, STAR_TABLES
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINK_KINDS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -74,3 +75,16 @@ def report_workbook(reports: Iterable[Mapping[str, Any]]) -> bytes:
     """A workbook with the standard headers and one line per raw report."""
     lines = [[report[name] for name in SOURCE] for report in reports]
     return workbook(list(STANDARD_HEADERS.values()), *lines)
+
+
+def with_reports_as_workbooks(folder: str) -> dict[str, list[Record]]:
+    """A data folder's star and raw reports, and the same reports as deliveries in their order."""
+    tables = {name: stored_rows(folder, name) for name in ("raw_reports", *STAR_TABLES)}
+    # An empty cell and an absent one are the same in a workbook.
+    reports = [{k: None if v == "" else v for k, v in row.items()} for row in tables["raw_reports"]]
+    reports.sort(key=lambda row: (row["ingestion_timestamp"], row["report_id"]))
+    workbooks = [
+        delivery(start, report_workbook(reports[start : start + 300]))
+        for start in range(0, len(reports), 300)
+    ]
+    return tables | {"raw_reports": reports, "report_workbooks": workbooks}

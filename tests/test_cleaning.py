@@ -42,8 +42,8 @@ def sheet(spark):
         spark,
         SHEET,
         (" kéméranie", "HAUT  nord", "bourg", "cs léo", "Février 2025", 3, " 2", 1.0, None, None),
-        ("Kéméranie", "Sud", None, "CS Val", "Invalid", None, "n/d", math.nan, 2, -1),
-        ("Kéméranie", None, "Cap", "CS Cap", "Mars 2025", 1, "1", 0.0, 0, 0),
+        ("Kéméranie", "Sud", "Val", "CS Val", "Invalid", None, "n/d", math.nan, 2, -1),
+        ("Kéméranie", "Sud", None, "CS Cap", "Mars 2025", 1, "1", 0.0, 0, 0),
         usual,
         usual,
     )
@@ -54,20 +54,20 @@ def test_a_sheet_is_cleaned_by_the_names_of_its_headers(sheet):
     assert cleaned.first().asDict() == {
         "pays": "Kéméranie",
         "region": "Haut Nord",
-        "commune_arrondissement": "bourg",
+        "commune_arrondissement": "Bourg",
         "formation_sanitaire": "Cs Léo",
         "periode": "Février 2025",
         "deces_mat": 3,
         "deces_mat_hemorragie": 2.0,
         "deces_mat_eclampsie": 1.0,
-        "nouveau_nes_decedes_de_0_6_jours": None,
+        "nouveau_nes_decedes_de_0_6_jours": 0,
         "nombre_de_deces_maternels_audites": 0,
         "periode_date": date(2025, 2, 1),
         "annee": 2025,
         "mois": 2,
         "trimestre": 1,
         "semestre": 1,
-        "geo_id": "kéméranie_haut_nord_cs_léo",
+        "geo_id": "kéméranie_haut_nord_bourg_cs_léo",
         "total_deces_maternels_calcule": 3.0,
     }
 
@@ -98,8 +98,8 @@ def test_the_report_counts_removed_rows_duplicates_gaps_and_negatives(sheet):
 
 
 def test_the_score_weighs_completeness_validity_and_uniqueness(sheet):
-    score = quality_score(sheet, cleaning.clean_sheet(sheet), ["Pays", "Région"]).first()
-    completeness = 1 - 7 / (4 * 17)
+    score = quality_score(sheet, cleaning.clean_sheet(sheet), ["Commune/arrondissement"]).first()
+    completeness = 1 - 5 / (4 * 17)
     weighted = 0.4 * completeness + 0.4 * 0.8 + 0.2 * 0.75
     assert tuple(score) == pytest.approx((completeness, 0.8, 0.75, weighted, 1.0))
 
@@ -107,7 +107,7 @@ def test_the_score_weighs_completeness_validity_and_uniqueness(sheet):
 def test_a_sheet_is_profiled_under_its_own_headers(sheet):
     awkward = sheet.withColumnRenamed(f"{MATERNAL_HEADER} Eclampsie", "n. d'`écl` {0}")
     lines = {line.column_name: line for line in profile(awkward).collect()}
-    numeric, text = lines["n. d'`écl` {0}"], lines["Région"]
+    numeric, text = lines["n. d'`écl` {0}"], lines["Commune/arrondissement"]
     assert (numeric.missing_count, numeric.mean, numeric.p75) == (1, 0.25, 0.25)
     assert (text.column_kind, text.missing_pct, text.duplicates, text.mean) == ("text", 20, 1, None)
 

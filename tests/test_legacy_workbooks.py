@@ -6,65 +6,12 @@ from random import Random
 import pytest
 
 from tests.support.compare import rows_of
-from tests.support.tables import delivery
+from tests.support.tables import delivery, stored_rows
+from tests.support.workbooks import workbook
+from tests.support.xls import book, cell, compound_file, label, narrow, record, substream
 from vitalstar.plans import extraction
 from vitalstar.sources import xls
 
-END_OF_CHAIN = -2
-
-
-def record(kind, body=b""):
-    return struct.pack("<HH", kind, len(body)) + body
-
-
-def substream(*records):
-    return record(0x809, b"\x00\x06" + bytes(14)) + b"".join(records) + record(0x0A)
-
-
-def cell(kind, row, column, payload):
-    return record(kind, struct.pack("<HHH", row, column, 0) + payload)
-
-
-def narrow(text):
-    return struct.pack("<HB", len(text), 0) + text.encode("latin-1")
-
-
-def label(row, column, text):
-    return cell(0x204, row, column, narrow(text))
-
-
-def book(*cells, workbook_records=()):
-    """A workbook stream whose first tab is a chart, and whose worksheet is stored after another."""
-    decoy = substream(label(0, 0, "other sheet"))
-
-    def front(start):
-        tabs = [(start, 2), (start + len(decoy), 0), (start, 0)]
-        listed = [record(0x85, struct.pack("<IxBBx", at, kind, 1) + b"S") for at, kind in tabs]
-        return substream(*listed, *workbook_records)
-
-    return front(len(front(0))) + decoy + substream(*cells)
-
-
-def compound_file(stream):
-    """A container whose sectors are in reverse order. Small streams go into its mini stream."""
-
-    def entry(name, start, size):
-        encoded = f"{name}\0".encode("utf-16-le")
-        return struct.pack("<64sH50xiI4x", encoded, len(encoded), start, size)
-
-    def links(numbers):
-        return struct.pack(f"<{len(numbers)}i", *numbers).ljust(512, b"\xff")
-
-    pieces = [stream[at : at + 512].ljust(512, b"\0") for at in range(0, len(stream), 512)]
-    first, is_small = 2 + len(pieces), len(stream) < 4096
-    table = links([-3, END_OF_CHAIN, END_OF_CHAIN, END_OF_CHAIN, *range(3, first)])
-    small_table = links([*range(1, -(-len(stream) // 64)), END_OF_CHAIN] if is_small else [])
-    directory = entry("Root Entry", first if is_small else END_OF_CHAIN, 512 * len(pieces))
-    directory += entry("Workbook", 0 if is_small else first, len(stream))
-    header = xls.SIGNATURE + struct.pack("<22xHH10x9i", 9, 6, 1, 1, 0, 4096, 2, 1, -2, 0, 0)
-    front = header.ljust(512, b"\xff") + table + directory.ljust(512, b"\0") + small_table
-    return front + b"".join(reversed(pieces))
-
 
 def texts(*cells, **options):
     return [text for _, _, text, _ in xls.cells(compound_file(book(*cells, **options)))]
@@ -94,7 +41,7 @@ def test_formulas_give_their_stored_results_and_errors_nothing():
         cell(0x205, 0, 5, b"\x2a\1"),
         substream(cell(0x203, 9, 9, struct.pack("<d", 99.0))),
         label(1, 0, "after the chart"),
-    ) == ["3", "néant", "TRUE", "FALSE", "after the chart"]
+    ) == ["3", "néant", "1", "0", "after the chart"]
 
 
 def test_shared_strings_run_on_through_records_and_change_width():
@@ -128,3 +75,24 @@ def test_legacy_files_are_extracted_on_request_and_damaged_ones_stop_nothing(spa
     lines = extraction.extract_workbooks(spark, folder, legacy=True).where("file_id = 0")
     assert rows_of(lines, "row_no", "region") == [(3, "Nord")]
     assert extraction.normalize_headers(spark, folder).isEmpty()
+
+
+def test_numbers_are_spelt_without_exponent_or_idle_point():
+    spellings = {4e10: "40000000000", 1e22: "1" + "0" * 22, 2.5e-7: "0.00000025", -0.0: "0"}
+    cells = [cell(0x203, 0, n, struct.pack("<d", value)) for n, value in enumerate(spellings)]
+    assert texts(*cells) == list(spellings.values())
+
+
+def test_the_bytes_decide_the_format(spark, data_dir):
+    binary = compound_file(book(label(0, 0, "Région"), label(1, 0, "Nord")))
+    files = [binary, workbook(["Région"], ["Sud"]), binary[:-512], b"<html>"]
+    folder = data_dir(legacy_workbooks=[delivery(*file) for file in enumerate(files)])
+    lines = extraction.extract_legacy_workbooks(spark, folder)
+    assert rows_of(lines, "file_id", "row_no", "region") == [(0, 2, "Nord"), (1, 2, "Sud")]
+
+
+def test_most_sample_deliveries_are_binary_and_give_placed_lines(spark, sample_dir):
+    deliveries = stored_rows(sample_dir, "legacy_workbooks")
+    binary = {d["file_id"] for d in deliveries if (d["workbook"] or b"").startswith(xls.SIGNATURE)}
+    lines = extraction.extract_legacy_workbooks(spark, sample_dir).where("region IS NOT NULL")
+    assert 2 * len(binary & {file_id for (file_id,) in rows_of(lines, "file_id")}) > len(binary)

@@ -17,10 +17,9 @@ from tests.support.tables import (
     job_run,
     month,
     report,
-    stored_rows,
     write_tables,
 )
-from tests.support.workbooks import report_workbook
+from tests.support.workbooks import report_workbook, with_reports_as_workbooks
 from vitalstar.operators.constraints import ConstraintViolation
 from vitalstar.plans import dashboards, layers, loads, quality, star
 from vitalstar.plans.loads import audit, daily
@@ -75,15 +74,7 @@ def contents(warehouse):
 
 
 def test_the_daily_load_of_workbooks_equals_the_sql_over_their_rows(spark, sample_dir, data_dir):
-    tables = {name: stored_rows(sample_dir, name) for name in ("raw_reports", *STAR_TABLES)}
-    # An empty cell and an absent one are the same in a workbook.
-    reports = [{k: None if v == "" else v for k, v in row.items()} for row in tables["raw_reports"]]
-    reports.sort(key=lambda row: (row["ingestion_timestamp"], row["report_id"]))
-    workbooks = [
-        delivery(start, report_workbook(reports[start : start + 300]))
-        for start in range(0, len(reports), 300)
-    ]
-    folder = data_dir(**tables | {"raw_reports": reports, "report_workbooks": workbooks})
+    folder = data_dir(**with_reports_as_workbooks(sample_dir))
     assert_matches_sql(loads.daily_warehouse_load(spark, folder), folder, "loaded_months")
 
 

@@ -1,6 +1,7 @@
 """Reading and inspecting .xlsx deliveries. The damaged files are made up for these tests."""
 
-from datetime import datetime
+import json
+from datetime import date, datetime
 from pathlib import Path
 from random import Random
 
@@ -8,9 +9,10 @@ import pytest
 
 from tests.support.compare import rows_of
 from tests.support.tables import delivery, report, write_tables
-from tests.support.workbooks import package, report_workbook, workbook
+from tests.support.workbooks import package, report_workbook, with_reports_as_workbooks, workbook
 from vitalstar.plans import extraction
 from vitalstar.plans.extraction.sheets import sheet_table
+from vitalstar.plans.layers import clean_reports
 from vitalstar.plans.warehouse import Warehouse
 from vitalstar.schema import MATERNAL_HEADER, PROPORTIONS, SOURCE, STANDARD_HEADERS, TABLES
 from vitalstar.sources import xlsx
@@ -137,13 +139,56 @@ def test_loose_files_become_a_table_with_their_own_headers_and_inferred_types(sp
     assert rows_of(both, "Décès", "Taux") == [(1, 2.0), (3, 0.5)]
 
 
-def test_sheets_are_cleaned_under_their_header_names(spark, inbox):
+def test_cells_beyond_excel_s_grid_are_read_but_impossible_addresses_are_damage(spark, data_dir):
+    def with_row(number):
+        title = '<row r="1"><c r="ZZZZ1" t="inlineStr"><is><t>Région</t></is></c></row>'
+        return package(f'{title}<row r="{number}"><c r="ZZZZ{number}"><v>7</v></c></row>')
+
+    files = [delivery(n, with_row(number)) for n, number in enumerate((1_048_577, 0, 2**31))]
+    lines = extraction.extract_workbooks(spark, data_dir(report_workbooks=files))
+    assert rows_of(lines, "file_id", "row_no", "region") == [(0, 1_048_577, "7")]
+
+
+def test_sheets_are_cleaned_under_their_own_headers(spark, inbox):
     cleaned = extraction.clean_workbook_sheets(spark, inbox)
-    assert rows_of(cleaned, "file_id", "row_no", "geo_id", "total_deces_maternels_calcule") == [
-        (file_id, row_no, "kéméranie_nord_lac_district_un_centre_alpha", 2.0)
-        for file_id in (1, 3)
-        for row_no in (2, 3)
+    standard = ("kéméranie_nord_lac_district_un_bourg_centre_alpha", date(2024, 3, 1), 2.0, 0.0)
+    assert rows_of(cleaned.where("file_id < 3").drop("cells")) == [
+        (1, 2, *standard),
+        (1, 3, *standard),
+        (2, 2, "nord", None, 1.5, None),
+        (2, 4, "7", None, 0.0, None),
+    ]
+    cells = json.loads(cleaned.where("file_id = 2 AND row_no = 4").first().cells)
+    assert (cells["region_1"], cells["nombre"]) == ("ignored", "2.0")
+
+
+def test_standard_sheets_are_cleaned_like_raw_reports(spark, sample_dir, data_dir):
+    folder = data_dir(**with_reports_as_workbooks(sample_dir))
+    sheets = extraction.clean_workbook_sheets(spark, folder).drop("file_id", "row_no", "cells")
+    assert rows_of(sheets) == rows_of(clean_reports(spark, folder), *sheets.columns)
+
+
+def test_every_column_of_any_sheet_is_reported_on(spark, data_dir, warehouse_dir):
+    births = workbook(
+        ["Commune", "Nombre de naissances", "Note", "geo_id"],
+        [" bourg", "-0", None, "replaced"],
+        ["BOURG", "n/d", None, "also replaced"],
+        ["Val", -2, " -1.5"],
+        [None, 1, "dropped"],
+    )
+    files = [births, workbook(["Période"]), workbook([], ["no header"]), b"not a workbook"]
+    folder = data_dir(report_workbooks=[delivery(*file) for file in enumerate(files)])
+    calendar = ("annee", "mois", "periode", "periode_date", "semestre", "trimestre")
+    assert rows_of(extraction.any_sheet_cleaning_report(spark, folder, warehouse_dir)) == [
+        (0, "commune", 4, 3, 1, 0.0, 2, 0),
+        (0, "geo_id", 4, 3, 1, 0.0, 2, 0),
+        (0, "nombre_de_naissances", 4, 3, 1, 0.0, 2, 1),
+        (0, "note", 4, 3, 1, 200 / 3, 1, 1),
+        *[(1, name, 0, 0, 0, None, 0, 0) for name in calendar],
     ]
+    warehouse = Warehouse(spark, warehouse_dir)
+    assert rows_of(warehouse.read("unreadable_sheets"), "file_id") == [(3,)]
+    assert warehouse.read("cleaned_sheets").where("cells.commune = 'Bourg'").count() == 2
 
 
 def test_headers_get_unique_names_and_groups(spark, inbox):

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalstar.jobs import Job, all_jobs, purpose
 from vitalstar.operators.constraints import ConstraintViolation
 from vitalstar.plans.loads.steps import UnfinishedBatch
+from vitalstar.plans.warehouse import BatchIdTaken
 from vitalstar.session import build_session
 from vitalstar.settings import ReportingWindow, Run, utc_now
 from vitalstar.sources.catalog import register_views
@@ -33,6 +34,7 @@ _OPTIONS: dict[str, tuple[str, dict[str, Any]]] = {
     "query": ("--query", {"required": True}),
     "top": ("--top", {"type": int, "help": "how many to rank"}),
 }
+_REFUSALS = (FileNotFoundError, FileExistsError, ConstraintViolation, UnfinishedBatch, BatchIdTaken)
 
 
 def sql(spark: SparkSession, data_dir: str, query: str) -> DataFrame:
@@ -94,7 +96,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     job, spark = _commands()[options.job], build_session(options.master)
     try:
         result = job(spark, data_dir, **_job_arguments(job, given))
-    except (FileNotFoundError, FileExistsError, ConstraintViolation, UnfinishedBatch) as refusal:
+    except _REFUSALS as refusal:
         print(f"vitalstar {options.job}: {refusal}", file=sys.stderr)
         return 1
     if options.output:

@@ -11,15 +11,17 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalstar.functions.headers import CAUSE_PREFIX, CAUSE_TOTAL, COUNTER_WORDS
-from vitalstar.functions.numbers import add_up, finite, or_zero, to_number
+from vitalstar.functions.headers import CAUSE_PREFIX, CAUSE_TOTAL, COUNTER_WORDS, column_name
+from vitalstar.functions.numbers import add_up, any_of, finite, or_zero, to_number
 from vitalstar.functions.periods import calendar_parts, parse_period
 from vitalstar.functions.text import join_id, place_name
 from vitalstar.operators.columns import normalize_column_names, numeric_columns
-from vitalstar.schema import PLACES, quoted
+from vitalstar.schema import BANDS, FACILITY, RAW_PLACES, STANDARD_HEADERS, quoted
 
 # The names under which a free-form sheet holds the two age bands of newborn deaths.
-SHEET_BANDS = ("deces_neo_0_6_jours", "deces_neo_7_28_jours")
+SHEET_BANDS = tuple(column_name(STANDARD_HEADERS[band]) for band in BANDS)
+# The place hierarchy, top down. A commune may go by either of two names.
+SHEET_PLACES = (*RAW_PLACES[:-1], "commune", FACILITY)
 
 
 def _texts(names: Sequence[str]) -> Column:
@@ -45,7 +47,11 @@ def period_in(name: str) -> Column:
 
 def counter_columns(rows: DataFrame) -> list[str]:
     """The columns whose names mark them as counts."""
-    return [name for name in rows.columns if any(word in name for word in COUNTER_WORDS)]
+    return [
+        name
+        for name in rows.columns
+        if name in SHEET_BANDS or any(word in name for word in COUNTER_WORDS)
+    ]
 
 
 def cause_columns(rows: DataFrame) -> list[str]:
@@ -56,7 +62,7 @@ def cause_columns(rows: DataFrame) -> list[str]:
 def place_columns(rows: DataFrame) -> list[str]:
     """The levels of the place hierarchy that a table has, top down."""
     present = set(rows.columns)
-    return [place for place in PLACES if place in present]
+    return [place for place in SHEET_PLACES if place in present]
 
 
 def fill_counters(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -116,3 +122,50 @@ def clean_sheet(sheet: DataFrame) -> DataFrame:
         .transform(normalize_places)
         .transform(with_totals)
     )
+
+
+def clean_cells(rows: DataFrame) -> DataFrame:
+    """Do what :func:`clean_sheet` does, for rows that need not have the same columns.
+
+    Each row has ``cells``, a map from normalised header names to texts. Numbers and dates that
+    cleaning gives are spelt as text there too.
+    """
+    cells = F.col("cells")
+
+    def cell(name: Column | str) -> Column:
+        return F.try_element_at(cells, F.lit(name))
+
+    def has(*names: str) -> Column:
+        return any_of(F.map_contains_key(cells, name) for name in names)
+
+    def cleaned(name: Column, text: Column) -> Column:
+        is_counter = name.isin(*SHEET_BANDS) | any_of(map(name.contains, COUNTER_WORDS))
+        count = (or_zero(to_number(text)) + 0.0).cast("string")
+        respelt = F.when(name.isin(*SHEET_PLACES), place_name(text))
+        return respelt.when(is_counter, count).otherwise(text)
+
+    def summed(names: Column) -> Column:
+        return F.aggregate(names, F.lit(0.0), lambda so_far, n: so_far + cell(n).cast("double"))
+
+    causes = F.filter(F.map_keys(cells), lambda n: n.startswith(CAUSE_PREFIX) & (n != CAUSE_TOTAL))
+    calendar = {"periode_date": F.col("_period"), **calendar_parts("_period")}
+    early, late = map(has, SHEET_BANDS)
+    derived = {
+        **{name: (has("periode"), part) for name, part in calendar.items()},
+        "geo_id": (has(*SHEET_PLACES), join_id(*map(cell, SHEET_PLACES))),
+        "total_deces_maternels_calcule": (F.size(causes) > 0, summed(causes)),
+        "total_deces_neonatals": (early & late, summed(F.lit(list(SHEET_BANDS)))),
+    }
+    entries = [
+        F.when(given, F.struct(F.lit(name).alias("name"), value.cast("string").alias("text")))
+        for name, (given, value) in derived.items()
+    ]
+    own = F.map_filter(cells, lambda name, _: ~F.array_contains(F.map_keys("_added"), name))
+    return (
+        rows.where(~any_of(has(place) & cell(place).isNull() for place in SHEET_PLACES))
+        .withColumn("cells", F.transform_values(cells, cleaned))
+        .withColumn("_period", parse_period(cell("periode")))
+        .withColumn("_added", F.map_from_entries(F.array_compact(F.array(*entries))))
+        .withColumn("cells", F.map_concat(own, "_added"))
+        .drop("_period", "_added")
+    )

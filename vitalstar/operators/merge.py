@@ -1,6 +1,6 @@
 """Merging rows into tables: surrogate keys, inserts, upserts and slowly changing dimensions."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import reduce
 
@@ -52,29 +52,29 @@ def upsert(
     keys: Sequence[str],
     update: Sequence[str],
     insert_when: Column | None = None,
+    complete: Callable[[DataFrame], DataFrame] = lambda new_rows: new_rows,
 ) -> DataFrame:
     """The target after the source is merged into it.
 
     A source row that meets a target row replaces its ``update`` columns, nulls too, and leaves
-    the rest. Any other is inserted whole, provided ``insert_when`` holds for it. A key that is in
+    the rest. Any other is inserted, provided ``insert_when`` holds for it. ``complete`` sees only
+    those, and adds the columns that the source lacks, such as a surrogate key. A key that is in
     the source twice is an error, since either row could be meant: settle that beforehand, with
     :func:`vitalstar.operators.groups.latest_per_key` or a sum.
     """
-    values = [name for name in target.columns if name not in keys]
+    offered = [name for name in source.columns if name not in keys]
     repeated = F.raise_error(F.concat(F.lit("Repeated source key "), F.to_json(F.struct(*keys))))
-    single = F.when(F.count("*") == 1, F.first(F.struct(*values))).otherwise(repeated)
-    offers = source.groupBy(*keys).agg(single.alias("_new"))
-    stored = target.select(*keys, F.struct(*values).alias("_old"))
-
-    def merged(name: str) -> str:
-        first, second = ("_new", "_old") if name in update else ("_old", "_new")
-        return f"IF({first} IS NULL, {second}.`{name}`, {first}.`{name}`) AS `{name}`"
-
-    both = stored.join(offers, list(keys), "full")
-    result = both.selectExpr(*keys, *map(merged, values), "_old IS NOT NULL AS _stored")
-    if insert_when is not None:
-        result = result.where(F.col("_stored") | insert_when)
-    return result.select(*target.columns)
+    alone = F.count("*") == 1
+    offers = source.groupBy(*keys).agg(
+        F.when(alone, F.struct(*[F.first(name).alias(name) for name in offered]))
+        .otherwise(repeated)
+        .alias("_new")
+    )
+    renewed = {name: F.expr(f"IF(_new IS NULL, `{name}`, _new.`{name}`)") for name in update}
+    kept = target.join(offers, list(keys), "left").withColumns(renewed)
+    new = absent_from(target, offers, keys).select(*keys, "_new.*")
+    inserted = complete(new if insert_when is None else new.where(insert_when))
+    return kept.select(*target.columns).unionByName(inserted.select(*target.columns))
 
 
 def opened_on(day: date) -> dict[str, Column]:

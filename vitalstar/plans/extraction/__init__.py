@@ -2,6 +2,7 @@
 
 from vitalstar.plans.extraction.extract import (
     execution_report,
+    extract_legacy_workbooks,
     extract_workbooks,
     extraction_metrics,
 )
@@ -11,11 +12,13 @@ from vitalstar.plans.extraction.inspection import (
     workbook_schema_info,
     workbook_type_check,
 )
-from vitalstar.plans.extraction.sheets import clean_workbook_sheets
+from vitalstar.plans.extraction.sheets import any_sheet_cleaning_report, clean_workbook_sheets
 
 __all__ = [
+    "any_sheet_cleaning_report",
     "clean_workbook_sheets",
     "execution_report",
+    "extract_legacy_workbooks",
     "extract_workbooks",
     "extraction_metrics",
     "normalize_headers",

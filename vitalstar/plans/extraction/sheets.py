@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalstar.functions.headers import column_name
-from vitalstar.functions.numbers import is_whole, to_number
-from vitalstar.operators.cleaning import clean_sheet
-from vitalstar.schema import ANTENATAL_PROPORTION, STANDARD_HEADERS
+from vitalstar.functions.numbers import is_whole, or_zero, percent, to_number, total
+from vitalstar.operators.cleaning import clean_cells
+from vitalstar.operators.columns import with_settled
+from vitalstar.plans.warehouse import Warehouse
 from vitalstar.sources.scratch import materialize
 from vitalstar.sources.workbooks import read_deliveries, read_sheets
 
@@ -56,13 +56,82 @@ def _inferred_type(text: Column) -> Column:
     return F.when(numeric, F.when(integers == F.count("*"), "bigint").otherwise("double"))
 
 
+def _whole_sheets(spark: SparkSession, source: str, legacy: bool) -> DataFrame:
+    deliveries = read_deliveries(spark, source).select("file_id", "source_file", "workbook")
+    return materialize(read_sheets(deliveries, legacy=legacy).drop("numeric"), "sheets")
+
+
+def _readable(sheets: DataFrame) -> DataFrame:
+    described = sheets.where("row_no IS NULL AND error IS NULL")
+    return described.selectExpr("file_id", "num_rows AS original_rows", "headers.name AS names")
+
+
+def _cleaned_rows(sheets: DataFrame) -> DataFrame:
+    """``file_id``, ``row_no`` and the cleaned ``cells`` under each file's own headers."""
+    rows = sheets.where("row_no IS NOT NULL").join(_readable(sheets), "file_id")
+    mapped = with_settled(rows, {"cells": F.map_from_arrays("names", "texts")})
+    return clean_cells(mapped.select("file_id", "row_no", "cells"))
+
+
 def clean_workbook_sheets(spark: SparkSession, data_dir: str, legacy: bool = False) -> DataFrame:
     """Clean the workbooks' rows by their header names alone, for a look at a delivery as it is.
 
-    Nothing is mapped to the warehouse's columns or stored, and the columns keep the names that
-    their headers give them.
+    Nothing is mapped to the warehouse's columns. ``cells`` is a JSON object of all the columns
+    that the row's own sheet has, and the main derived ones also stand beside it.
     """
-    headers = list(STANDARD_HEADERS.values())
-    sheet = sheet_table(read_deliveries(spark, data_dir), headers, infer_types=False, legacy=legacy)
-    antenatal = column_name(STANDARD_HEADERS[ANTENATAL_PROPORTION])
-    return clean_sheet(sheet).withColumn(antenatal, to_number(F.col(antenatal)))
+    return _cleaned_rows(_whole_sheets(spark, data_dir, legacy)).selectExpr(
+        "file_id",
+        "row_no",
+        "cells.geo_id AS geo_id",
+        "try_cast(cells.periode_date AS date) AS periode_date",
+        "try_cast(cells.total_deces_maternels_calcule AS double) AS total_deces_maternels_calcule",
+        "try_cast(cells.total_deces_neonatals AS double) AS total_deces_neonatals",
+        "to_json(cells) AS cells",
+    )
+
+
+def any_sheet_cleaning_report(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, legacy: bool = False
+) -> DataFrame:
+    """Clean each sheet by the columns that it has, and report on all of them, unknown ones too.
+
+    The cleaned rows go to ``cleaned_sheets`` and the files that fail to ``unreadable_sheets``.
+    """
+    sheets = _whole_sheets(spark, data_dir, legacy)
+    warehouse = Warehouse(spark, warehouse_dir)
+    failures = sheets.where("error IS NOT NULL").select("file_id", "source_file", "error")
+    warehouse.store("unreadable_sheets", failures)
+    cleaned = warehouse.store("cleaned_sheets", _cleaned_rows(sheets))
+    return warehouse.store("cleaned_sheets_validation", _sheet_report(_readable(sheets), cleaned))
+
+
+def _sheet_report(readable: DataFrame, cleaned: DataFrame) -> DataFrame:
+    # Cleaning the header row itself tells the resulting columns, also of a sheet without data.
+    header_rows = with_settled(readable, {"cells": F.map_from_arrays("names", "names")})
+    columns = clean_cells(header_rows).withColumn("column_name", F.explode(F.map_keys("cells")))
+    by_file = cleaned.groupBy("file_id").agg(
+        F.count("*").alias("final_rows"),
+        (F.count("*") - F.count_distinct(F.map_values("cells"))).alias("duplicates"),
+    )
+    cells = cleaned.select("file_id", F.explode("cells").alias("column_name", "text"))
+    by_column = (
+        cells.groupBy(*cells.columns)
+        .count()
+        .groupBy("file_id", "column_name")
+        .agg(
+            total(F.when(F.isnull("text"), F.col("count"))).alias("missing"),
+            F.count("text").alias("distinct_values"),
+            total(F.when(to_number(F.col("text")) < 0, F.col("count"))).alias("negative_values"),
+        )
+    )
+    return (
+        columns.join(by_file, "file_id", "left")
+        .join(by_column, ["file_id", "column_name"], "left")
+        .select(
+            "file_id",
+            "column_name",
+            *[or_zero(n).alias(n) for n in ("original_rows", "final_rows", "duplicates")],
+            percent("missing", "final_rows").alias("missing_values_pct"),
+            *[or_zero(n).alias(n) for n in ("distinct_values", "negative_values")],
+        )
+    )

@@ -1,13 +1,16 @@
 """The bronze layer: every report as it was received, with its lineage."""
 
+import uuid
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstar.operators.columns import conform, require_layout
+from vitalstar.operators.merge import absent_from
 from vitalstar.plans.warehouse import Warehouse
 from vitalstar.schema import BRONZE, FACILITY, PROPORTIONS, SOURCE, TABLES
+from vitalstar.sources.store import BatchTable
 from vitalstar.sources.tables import read_table, spread
 
 
@@ -25,11 +28,23 @@ def as_bronze(raw: DataFrame, batch_id: str) -> DataFrame:
     return conform(stamped, BRONZE)
 
 
+def not_stored(reports: DataFrame, *tables: BatchTable) -> DataFrame:
+    """The reports whose id is in none of the tables."""
+    for table in filter(BatchTable.folders, tables):
+        reports = absent_from(table.read(), reports, ["report_id"])
+    return reports
+
+
+def addition_to(batch_id: str) -> str:
+    """A name under which to store more reports of a batch, which :func:`not_stored` has chosen."""
+    return f"{batch_id}+{uuid.uuid4().hex}"
+
+
 def bronze_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append the raw reports to the bronze table, one batch per year of arrival.
 
-    The newest batch is then offered again, as the retry of an interrupted import would offer it;
-    the table already has it and adds nothing.
+    Only reports that are not stored yet are added. So a source that has grown adds just its new
+    rows, and the newest batch, which is offered again as a retry would offer it, adds nothing.
     """
     as_stored = read_table(spark, data_dir, "raw_reports", declared=False)
     require_layout(as_stored, list(TABLES["raw_reports"]))
@@ -43,8 +58,13 @@ def bronze_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     reports = spread(raw, "report_id")
     for year, first, last in years + years[-1:]:
         # A range on the column itself reaches the scan, which a test on its year would not.
-        batch = reports.where(arrival.between(first, last))
-        bronze.append(as_bronze(batch, f"batch_{year}"), f"batch_{year}")
+        of_year, batch_id = arrival.between(first, last), f"batch_{year}"
+        stored = bronze.read().where(F.col("batch_id") == batch_id)
+        new = absent_from(stored, reports.where(of_year), ["report_id"])
+        if stored.isEmpty():
+            bronze.append(as_bronze(reports.where(of_year), batch_id), batch_id)
+        elif not new.isEmpty():
+            bronze.append(as_bronze(new, batch_id), addition_to(batch_id))
     return bronze.read().select(
         "report_id",
         FACILITY,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from vitalstar.functions.numbers import total
 from vitalstar.functions.periods import month_key
 from vitalstar.operators.groups import latest_per_key
-from vitalstar.plans.layers.silver import accepted, read_silver, screened
+from vitalstar.plans.layers.silver import read_silver, screened, with_silver_figures
 from vitalstar.plans.warehouse import BY_MONTH, Warehouse
 from vitalstar.schema import ARRIVAL_ORDER, FACILITY, SILVER_REPORT
 from vitalstar.sources.scratch import materialize
@@ -53,6 +53,16 @@ def keep_latest(table: Table, arrivals: DataFrame, months: Sequence[int]) -> Non
     )
 
 
+def not_outdated(table: Table, winners: DataFrame, months: Sequence[int]) -> DataFrame:
+    """The winners of a batch for whose facility and month the table knows no later report."""
+    arrival = F.struct(*ARRIVAL_ORDER)
+    known = table.read().where(month_key().isin(list(months)))
+    known = known.select(*FACILITY_MONTH, arrival.alias("known_arrival"))
+    compared = winners.join(known, list(FACILITY_MONTH), "left")
+    outdated = (F.col("known_arrival") > arrival).eqNullSafe(True)
+    return compared.where(~outdated).drop("known_arrival")
+
+
 def latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the report received last for each facility and month, and count its competitors."""
     shown = ("region", "district_sanitaire", "deces_maternels_total", "total_deces_neonatals")
@@ -64,15 +74,17 @@ def source_file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace what became of each source file's reports: rejected, superseded or live."""
     known_file = F.coalesce("source_file", F.lit("unknown"))
     raw = read_reports(spark, data_dir).withColumn("source_file", known_file)
-    by_file = screened(raw).groupBy("source_file")
-    received = by_file.agg(
+    traced = ("source_file", "total_deces_neonatals")
+    needed = ("reason", *FACILITY_MONTH, *arrival_order(raw), *traced)
+    reports = materialize(with_silver_figures(screened(raw)).select(*needed), "screened")
+    received = reports.groupBy("source_file").agg(
         F.count("*").alias("rows_received"),
         F.count("reason").alias("rows_rejected"),
         F.min("ingestion_timestamp").alias("first_ingested"),
         F.max("ingestion_timestamp").alias("last_ingested"),
     )
     live = (
-        latest(accepted(raw), ("source_file", "total_deces_neonatals"))
+        latest(reports.where("reason IS NULL"), traced)
         .groupBy("source_file")
         .agg(
             F.count("*").alias("rows_live"),

@@ -16,8 +16,8 @@ from vitalstar.functions.text import join_id, place_name
 from vitalstar.operators.cleaning import period_in, place_in
 from vitalstar.operators.columns import with_settled
 from vitalstar.operators.constraints import any_null, first_broken
-from vitalstar.plans.layers.bronze import as_bronze, filled_cells
-from vitalstar.plans.warehouse import Warehouse
+from vitalstar.plans.layers.bronze import addition_to, as_bronze, filled_cells, not_stored
+from vitalstar.plans.warehouse import BY_MONTH, Warehouse
 from vitalstar.schema import (
     ANTENATAL_PROPORTION,
     AREAS,
@@ -27,6 +27,7 @@ from vitalstar.schema import (
     PLACES,
     PROCESSING,
     PROPORTIONS,
+    QUARANTINE,
     RATE_SOURCES,
     RAW_COMMUNE,
     RAW_PLACES,
@@ -34,8 +35,8 @@ from vitalstar.schema import (
     SILVER_REPORT,
     SOURCE,
 )
-from vitalstar.session import concurrently
 from vitalstar.settings import DEFAULT_RUN, Run
+from vitalstar.sources.store import SET_ASIDE
 from vitalstar.sources.tables import read_reports
 
 # The most characters that each place may have, from the country down to the facility.
@@ -122,11 +123,14 @@ def admitted(raw: DataFrame) -> DataFrame:
 
     A job that keeps one row per facility calls :func:`with_standard_areas` on those rows alone.
     """
+    return with_silver_figures(screened(raw).where("reason IS NULL")).drop("reason")
+
+
+def with_silver_figures(screened_reports: DataFrame) -> DataFrame:
+    """Screened reports with silver's figures and the facility's standard name, from one parse."""
     return (
-        screened(raw)
-        .where("reason IS NULL")
-        .withColumns({**_silver_figures(), FACILITY: place_in(FACILITY)})
-        .drop("reason", "periode", *PROPORTIONS, *_readings())
+        screened_reports.withColumns({**_silver_figures(), FACILITY: place_in(FACILITY)})
+        .drop("periode", *PROPORTIONS, *_readings())
         .withColumnRenamed(RAW_COMMUNE, "commune")
     )
 
@@ -169,23 +173,39 @@ def read_admitted(spark: SparkSession, data_dir: str) -> DataFrame:
     return admitted(read_reports(spark, data_dir))
 
 
-def store_silver(warehouse: Warehouse, bronze: DataFrame, run: Run) -> dict[str, int]:
-    """Append a bronze batch to silver and quarantine, once, and say how many rows went where."""
+def store_silver(
+    warehouse: Warehouse, bronze: DataFrame, run: Run, stored_as: str | None = None
+) -> dict[str, int]:
+    """Divide a bronze batch between silver and quarantine, and say how many rows went where.
+
+    The batch is read and screened a single time. It is stored once, under the run's batch id
+    unless ``stored_as`` gives another name.
+    """
+    as_received = F.when(F.isnotnull("reason"), F.struct(*QUARANTINE))
     stamps = {"processed_timestamp": run.timestamp, "processing_version": F.lit(__version__)}
-    counts = concurrently(
-        warehouse.spark,
-        lambda: warehouse.silver.append(accepted(bronze).withColumns(stamps), run.batch_id),
-        lambda: warehouse.quarantine.append(rejected(bronze), run.batch_id),
-    )
+    marked = screened(bronze).withColumns({SET_ASIDE: as_received, **stamps})
+    rows = with_standard_areas(with_silver_figures(marked))
+    # Without a month, the rejected rows stay together in a few files.
+    rows = rows.withColumns({n: F.when(F.isnull("reason"), F.col(n)) for n in BY_MONTH})
+    counts = warehouse.silver.append_divided(rows, stored_as or run.batch_id, warehouse.quarantine)
     return dict(zip(("rows_accepted", "rows_rejected"), counts))
 
 
+def add_to_silver(warehouse: Warehouse, raw: DataFrame, run: Run) -> None:
+    """Store those raw reports that are in neither silver nor quarantine yet."""
+    new = not_stored(raw, warehouse.silver, warehouse.quarantine)
+    store_silver(warehouse, as_bronze(new, run.batch_id), run, addition_to(run.batch_id))
+
+
 def silver_load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:
-    """Store the acceptable reports in the silver table by month, and the others in quarantine."""
+    """Store the acceptable reports in the silver table by month, and the others in quarantine.
+
+    Each report is stored once, whichever run meets it and however often.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
-    store_silver(warehouse, as_bronze(read_reports(spark, data_dir), run.batch_id), run)
+    add_to_silver(warehouse, read_reports(spark, data_dir), run)
     return warehouse.silver.read().select("report_id", *SILVER_REPORT, *PROCESSING)
 
 
@@ -195,5 +215,6 @@ def quarantine_reports(
     """Set aside every report that cannot enter silver, whole and with the reason."""
     raw = read_reports(spark, data_dir)
     quarantine = Warehouse(spark, warehouse_dir).quarantine
-    quarantine.append(rejected(as_bronze(raw, run.batch_id)), run.batch_id)
+    new = not_stored(rejected(as_bronze(raw, run.batch_id)), quarantine)
+    quarantine.append(new, addition_to(run.batch_id))
     return quarantine.read().select("report_id", "reason", FACILITY, "periode", "source_file")

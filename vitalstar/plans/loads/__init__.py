@@ -1,12 +1,19 @@
 """Whole loads, from a source to the star schema, that can be stopped and started again."""
 
 from vitalstar.plans.loads.audit import load_run_audit
+from vitalstar.plans.loads.consecutive import batch_quality_stage, second_daily_load
 from vitalstar.plans.loads.daily import daily_warehouse_load, resume_from_bronze
+from vitalstar.plans.loads.declared import declared_columns_load
+from vitalstar.plans.loads.full import full_daily_load
 from vitalstar.plans.loads.rebuild import star_schema_rebuild
 
 __all__ = [
+    "batch_quality_stage",
     "daily_warehouse_load",
+    "declared_columns_load",
+    "full_daily_load",
     "load_run_audit",
     "resume_from_bronze",
+    "second_daily_load",
     "star_schema_rebuild",
 ]

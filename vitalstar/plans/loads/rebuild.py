@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstar.functions.numbers import mean, total
-from vitalstar.plans.layers.bronze import as_bronze
-from vitalstar.plans.layers.silver import store_silver
 from vitalstar.plans.loads.audit import audited
-from vitalstar.plans.loads.steps import Figures, record_counts
+from vitalstar.plans.loads.daily import batch_of_reports
+from vitalstar.plans.loads.steps import Figures
 from vitalstar.plans.quality.integrity import require_sound_facts
 from vitalstar.plans.star.dimensions import add_causes
-from vitalstar.plans.star.facts import INDICATOR, MATERNAL, NEONATAL, load_facts, winning_reports
+from vitalstar.plans.star.facts import ALL_KINDS
 from vitalstar.plans.star.joins import Star, newborn_deaths
-from vitalstar.plans.star.marts import refresh_monthly_mart
 from vitalstar.plans.warehouse import Warehouse
 from vitalstar.schema import FACILITY, FACT_GRAINS
 from vitalstar.session import concurrently
@@ -27,25 +25,12 @@ def build_star(warehouse: Warehouse, raw: DataFrame, run: Run) -> Figures:
 
     The winning reports are stored too, so that daily and incremental loads can carry on from here.
     """
-    spark, kinds = warehouse.spark, (NEONATAL, MATERNAL, INDICATOR)
+    load = batch_of_reports(warehouse, raw, run, ALL_KINDS)
     warehouse.create_tables()
-    figures, _ = concurrently(
-        spark,
-        lambda: store_silver(warehouse, as_bronze(raw, run.batch_id), run),
-        lambda: add_causes(warehouse),
-    )
-    winners = winning_reports(warehouse.silver.read_batch(run.batch_id), *kinds)
-    months, _ = concurrently(
-        spark,
-        lambda: load_facts(warehouse, winners, run, *kinds),
-        lambda: warehouse.latest.replace(winners.withColumn("batch_id", F.lit(run.batch_id))),
-    )
-    require_sound_facts(Star(spark, warehouse.folder))
-    counts, _ = concurrently(
-        spark,
-        lambda: record_counts(warehouse, winners, {**figures, "months": months}, run),
-        lambda: refresh_monthly_mart(warehouse),
-    )
+    done, _ = concurrently(warehouse.spark, lambda: load.silver({}), lambda: add_causes(warehouse))
+    counts = load.facts(done | load.matching(done))
+    require_sound_facts(Star(warehouse.spark, warehouse.folder))
+    load.mart(counts)
     return counts
 
 

@@ -5,39 +5,27 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalstar.functions.numbers import any_of, finite, mean, or_zero, percent
+from vitalstar.functions.numbers import finite, or_zero, percent
 from vitalstar.operators import constraints
 from vitalstar.operators.columns import named
-from vitalstar.operators.constraints import PLAUSIBLE_YEARS, TOLERANCE, Rules
+from vitalstar.operators.constraints import TOLERANCE, Rules
 from vitalstar.operators.expectations import check_expectations
-from vitalstar.operators.outliers import has_outlier
+from vitalstar.operators.merge import union_all
 from vitalstar.plans.layers.cleaned import clean, placed
 from vitalstar.plans.loads.audit import audited
+from vitalstar.plans.quality.rules import (
+    COUNTRY,
+    QUALITY_FLAGS,
+    check_identity,
+    cleaned_layer_rules,
+    result_json,
+    with_quality_flags,
+)
 from vitalstar.plans.warehouse import Warehouse
-from vitalstar.schema import BANDS, COUNTERS, FACILITY, PLACES, SOURCE
+from vitalstar.schema import FACILITY, RAW_PLACES, SOURCE
 from vitalstar.settings import DEFAULT_RUN, Run
 from vitalstar.sources.tables import literal_rows, read_reports, read_table
 
-_UUID_PARTS = "(.{8})(.{4})(.{4})(.{4})(.{12})"
-
-
-def cleaned_layer_rules(country: str) -> Rules:
-    """The null, range, set and consistency rules for cleaned reports."""
-    return {
-        "places_filled": _has_blank_place(),
-        "period_filled": constraints.any_null(["periode_date"]),
-        "year_in_range": constraints.outside("annee", *PLAUSIBLE_YEARS, nulls_fail=True),
-        "calendar_in_range": constraints.impossible_calendar(),
-        "calendar_consistent": constraints.contradicts_date("periode_date"),
-        "country_in_set": constraints.not_among("pays", [country]),
-        "counters_not_negative": constraints.any_negative(COUNTERS),
-        "neonatal_total": constraints.differs_from_sum("total_deces_neonatals", BANDS),
-    }
-
-
-def _has_blank_place() -> Column:
-    return any_of(F.col(place) == "" for place in PLACES)
-
 
 def _run_checks(
     warehouse: Warehouse,
@@ -51,12 +39,7 @@ def _run_checks(
     Each result also joins the warehouse's history of checks, as the columns in ``record``.
     """
     run_id, table = run.run_id(job_name), f"{job_name}_results"
-    digest = F.md5(F.concat_ws("/", F.lit(run_id), record["check_name"]))
-    identity = {
-        "check_id": F.regexp_replace(digest, _UUID_PARTS, "$1-$2-$3-$4-$5"),
-        "run_id": F.lit(run_id),
-        "check_timestamp": run.timestamp,
-    }
+    identity = check_identity(job_name, run, record["check_name"])
 
     def store() -> None:
         results = warehouse.store(table, evaluate())
@@ -66,11 +49,6 @@ def _run_checks(
     return warehouse.read(table)
 
 
-def _as_json(*figures: Column | str) -> Column:
-    result = F.struct(F.struct(*figures).alias("result"))
-    return F.to_json(result, {"ignoreNullFields": "false"})
-
-
 def quality_checkpoint(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:
@@ -82,7 +60,7 @@ def quality_checkpoint(
         "checked_table": F.lit("raw_reports"),
         "check_passed": F.col("success"),
         "expectation_suite": F.col("suite_name"),
-        "validation_result": _as_json("element_count", "unexpected_count", "unexpected_percent"),
+        "validation_result": result_json("element_count", "unexpected_count", "unexpected_percent"),
     }
     warehouse = Warehouse(spark, warehouse_dir)
     return _run_checks(
@@ -111,7 +89,7 @@ def daily_quality_checks(
     data_dir: str,
     warehouse_dir: str | None = None,
     run: Run = DEFAULT_RUN,
-    country: str = "Kéméranie",
+    country: str = COUNTRY,
 ) -> DataFrame:
     """Test the cleaned reports against the built-in rules, and list the reports at fault."""
     raw, rules = read_reports(spark, data_dir), cleaned_layer_rules(country)
@@ -127,7 +105,7 @@ def daily_quality_checks(
         "checked_table": F.lit("cleaned_reports"),
         "check_passed": F.col("check_passed"),
         "expectation_suite": F.lit("daily"),
-        "validation_result": _as_json(
+        "validation_result": result_json(
             F.col("rows_checked").alias("element_count"),
             F.col("violations").alias("unexpected_count"),
             "first_report_id",
@@ -136,34 +114,27 @@ def daily_quality_checks(
     return _run_checks(warehouse, "daily_quality_checks", run, evaluate, record)
 
 
-def with_quality_flags(cleaned: DataFrame) -> DataFrame:
-    """Add ``is_complete``, ``is_valid`` and ``has_anomalies`` to cleaned reports. None is null."""
-    implausible_year = constraints.outside("annee", *PLAUSIBLE_YEARS).eqNullSafe(True)
-    return cleaned.withColumns(
-        {
-            "is_complete": ~_has_blank_place() & F.isnotnull("periode_date"),
-            "is_valid": ~constraints.any_negative(COUNTERS) & ~implausible_year,
-            "has_anomalies": has_outlier(cleaned, COUNTERS),
-        }
-    )
-
-
 def report_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag every cleaned report as complete, valid and anomalous or not."""
     flagged = with_quality_flags(clean(read_reports(spark, data_dir)))
-    return flagged.select("report_id", "is_complete", "is_valid", "has_anomalies")
+    return flagged.select("report_id", *QUALITY_FLAGS)
 
 
 def monthly_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the shares of complete and valid reports, and the anomalies, by month of arrival."""
+    """Follow the shares of complete and valid reports, and the anomalies, by month of arrival.
+
+    The shares are of all arrivals. A report that lacks a place is neither complete nor valid.
+    """
+    raw = read_reports(spark, data_dir)
+    unplaced = raw.where(constraints.any_null(RAW_PLACES)).select("ingestion_timestamp")
     arrival_month = F.trunc(F.col("ingestion_timestamp").cast("date"), "month")
     return (
-        with_quality_flags(clean(read_reports(spark, data_dir)))
+        union_all([with_quality_flags(clean(raw)), unplaced])
         .groupBy(arrival_month.alias("arrival_month"))
         .agg(
             F.count("*").alias("reports"),
-            mean("is_complete").alias("completeness_ratio"),
-            mean("is_valid").alias("validity_ratio"),
+            (F.count_if("is_complete") / F.count("*")).alias("completeness_ratio"),
+            (F.count_if("is_valid") / F.count("*")).alias("validity_ratio"),
             F.count_if("has_anomalies").alias("anomalies"),
         )
     )
@@ -186,16 +157,21 @@ def audit_rate_reconciliation(
     """List the reports whose stated audit rate is not what their own counters give.
 
     ``tolerance`` is in percentage points. A rate that is a hundred times too large is named as
-    such, because it can be repaired without asking the facility.
+    such, because it can be repaired without asking the facility. So is a rate that is stated
+    although there were no deaths to audit.
     """
     stated, computed = F.col("stated_rate"), F.col("computed_rate")
     raw = read_table(spark, data_dir, "raw_reports")
     raw = raw.withColumn("stated_rate", finite(F.col("proportion_deces_maternels_audites")))
-    finding = F.when(F.abs(stated / 100 - computed) <= tolerance, "hundredfold")
+    finding = (
+        F.when(computed.isNull(), "no_deaths")
+        .when((computed > 0) & (F.abs(stated / 100 - computed) <= tolerance), "hundredfold")
+        .otherwise("different")
+    )
     return (
         clean(raw)
         .withColumn("computed_rate", percent("deces_maternels_audites", "deces_maternels_total"))
-        .where(F.abs(stated - computed) > tolerance)
+        .where(F.abs(stated - or_zero(computed)) > tolerance)
         .select("report_id", "region", FACILITY, "periode_date", stated, computed)
-        .withColumn("finding", F.coalesce(F.when(computed > 0, finding), F.lit("different")))
+        .withColumn("finding", finding)
     )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalstar.operators.outliers import outlier_check, screen_outliers
 from vitalstar.plans.layers.latest import latest
 from vitalstar.plans.layers.silver import read_silver
-from vitalstar.schema import COUNTERS, RATE_SOURCES
+from vitalstar.plans.quality.rules import SILVER_MEASURES
 from vitalstar.sources.scratch import materialize
 
 SCREENED_MEASURES = (
@@ -18,10 +18,9 @@ SCREENED_MEASURES = (
 
 def extreme_outlier_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test that under one percent of rows lie beyond five deviations in each silver measure."""
-    measures = (*COUNTERS, "total_deces_neonatals", *RATE_SOURCES)
     # The check takes two passes, and reading the measures back is cheaper than cleaning again.
-    silver = materialize(read_silver(spark, data_dir).select(*measures), "measures")
-    return outlier_check(silver, measures)
+    silver = materialize(read_silver(spark, data_dir).select(*SILVER_MEASURES), "measures")
+    return outlier_check(silver, SILVER_MEASURES)
 
 
 def iterative_outlier_screen(spark: SparkSession, data_dir: str) -> DataFrame:

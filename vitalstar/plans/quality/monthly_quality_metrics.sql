@@ -5,5 +5,5 @@ SELECT
     count(*) FILTER (is_complete) / count(*) AS completeness_ratio,
     count(*) FILTER (is_valid) / count(*) AS validity_ratio,
     count(*) FILTER (has_anomalies) AS anomalies
-FROM report_quality_flags JOIN raw_reports USING (report_id)
+FROM raw_reports LEFT JOIN report_quality_flags USING (report_id)
 GROUP BY 1

@@ -14,6 +14,7 @@ from vitalstar.plans.star.facts import (
 )
 from vitalstar.plans.star.history import (
     facility_identity_groups,
+    facts_by_facility_identity,
     geo_history_from_reports,
     restate_to_current_geography,
 )
@@ -28,6 +29,7 @@ __all__ = [
     "approx_reporting_facilities",
     "calendar_dimension",
     "facility_identity_groups",
+    "facts_by_facility_identity",
     "geo_dimension_load",
     "geo_dimension_scd2",
     "geo_history_from_reports",

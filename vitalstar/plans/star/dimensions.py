@@ -24,6 +24,7 @@ _FACILITY_ROW = {
     name: TABLES["geo_dimension"][name]
     for name in (*PLACES, "code_formation", "latitude", "longitude")
 }
+_MOVE = {"geo_key": "bigint", FACILITY: "string", "batch_id": "string"}
 
 
 def current(geography: DataFrame) -> DataFrame:
@@ -54,19 +55,27 @@ def add_facilities(warehouse: Warehouse, silver: DataFrame, run: Run) -> None:
     """Give a current geography row to each facility that has none. Stored rows stay untouched."""
     stored = warehouse.geography.read()
     unknown = merge.absent_from(current(stored), reported_facilities(silver), [FACILITY])
-    # Most batches bring no new facility, and then the dimension is not written again.
-    if warehouse.geography.has_own_copy() and not unknown.count():
-        return
+    if warehouse.geography.has_own_copy():
+        # Most batches bring no new facility, and then the dimension is not written again.
+        unknown = materialize(unknown, "unknown-facilities")
+        if unknown.isEmpty():
+            return
     opened = unknown.withColumns({**merge.opened_on(run.day), "version_no": F.lit(1)})
     extended = stored.unionByName(_with_new_keys(warehouse, opened))
     warehouse.geography.replace(extended, _check_one_current_row)
 
 
 def track_moves(warehouse: Warehouse, silver: DataFrame, run: Run) -> None:
-    """Like :func:`add_facilities`, but also start a new version of each facility that moved."""
+    """Like :func:`add_facilities`, but also start a new version of each facility that moved.
+
+    The table ``facility_moves`` lists the rows that each batch has closed.
+    """
     stored = warehouse.geography.read()
     versions = merge.next_versions(stored, reported_facilities(silver), FACILITY, AREAS, run.day)
     opened = materialize(_with_new_keys(warehouse, versions), "opened-versions")
+    closed = current(stored).join(opened, FACILITY, "left_semi")
+    moves = warehouse.batches("facility_moves", _MOVE)
+    moves.append(closed.withColumn("batch_id", F.lit(run.batch_id)), run.batch_id)
     changed = merge.supersede(stored, opened, FACILITY, run.day)
     warehouse.geography.replace(changed, _check_one_current_row)
 
@@ -79,17 +88,6 @@ def add_months(warehouse: Warehouse, date_keys: Sequence[int]) -> None:
     warehouse.time.replace(merge.insert_if_absent(warehouse.time.read(), days, ["date_key"]))
 
 
-def extend_dimensions(
-    warehouse: Warehouse, silver: DataFrame, months: Sequence[int], run: Run
-) -> None:
-    """Add the unknown facilities and months of silver rows, so that their facts can be keyed."""
-    concurrently(
-        warehouse.spark,
-        lambda: add_facilities(warehouse, silver, run),
-        lambda: add_months(warehouse, months),
-    )
-
-
 def add_causes(warehouse: Warehouse) -> None:
     """Add the form's causes, and the member for all causes together, where they are absent."""
     causes, labels = warehouse.causes, {**CAUSE_LABELS, ALL_CAUSES: "Toutes causes"}

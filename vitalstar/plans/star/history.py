@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from vitalstar.functions.text import slugify
 from vitalstar.operators.components import connected_components
 from vitalstar.operators.groups import with_group_totals
-from vitalstar.operators.merge import OPEN_END
+from vitalstar.operators.merge import OPEN_END, union_all
 from vitalstar.plans.layers.latest import latest
 from vitalstar.plans.layers.silver import read_silver
 from vitalstar.plans.star.dimensions import current
-from vitalstar.plans.star.joins import Star, newborn_deaths
+from vitalstar.plans.star.joins import Star, deaths_by_kind, newborn_deaths
 from vitalstar.schema import AREAS, FACILITY, PLACES
 from vitalstar.sources.scratch import materialize
 from vitalstar.sources.tables import read_table
@@ -90,3 +90,27 @@ def facility_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         current_rows=(F.sum, F.col("is_current").cast("int")),
     )
     return sized.select("geo_key", "name_slug", "group_key", "group_size", "current_rows")
+
+
+def facts_by_facility_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the deaths of each facility across its names, spellings and places.
+
+    A group of :func:`facility_identity_groups` goes by its current row, or else by its newest.
+    """
+    star = Star(spark, data_dir)
+    groups = facility_identity_groups(spark, data_dir).select("geo_key", "group_key")
+    members = materialize(star.table("geo_dimension").join(groups, "geo_key"), "identities")
+    standing = F.struct("is_current", "effective_date", F.bitwise_not("geo_key"))
+    described = members.groupBy("group_key").agg(
+        F.max_by(F.struct(FACILITY, "region"), standing).alias("leading"),
+        F.countDistinct(FACILITY).alias("names"),
+    )
+    facts = union_all([star.table("maternal_facts"), star.table("neonatal_facts")])
+    located = facts.join(star.table("time_dimension"), "date_key").join(members, "geo_key")
+    totals = located.groupBy("group_key").agg(
+        *deaths_by_kind(),
+        F.countDistinct("date_key").alias("months_reported"),
+        F.min("date_jour").alias("first_month"),
+        F.max("date_jour").alias("last_month"),
+    )
+    return described.select("group_key", "leading.*", "names").join(totals, "group_key")

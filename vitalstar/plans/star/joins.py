@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from vitalstar.functions.numbers import total
+from vitalstar.functions.numbers import prorate, total
 from vitalstar.operators.merge import union_all
 from vitalstar.sources.tables import read_table
 
@@ -22,6 +22,16 @@ def newborn_deaths() -> Column:
     return F.col("deces_0_6_jours").cast("bigint") + F.col("deces_7_28_jours")
 
 
+def split_by_age() -> dict[str, Column]:
+    """A neonatal fact's deaths, and the parts of its rate that fall to the two age bands."""
+    rate, deaths = F.col("taux_mortalite_neonatale"), newborn_deaths()
+    return {
+        "total_deces": deaths,
+        "taux_mortalite_precoce": prorate(rate, F.col("deces_0_6_jours"), deaths, "decimal(10,2)"),
+        "taux_mortalite_tardive": prorate(rate, F.col("deces_7_28_jours"), deaths, "decimal(10,2)"),
+    }
+
+
 def deaths_by_kind() -> list[Column]:
     """Aggregates over :meth:`Star.deaths`: the maternal and the newborn deaths."""
     return [

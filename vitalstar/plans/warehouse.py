@@ -1,6 +1,8 @@
 """The warehouse: one folder with a sub-folder for each table."""
 
 from collections.abc import Callable
+from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,10 @@ RUN_RECORD: Layout = {
 }
 
 
+class BatchIdTaken(ValueError):
+    """A batch id has been used for another input, so the new rows would not be stored."""
+
+
 class Warehouse:
     """The stored layers, star schema and audit tables.
 
@@ -48,9 +54,7 @@ class Warehouse:
             self._start_from(origin)
 
         self.receipts = self.batches("workbook_receipts", schema.RECEIPT)
-        self.bronze = BatchTable(
-            spark, self.path("raw_reports"), schema.BRONZE, key_columns=("report_id",)
-        )
+        self.bronze = self.batches("raw_reports", schema.BRONZE)
         self.quarantine = self.batches("quarantined_reports", schema.QUARANTINE)
         self.silver = self.batches("silver_reports", schema.SILVER, BY_MONTH)
         self.latest = self.table("latest_reports", schema.WINNER, BY_MONTH)
@@ -72,6 +76,12 @@ class Warehouse:
         for table in (self.silver, self.quarantine, *star, self.runs, self.checks):
             table.create()
 
+    def claim(self, run: Run, **given: Any) -> None:
+        """Tie a batch id to its input, ahead of any write. Only the same input may use it again."""
+        entry = self.path(f"_batches/{quote(run.batch_id, safe='')}.json")
+        if (known := files.remembered(self.spark, entry, lambda: given)) != given:
+            raise BatchIdTaken(f"The batch {run.batch_id} holds {known}; give {given} another id")
+
     def path(self, name: str) -> str:
         """Where a table or other named part of the warehouse is kept."""
         return f"{self.folder}/{name}"

@@ -13,6 +13,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """A text as a literal of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def ddl(layout: Layout) -> str:
     """The layout as a schema string for Spark's readers."""
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in layout.items())
@@ -109,8 +114,15 @@ LINEAGE: Layout = {
 ARRIVAL_ORDER = ("ingestion_timestamp", "file_id", "row_no", "report_id")
 
 BRONZE: Layout = {**LINEAGE, **SOURCE, "data_quality_score": "decimal(3,2)"}
-# What extraction found in each delivered file.
+DELIVERY: Layout = {
+    "file_id": "bigint",
+    "source_file": "string",
+    "received_at": "timestamp_ntz",
+    "workbook": "binary",
+}
+# What extraction found in each delivered file. Each feed numbers its files by itself.
 RECEIPT: Layout = {
+    "feed": "int",
     "file_id": "bigint",
     "source_file": "string",
     "received_at": "timestamp_ntz",
@@ -161,9 +173,9 @@ NEONATAL_SOURCES = {
     "deces_communaute": "deces_neonatals_communaute",
     "taux_mortalite_neonatale": "taux_mortalite_neonatale",
 }
-# What recurring loads remember of the winning report of each facility and month.
-_REMEMBERED = (*ARRIVAL_ORDER, "batch_id", *PLACES, "geo_id", "periode_date", "annee", "mois")
-WINNER: Layout = {name: SILVER[name] for name in (*_REMEMBERED, *NEONATAL_SOURCES.values())}
+# What loads remember of the winning report of each facility and month: when it arrived.
+_REMEMBERED = (FACILITY, "periode_date", "annee", "mois", *ARRIVAL_ORDER, "batch_id")
+WINNER: Layout = {name: SILVER[name] for name in _REMEMBERED}
 
 
 def _fact(**columns: str) -> Layout:
@@ -194,12 +206,10 @@ TABLES: dict[str, Layout] = {
         "source_file": "string",
         "ingestion_timestamp": "timestamp_ntz",
     },
-    "report_workbooks": {
-        "file_id": "bigint",
-        "source_file": "string",
-        "received_at": "timestamp_ntz",
-        "workbook": "binary",
-    },
+    "report_births": {"report_id": "bigint", "naissances_vivantes": "int"},
+    "report_workbooks": DELIVERY,
+    "next_day_workbooks": DELIVERY,
+    "legacy_workbooks": DELIVERY,
     "geo_dimension": {
         "geo_key": "bigint",
         **_typed((*PLACES, "code_formation"), "string"),

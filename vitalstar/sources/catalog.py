@@ -4,7 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalstar.schema import quoted
+from vitalstar.schema import quoted, text_literal
 from vitalstar.sources import files
 from vitalstar.sources.tables import read_table, table_names
 
@@ -15,10 +15,6 @@ def register_views(spark: SparkSession, folder: str) -> None:
         read_table(spark, folder, name).createOrReplaceTempView(quoted(name))
 
 
-def _string(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def save_named_table(rows: DataFrame, database: str, name: str, folder: str) -> DataFrame:
     """Write rows under ``folder``, point the external table ``database.name`` at them, return them.
 
@@ -29,9 +25,9 @@ def save_named_table(rows: DataFrame, database: str, name: str, folder: str) ->
     folder = files.qualified(spark, folder)
     location, table = f"{folder}/{name}/{uuid.uuid4().hex}", f"{quoted(database)}.{quoted(name)}"
     rows.write.parquet(location)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {_string(folder)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {text_literal(folder)}")
     if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION {_string(location)}")
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {text_literal(location)}")
     else:
         spark.catalog.createTable(table, location, "parquet", rows.schema)
     return spark.read.schema(rows.schema).parquet(location)

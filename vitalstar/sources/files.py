@@ -46,6 +46,20 @@ def count(spark: SparkSession, pattern: str) -> int:
     return len(_matches(spark, pattern))
 
 
+def size(spark: SparkSession, pattern: str) -> int:
+    """The bytes in and below the paths that match a glob pattern."""
+    file_system, _ = _locate(spark, pattern)
+    found = (file_system.getContentSummary(status.getPath()) for status in _matches(spark, pattern))
+    return sum(summary.getLength() for summary in found)
+
+
+def state_of(spark: SparkSession, path: str) -> str:
+    """A file's size and time of change, which tell whether it has been written anew."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return f"{status.getLen()}@{status.getModificationTime()}"
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file."""
     file_system, location = _locate(spark, path)

@@ -10,6 +10,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from functools import lru_cache
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from vitalstar.schema import Layout, ddl, quoted
 from vitalstar.sources import files
 
 VERSIONS = "_versions"
+# In a divided write, the struct column that holds a row meant for the other table.
+SET_ASIDE = "set_aside"
 
 _WRITE_ID = "write_id"
 _SEED_BATCH = "(seed)"
@@ -31,6 +34,7 @@ class _Version:
     layout: Layout = field(default_factory=dict)
     folders: dict[str, str] = field(default_factory=dict)
     greatest: dict[str, int] = field(default_factory=dict)
+    basis: dict[str, str] = field(default_factory=dict)
 
 
 def _version_file(path: str, number: int) -> str:
@@ -73,6 +77,14 @@ def read_published(spark: SparkSession, path: str) -> DataFrame | None:
     return _scan(spark, path, version.layout, version.folders.values())
 
 
+def published_files(spark: SparkSession, path: str) -> tuple[str, Layout] | None:
+    """A glob pattern for the current folders of the table at a path, and its layout."""
+    version = _newest_version(spark, path)
+    if not version.folders:
+        return None
+    return f"{path}/{{{','.join(version.folders.values())}}}", version.layout
+
+
 def unused_folders(spark: SparkSession, path: str) -> list[str]:
     """The folders of superseded and stopped writes, which may be expired while no job runs."""
     in_use = {folder.split("/")[0] for folder in _newest_version(spark, path).folders.values()}
@@ -122,6 +134,10 @@ class _VersionedTable:
             return version.greatest.get(key_column, 0)
         return max(seed.agg(F.max(key_column)).first()[0] or 0, 0)
 
+    def folders(self) -> dict[str, str]:
+        """The folder of each partition or batch. It changes whenever that one is rewritten."""
+        return self._version().folders
+
     def _version(self) -> _Version:
         return _newest_version(self.spark, self.path)
 
@@ -131,10 +147,12 @@ class _VersionedTable:
     def _scan(self, *folders: str) -> DataFrame:
         return _scan(self.spark, self.path, self.layout, folders)
 
+    def _casts(self) -> list[str]:
+        return [f"CAST({quoted(c)} AS {kind}) AS {quoted(c)}" for c, kind in self.layout.items()]
+
     def _write(self, rows: DataFrame, version: _Version) -> tuple[str, int]:
         """Write rows to a new folder, note their keys in ``version``; return folder and count."""
-        casts = [f"CAST({quoted(c)} AS {kind}) AS {quoted(c)}" for c, kind in self.layout.items()]
-        rows = rows.selectExpr(*casts)
+        rows = rows.selectExpr(*self._casts())
         if self.partition_by:
             # Unlike a repartition, a rebalance splits a month that holds much of the table.
             rows = rows.hint("rebalance", *self.partition_by)
@@ -157,29 +175,44 @@ class _VersionedTable:
 class Table(_VersionedTable):
     """A table that is rewritten, either whole or partition by partition."""
 
-    def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> int:
+    def replace(
+        self,
+        rows: DataFrame,
+        check: Callable[[DataFrame], None] | None = None,
+        basis: dict[str, str] | None = None,
+    ) -> int:
         """Make ``rows`` the whole table and return their number.
 
         ``check`` is given the written rows first. If it raises, the table stays as it was.
+        ``basis`` is a note of what the rows were computed from.
         """
         version = self._version()
         folder, count = self._write(rows, version)
         if check:
             check(self._scan(folder))
-        version.folders = self._partitions(folder)
+        version.folders, version.basis = self._partitions(folder), basis or {}
         self._publish(version)
         return count
 
-    def merge_into(self, partitions: Column, merge: Callable[[DataFrame], DataFrame]) -> None:
+    def basis(self) -> dict[str, str]:
+        """The note that the table was last replaced with."""
+        return self._version().basis
+
+    def merge_into(
+        self, partitions: Column, merge: Callable[[DataFrame], DataFrame], *, removes: bool = False
+    ) -> None:
         """Rewrite only the partitions that meet a condition; the others keep their files.
 
         ``merge`` is given their rows and returns them updated, with any new rows of the same
-        partitions. A table that is still its seed passes all rows, and so gets its own copy.
+        partitions. If it ``removes`` rows, a partition that it leaves empty goes too. A table that
+        is still its seed passes all rows, and so gets its own copy.
         """
         version = self._version()
         stored = self._unwritten_seed(version)
         if stored is None:
             stored = self._scan(*version.folders.values()).where(partitions)
+            for row in stored.select(*self.partition_by).distinct().collect() if removes else ():
+                del version.folders["".join(f"/{name}={row[name]}" for name in self.partition_by)]
         folder, _ = self._write(merge(stored), version)
         version.folders.update(self._partitions(folder))
         self._publish(version)
@@ -199,6 +232,31 @@ class BatchTable(_VersionedTable):
         stored = self._version().folders.get(batch_id)
         return self._scan(stored).count() if stored else self.replace_batch(rows, batch_id)
 
+    def append_divided(self, rows: DataFrame, batch_id: str, other: Self) -> tuple[int, int]:
+        """Add a batch to two tables from one pass over it, once. Return the count of each.
+
+        A row whose ``SET_ASIDE`` struct is not null goes to the other table, as that struct.
+        """
+        version = self._version()
+        if batch_id in version.folders:
+            return self.read_batch(batch_id).count(), other.read_batch(batch_id).count()
+        own, aside, written = uuid.uuid4().hex, uuid.uuid4().hex, Observation()
+        route = f"IF({SET_ASIDE} IS NULL, '{own}', '{aside}') AS {_WRITE_ID}"
+        levels = (_WRITE_ID, *self.partition_by)
+        routed = rows.selectExpr(*self._casts(), SET_ASIDE, route).hint("rebalance", *levels)
+        routed = routed.observe(written, F.count_if(F.isnull(SET_ASIDE)).alias("kept"))
+        routed.write.mode("append").partitionBy(*levels).parquet(self.path)
+
+        others = [f"{_WRITE_ID}={aside}"]
+        found = [folder for folder in others if files.exists(self.spark, f"{self.path}/{folder}")]
+        nested = _scan(self.spark, self.path, {SET_ASIDE: f"struct<{ddl(other.layout)}>"}, found)
+        set_aside = other.append(nested.select(f"{SET_ASIDE}.*"), batch_id)
+        if not written.get["kept"]:
+            return self.replace_batch(self._scan(), batch_id), set_aside
+        version.folders[batch_id] = f"{_WRITE_ID}={own}"
+        self._publish(version)
+        return written.get["kept"], set_aside
+
     def replace_batch(self, rows: DataFrame, batch_id: str) -> int:
         """Add a batch in place of any earlier one of that name, and return its row count."""
         version = self._version()

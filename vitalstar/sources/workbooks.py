@@ -1,31 +1,31 @@
 """Spreadsheets as a distributed source.
 
 A table of deliveries holds one file per row. Tasks only unpack the cells of their own files;
-typing, checking and counting them is left to Spark. A compressed sheet cannot be split, but the
-file formats bound it at 1,048,576 rows.
+typing, checking and counting them is left to Spark. A compressed sheet cannot be split, so a task
+holds the cells of one sheet at a time, as compact Arrow columns.
 """
 
 import struct
 import sys
 import zipfile
 import zlib
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import batched
-from typing import Any
 from xml.etree.ElementTree import ParseError
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from vitalstar.functions import headers
-from vitalstar.schema import Layout, ddl
 from vitalstar.sources import files, xls, xlsx
-from vitalstar.sources.tables import find_table
+from vitalstar.sources.tables import find_table, read_table
 
 # The unpacking code travels with its tasks, so executors need not have the package installed.
 for _module in (headers, xls, xlsx, sys.modules[__name__]):
@@ -33,17 +33,25 @@ for _module in (headers, xls, xlsx, sys.modules[__name__]):
 
 # The options that make Spark's file sources find the spreadsheets below a folder.
 SPREADSHEET_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{xls,xlsx,XLS,XLSX}"}
-SHEET_RECORD: Layout = {
-    "error": "string",
-    "num_rows": "bigint",
-    "headers": "array<struct<column_no: int, header: string, name: string>>",
-    "row_no": "int",
-    "texts": "array<string>",
-    "numeric": "array<boolean>",
-}
-
-_MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
-_RECORDS_PER_BATCH = 4096
+# The feed of each table of deliveries. Of two otherwise equal lines, the later feed's is the newer.
+FEEDS = {"report_workbooks": 0, "next_day_workbooks": 0, "legacy_workbooks": 1}
+
+_RECORD = pa.schema(
+    {
+        "error": pa.string(),
+        "num_rows": pa.int64(),
+        "headers": pa.list_(
+            pa.struct({"column_no": pa.int32(), "header": pa.string(), "name": pa.string()})
+        ),
+        "row_no": pa.int32(),
+        "texts": pa.list_(pa.string()),
+        "numeric": pa.list_(pa.bool_()),
+    }
+)
+_CELL = pa.schema(
+    {"row_no": pa.int32(), "column_no": pa.int32(), "text": pa.string(), "numeric": pa.bool_()}
+)
+_CELLS_PER_BATCH = 1 << 16
 # What a truncated, encrypted or foreign file makes the unpacking code raise.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -58,18 +66,26 @@ _DAMAGE = (
     ValueError,
 )
 
-_Sheet = dict[int, dict[int, tuple[str, bool]]]
 
+def read_deliveries(
+    spark: SparkSession, source: str, tables: Sequence[str] = ("report_workbooks",)
+) -> DataFrame:
+    """The files to extract: ``feed``, ``file_id``, ``source_file``, ``received_at``, ``workbook``.
 
-def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
-    """The files to extract, as ``file_id``, ``source_file``, ``received_at`` and ``workbook``.
-
-    ``source`` is a folder with a ``report_workbooks`` table, or a spreadsheet file, a folder of
-    them or a glob pattern.
+    ``source`` is a folder with at least one of the ``tables``, or a spreadsheet file, a folder of
+    them or a glob pattern. ``stored_in`` is the file that holds a delivery's bytes. A condition
+    on it keeps Spark from opening any other.
     """
     is_folder = files.is_folder(spark, source)
-    deliveries = find_table(spark, source, "report_workbooks") if is_folder else None
-    return _loose_files(spark, source) if deliveries is None else _shared_out(deliveries)
+    found = [name for name in tables if is_folder and find_table(spark, source, name) is not None]
+    if not found:
+        return _loose_files(spark, source)
+    stored_in = F.col("_metadata.file_path").alias("stored_in")
+    feeds = [
+        read_table(spark, source, name).select("*", stored_in, F.lit(FEEDS[name]).alias("feed"))
+        for name in found
+    ]
+    return _shared_out(reduce(DataFrame.unionByName, feeds))
 
 
 def _shared_out(deliveries: DataFrame) -> DataFrame:
@@ -103,6 +119,8 @@ def as_deliveries(found: DataFrame) -> DataFrame:
         F.col("path").alias("source_file"),
         F.timestamp_add("MICROSECOND", since_epoch, epoch).alias("received_at"),
         F.col("content").alias("workbook"),
+        F.col("_metadata.file_path").alias("stored_in"),
+        F.lit(0).alias("feed"),
     )
 
 
@@ -120,57 +138,69 @@ def read_sheets(
     binary .xls files are readable too.
     """
     carried = deliveries.drop("workbook").schema
-    record = StructType.fromDDL(ddl(SHEET_RECORD))
-    arrow_record = to_arrow_schema(record)
     names = None if wanted is None else headers.column_names(wanted)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            records = (
-                (index, fields)
-                for index, content in enumerate(batch.column("workbook"))
-                for fields in _sheet_records(content.as_py(), names, legacy)
-            )
-            for chunk in batched(records, _RECORDS_PER_BATCH):
-                indices, fields = zip(*chunk)
-                left = batch.drop_columns(["workbook"]).take(list(indices))
-                right = pa.RecordBatch.from_pylist(fields, arrow_record)
-                columns = left.columns + right.columns
-                yield pa.RecordBatch.from_arrays(columns, left.column_names + right.column_names)
-
-    return deliveries.mapInArrow(unpack, StructType(carried.fields + record.fields))
-
-
-def _first_sheet(content: bytes | None, legacy: bool) -> _Sheet:
+            files_of_batch = batch.drop_columns(["workbook"])
+            for index, content in enumerate(batch["workbook"]):
+                for right in _sheet_records(content.as_py(), names, legacy):
+                    left = files_of_batch.take(np.full(len(right), index))
+                    titles = left.column_names + right.column_names
+                    yield pa.RecordBatch.from_arrays(left.columns + right.columns, titles)
+
+    return deliveries.mapInArrow(unpack, StructType([*carried, *from_arrow_schema(_RECORD)]))
+
+
+def _first_sheet(content: bytes | None, legacy: bool) -> pa.Table:
+    """The cells by row and column. Of two at one address, the later one comes last."""
     if not content:
         raise ValueError("the file is empty")
     reader = xls.cells if legacy and content.startswith(xls.SIGNATURE) else xlsx.cells
-    sheet: _Sheet = defaultdict(dict)
-    for row_no, column_no, text, numeric in reader(content):
-        if not (0 < row_no <= _MAX_ROWS and 0 < column_no <= _MAX_COLUMNS):
-            raise ValueError("a cell lies outside the sheet")
-        sheet[row_no][column_no] = (text, numeric)
-    return sheet
+    chunks = batched(reader(content), _CELLS_PER_BATCH)
+    parts = [pa.record_batch(list(zip(*chunk)), schema=_CELL) for chunk in chunks]
+    cells = pa.Table.from_batches(parts, _CELL)
+    if any((cells[number].to_numpy() < 1).any() for number in ("row_no", "column_no")):
+        raise ValueError("a cell has no valid address")
+    return cells.sort_by([("row_no", "ascending"), ("column_no", "ascending")])
 
 
 def _sheet_records(
     content: bytes | None, wanted_names: list[str] | None, legacy: bool
-) -> Iterator[dict[str, Any]]:
+) -> Iterator[pa.RecordBatch]:
     """The records of one file. The sheet is read to its end first, so a damaged one gives none."""
     try:
-        sheet = _first_sheet(content, legacy)
+        cells = _first_sheet(content, legacy)
     except _DAMAGE as damage:
-        yield {"error": f"{type(damage).__name__}: {damage}"}
+        yield pa.RecordBatch.from_pylist([{"error": f"{type(damage).__name__}: {damage}"}], _RECORD)
         return
-    titles = {column_no: text for column_no, (text, _) in sorted(sheet.pop(1, {}).items())}
+    starts = np.flatnonzero(np.diff(cells["row_no"].to_numpy(), prepend=1, append=0))
+    titles = {cell["column_no"]: cell["text"] for cell in cells[: starts[0]].to_pylist()}
     names = headers.column_names(titles.values())
     described = list(zip(titles, titles.values(), names))
-    yield {"num_rows": len(sheet), "headers": described, "texts": [], "numeric": []}
+    summary = {"num_rows": len(starts) - 1, "headers": described, "texts": [], "numeric": []}
+    yield pa.RecordBatch.from_pylist([summary], _RECORD)
     if wanted_names == []:
         return
     by_name = dict(zip(names, titles))
     columns = [by_name.get(name) for name in (names if wanted_names is None else wanted_names)]
-    for row_no, row in sheet.items():
-        picked = [row.get(column_no, (None, False)) for column_no in columns]
-        texts, numeric = zip(*picked) if picked else ((), ())
-        yield {"row_no": row_no, "headers": [], "texts": texts, "numeric": numeric}
+    step = _CELLS_PER_BATCH // (len(columns) + 1) + 1
+    for first in range(0, len(starts) - 1, step):
+        bounds = starts[first : first + step + 1]
+        yield _row_records(cells[bounds[0] : bounds[-1]], columns)
+
+
+def _row_records(cells: pa.Table, columns: list[int | None]) -> pa.RecordBatch:
+    """One record for each row of the cells, with an element for each of the given columns."""
+    row_numbers, rows = np.unique(cells["row_no"].to_numpy(), return_inverse=True)
+    places = pc.index_in(cells["column_no"], pa.array(columns, pa.int32()))
+    # The cells of all other columns land in one more place, which is then cut off.
+    grid = np.full((len(row_numbers), len(columns) + 1), -1)
+    grid[rows, places.fill_null(len(columns)).to_numpy()] = np.arange(len(cells))
+    chosen = grid[:, :-1].ravel()
+    picked = cells.take(pa.array(chosen, mask=chosen < 0))
+    offsets = np.arange(len(row_numbers) + 1, dtype=np.int32) * len(columns)
+    values = picked["text"], picked["numeric"].fill_null(False)
+    lists = [pa.ListArray.from_arrays(offsets, column.combine_chunks()) for column in values]
+    nulls, no_headers = [None] * len(row_numbers), [[]] * len(row_numbers)
+    return pa.record_batch([nulls, nulls, no_headers, row_numbers, *lists], schema=_RECORD)

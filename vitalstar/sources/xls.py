@@ -6,20 +6,22 @@ This covers what Excel 97 to 2003 write: BIFF8 records ([MS-XLS]) in a compound
 import io
 import struct
 from collections.abc import Iterator, Sequence
+from decimal import Decimal
 
 SIGNATURE = bytes.fromhex("d0cf11e0a1b11ae1")
 
 _BOF, _EOF, _CONTINUE, _FILEPASS, _BOUNDSHEET, _SST = 0x809, 0x0A, 0x3C, 0x2F, 0x85, 0xFC
 _LABELSST, _LABEL, _NUMBER, _RK, _MULRK = 0xFD, 0x204, 0x203, 0x27E, 0xBD
-_BOOLERR, _FORMULA, _STRING = 0x205, 0x06, 0x207
+_RSTRING, _BOOLERR, _FORMULA, _STRING = 0xD6, 0x205, 0x06, 0x207
 _BIFF8 = b"\x00\x06"
-_TRUTH = ("FALSE", "TRUE")
+_FREE = -1
 
 
 def cells(content: bytes) -> Iterator[tuple[int, int, str, bool]]:
     """Row number, column number, text and numeric flag of each non-empty cell.
 
-    The format stores numbers in binary, so they are given in their shortest decimal spelling.
+    The format stores numbers in binary, so they are given in their shortest decimal spelling,
+    without an exponent. True and false are the numbers 1 and 0.
     """
     stream = _workbook_stream(content)
     if stream[4:6] != _BIFF8:
@@ -36,7 +38,7 @@ def cells(content: bytes) -> Iterator[tuple[int, int, str, bool]]:
             shared = [texts.string() for _ in range(texts.integer(4))]
     for row, column, value in _values(stream, sheet_offsets[0], shared):
         if isinstance(value, float):
-            yield row + 1, column + 1, repr(value).removesuffix(".0"), True
+            yield row + 1, column + 1, f"{Decimal(repr(value + 0.0)):f}".removesuffix(".0"), True
         elif value:
             yield row + 1, column + 1, value, False
 
@@ -55,12 +57,12 @@ def _values(
                 yield row, column + step, _packed_number(struct.unpack_from("<i", body, start)[0])
         elif kind == _NUMBER or (kind == _FORMULA and body[12:14] != b"\xff\xff"):
             yield row, column, struct.unpack_from("<d", body, 6)[0]
-        elif kind == _LABEL:
+        elif kind in (_LABEL, _RSTRING):
             yield row, column, _TextReader(pieces, skip=6).string()
         elif kind == _BOOLERR and not body[7]:
-            yield row, column, _TRUTH[body[6]]
+            yield row, column, float(body[6] != 0)
         elif kind == _FORMULA and body[6] == 1:
-            yield row, column, _TRUTH[body[8]]
+            yield row, column, float(body[8] != 0)
         elif kind == _FORMULA:
             formula_cell = (row, column)
         elif kind == _STRING:
@@ -146,6 +148,8 @@ def _workbook_stream(content: bytes) -> bytes:
         *listed, more = sector(more)
         table_sectors += listed
     table = [link for number in table_sectors if number >= 0 for link in sector(number)]
+    if any(link != _FREE for link in table[-(-len(sectors) // sector_size) :]):
+        raise ValueError("the compound file is cut short")
     directory = _chain(sectors, sector_size, table, directory_start)
     entries = list(struct.iter_unpack("<64sH50xiI4x", directory))
     named = [e for e in entries if e[0][: e[1]].decode("utf-16-le").lower() == "workbook\0"]
@@ -153,10 +157,14 @@ def _workbook_stream(content: bytes) -> bytes:
         raise ValueError("the compound file holds no Excel 97 workbook")
     start, size = named[0][2:]
     if size >= small_limit:
-        return _chain(sectors, sector_size, table, start)[:size]
-    small_sectors = memoryview(_chain(sectors, sector_size, table, entries[0][2]))
-    links = struct.iter_unpack("<i", _chain(sectors, sector_size, table, small_table_start))
-    return _chain(small_sectors, 1 << content[32], [link for (link,) in links], start)[:size]
+        stream = _chain(sectors, sector_size, table, start)
+    else:
+        small_sectors = memoryview(_chain(sectors, sector_size, table, entries[0][2]))
+        links = struct.iter_unpack("<i", _chain(sectors, sector_size, table, small_table_start))
+        stream = _chain(small_sectors, 1 << content[32], [link for (link,) in links], start)
+    if len(stream) < size:
+        raise ValueError("the workbook is cut short")
+    return stream[:size]
 
 
 def _chain(sectors: memoryview, size: int, table: Sequence[int], number: int) -> bytes:
