@@ -10,11 +10,13 @@ from tests.support.compare import rows_of
 from tests.support.tables import check, delivery, job_run, report, write_table
 from tests.support.workbooks import report_workbook
 from vitalstar import streaming
+from vitalstar.plans.layers import bronze_load
 from vitalstar.plans.warehouse import Warehouse
 from vitalstar.schema import BANDS
-from vitalstar.streaming.dedup import thin_out
+from vitalstar.sources.tables import read_table
+from vitalstar.streaming.dedup import first_copies
 from vitalstar.streaming.incremental import start_workbook_ingest
-from vitalstar.streaming.runner import watch_inbox
+from vitalstar.streaming.runner import arrivals, start, watch_inbox
 
 EARLY = BANDS[0]
 
@@ -115,10 +117,33 @@ def test_a_copy_years_later_is_dropped_but_a_correction_passes(feed):
     assert rows_of(feed.catch_up(streaming.stream_dedup_reports), "report_id") == [(1,), (3,)]
 
 
-def test_the_copies_of_a_hot_key_are_thinned_out_before_the_shuffle(spark):
-    rows = spark.range(9000, numPartitions=3).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
-    copies = dict(thin_out(rows, "key").groupBy("key").count().collect())
-    assert copies == {key: 1 for key in range(9000) if key % 3} | {0: 3}
+def test_copies_are_thinned_out_before_the_shuffle_without_python(spark, data_dir, capsys):
+    reports = [report(n, deces_geu=str(n if n % 3 else 0)) for n in range(90)]
+    copies = first_copies(read_table(spark, data_dir(raw_reports=reports), "raw_reports"))
+    copies.explain()
+    plan = capsys.readouterr().out
+    assert "partial_min" in plan and "Python" not in plan and "Arrow" not in plan
+    assert sorted(rows_of(copies, "report_id")) == [(n,) for n in range(90) if n % 3 or not n]
+
+
+@pytest.mark.parametrize("source", ["single file", "warehouse"])
+def test_a_restart_takes_up_what_a_file_or_a_warehouse_has_gained(feed, tmp_path, source):
+    folder = feed.inbox if source == "single file" else tmp_path / "tables"
+    for reports in (1, 3, 3):
+        write_table(folder / "raw_reports.parquet", "raw_reports", map(report, range(reports)))
+        if source == "warehouse":
+            bronze_load(feed.spark, str(folder), str(feed.inbox))
+        assert rows_of(feed.catch_up(streaming.stream_quality_metrics), "reports") == [(reports,)]
+
+
+def test_a_micro_batch_is_bounded_by_bytes(feed):
+    for report_id in range(12):
+        feed.land("raw_reports", report(report_id))
+    limit = 2 * max(file.stat().st_size for file in feed.inbox.glob("*/*.parquet"))
+    sizes, stream = [], arrivals(feed.warehouse, str(feed.inbox), "raw_reports", max_bytes=limit)
+    query = start(stream, feed.warehouse, "sizes", lambda rows, _: sizes.append(rows.count()))
+    query.awaitTermination()
+    assert sizes == [2] * 6
 
 
 def test_a_displaced_report_leaves_its_region_total(feed):

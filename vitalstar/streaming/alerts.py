@@ -1,62 +1,52 @@
 """Alerts for failed quality checks, matched to their runs as both arrive."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitalstar.functions.periods import seconds_between
+from vitalstar.operators.merge import absent_from, union_all
 from vitalstar.plans.monitoring.runs import SERVICE_SECONDS
 from vitalstar.plans.warehouse import Warehouse
-from vitalstar.sources import files
-from vitalstar.streaming.runner import STATE_ON_DISK, arrivals, start
+from vitalstar.sources.scratch import materialize
+from vitalstar.streaming.runner import arrivals, start
 
+_RUN = {"run_id": "string", "job_name": "string", "run_status": "string"}
+_CHECK = {"check_id": "string", "run_id": "string", "check_name": "string"}
 
-def failed_checks_of_runs(runs: DataFrame, checks: DataFrame, salts: int) -> DataFrame:
-    """The failed checks made within their run's service window, for two tables or two streams.
 
-    Streaming joins are not split adaptively. So the checks of a run are spread over ``salts``
-    keys, each with a copy of the run, and one run with very many checks fills no single task.
-    """
-    failed = checks.where("NOT check_passed AND check_timestamp IS NOT NULL").select(
-        "check_id",
-        "run_id",
-        "check_name",
-        "check_timestamp",
-        F.pmod(F.hash("check_id"), F.lit(salts)).alias("salt"),
-    )
-    every_salt = F.explode(F.lit(list(range(salts)))).alias("salt")
-    started = runs.select("run_id", "job_name", "run_status", "start_time", every_salt)
+def _within_service_window(runs: DataFrame, checks: DataFrame) -> DataFrame:
     seconds = seconds_between(F.col("start_time"), F.col("check_timestamp"))
-    return (
-        failed.join(started, ["run_id", "salt"])
-        .where(seconds.between(0, SERVICE_SECONDS))
-        .withColumn("seconds_after_start", F.floor(seconds).cast("bigint"))
-        .select("check_id", "run_id", "check_name", "job_name", "run_status", "seconds_after_start")
-    )
-
-
-def _salts(warehouse: Warehouse) -> int:
-    """Enough salts to level a run with a third of all checks over the cores, within reason.
-
-    The stored state is keyed by salt, so the number is chosen once and kept with the checkpoint.
-    """
-    spark, choice = warehouse.spark, warehouse.path("_checkpoints/check_alerts_salts.json")
-    wanted = math.ceil(spark.sparkContext.defaultParallelism / 3)
-    return files.remembered(spark, choice, lambda: min(max(wanted, 2), 64))
+    matches = checks.join(runs, "run_id").where(seconds.between(0, SERVICE_SECONDS))
+    return matches.withColumn("seconds_after_start", F.floor(seconds))
 
 
 def start_check_alerts(
     runs: DataFrame, checks: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Append each failed check to the table ``check_alerts`` once its run has arrived too."""
-    matches = failed_checks_of_runs(runs, checks, _salts(warehouse))
-    table = warehouse.batches("check_alerts", dict(matches.dtypes))
-    table.create()
-    return start(
-        matches, warehouse, "check_alerts", table.replace_batch, every=every, settings=STATE_ON_DISK
-    )
+    """Append each failed check to the table ``check_alerts`` once its run has arrived too.
+
+    Either may be any amount late. Runs, as first seen, and the checks that still wait for theirs
+    are kept in tables. Each batch is thus an ordinary join, whose hot runs Spark can split.
+    """
+    seen = warehouse.batches("check_alert_runs", {**_RUN, "start_time": "timestamp_ntz"})
+    waiting = warehouse.table("check_alert_queue", {**_CHECK, "check_timestamp": "timestamp_ntz"})
+    alerts = warehouse.batches("check_alerts", {**_CHECK, **_RUN, "seconds_after_start": "bigint"})
+    alerts.create()
+
+    def match(rows: DataFrame, batch_id: str) -> None:
+        """Each write may be replayed, and the checks leave the queue only after their alerts."""
+        rows = materialize(rows, "runs-and-checks")
+        new_runs = rows.where("check_id IS NULL").dropDuplicates(["run_id"])
+        seen.append(absent_from(seen.read(), new_runs, ["run_id"]), batch_id)
+        new_checks = rows.where("check_id IS NOT NULL").select(*waiting.layout)
+        pending = waiting.read().unionByName(new_checks)
+        alerts.append(_within_service_window(seen.read(), pending), batch_id)
+        waiting.replace(absent_from(seen.read(), pending, ["run_id"]).distinct())
+
+    failed = checks.where("NOT check_passed AND run_id IS NOT NULL AND check_timestamp IS NOT NULL")
+    both = union_all([runs.select(*seen.layout), failed.select(*waiting.layout)])
+    return start(both, warehouse, "check_alerts", match, every=every)
 
 
 def stream_run_check_join(

@@ -1,40 +1,34 @@
 """Dropping re-sent reports from a stream while corrections pass."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vitalstar.functions.periods import month_key
+from vitalstar.operators.merge import absent_from
+from vitalstar.plans.layers.latest import months_of
 from vitalstar.plans.layers.silver import accepted
-from vitalstar.plans.warehouse import Warehouse
+from vitalstar.plans.warehouse import BY_MONTH, Warehouse
 from vitalstar.schema import COUNTERS, RATE_SOURCES, SILVER_REPORT
+from vitalstar.sources.scratch import materialize
 from vitalstar.sources.store import BatchTable
-from vitalstar.streaming.runner import STATE_ON_DISK, arrivals, start
+from vitalstar.streaming.runner import arrivals, start
 
 # Two silver rows that agree in these columns are copies of one report.
 REPORT_CONTENT = ("geo_id", "periode_date", *COUNTERS, *RATE_SOURCES)
 
 
 def distinct_reports(warehouse: Warehouse) -> BatchTable:
-    """The table that holds each distinct report once."""
-    return warehouse.batches("distinct_reports", {"report_id": "bigint", **SILVER_REPORT})
-
-
-def thin_out(rows: DataFrame, key: str) -> DataFrame:
-    """Keep one row per key of each block of rows, inside the task and without any state.
-
-    A stream's ``dropDuplicates`` has no such step ahead of its shuffle, and would send every copy
-    of a much repeated report to one task.
-    """
+    """The table that holds each distinct report once, with the digest of its content."""
+    layout = {"digest": "binary", "report_id": "bigint", **SILVER_REPORT}
+    return warehouse.batches("distinct_reports", layout, BY_MONTH)
 
-    def first_of_each(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks:
-            yield block.take(pc.index_in(block[key].unique(), block[key]))
 
-    return rows.mapInArrow(first_of_each, rows.schema)
+def first_copies(raw: DataFrame) -> DataFrame:
+    """The copy with the smallest id of each distinct report. Tasks thin out their own first."""
+    digest = F.unhex(F.sha2(F.struct(*REPORT_CONTENT).cast("string"), 256)).alias("digest")
+    first = F.min(F.struct("report_id", *SILVER_REPORT)).alias("first")
+    return accepted(raw).groupBy(digest).agg(first).select("digest", "first.*")
 
 
 def start_dedup(
@@ -42,15 +36,17 @@ def start_dedup(
 ) -> StreamingQuery:
     """Append the first copy of each distinct report in a stream of raw reports.
 
-    A copy may come at any later time, so every report is remembered, by its 32-byte digest.
+    A copy may come at any later time. The stream keeps no state for that: each batch is compared
+    with the stored digests of its own months.
     """
-    digest = F.unhex(F.sha2(F.struct(*REPORT_CONTENT).cast("string"), 256))
     table = distinct_reports(warehouse)
-    silver = accepted(reports).select(*table.layout, digest.alias("digest"))
-    unseen = thin_out(silver, "digest").dropDuplicates(["digest"])
-    return start(
-        unseen, warehouse, "dedup", table.replace_batch, every=every, settings=STATE_ON_DISK
-    )
+
+    def append_unseen(rows: DataFrame, batch_id: str) -> None:
+        arrived = materialize(first_copies(rows), "first-copies")
+        known = table.read().where(month_key().isin(months_of(arrived)))
+        table.append(absent_from(known, arrived, ["digest"]), batch_id)
+
+    return start(reports, warehouse, "dedup", append_unseen, every=every)
 
 
 def stream_dedup_reports(

@@ -117,7 +117,7 @@ def stream_workbook_ingest(
     if source:
         deliveries = watch_inbox(spark, source)
     else:
-        deliveries = arrivals(warehouse, data_dir, "report_workbooks")
+        deliveries = arrivals(warehouse, data_dir, "report_workbooks").withColumn("feed", F.lit(0))
     ingest = start_workbook_ingest(deliveries, warehouse, clock=lambda: run.time, legacy=legacy)
     ingest.awaitTermination()
     return receipts(warehouse)

@@ -1,89 +1,85 @@
 """Reading a table as a stream of files, and running a query with its checkpoint."""
 
-import math
-import uuid
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from vitalstar.operators.merge import absent_from
 from vitalstar.plans.warehouse import Warehouse
-from vitalstar.schema import TABLES, ddl
-from vitalstar.session import is_local
+from vitalstar.schema import TABLES, Layout, ddl
+from vitalstar.session import is_local, overridden
 from vitalstar.sources import files
-from vitalstar.sources.tables import read_table
+from vitalstar.sources.store import published_files
+from vitalstar.sources.tables import origin_of, read_table
 from vitalstar.sources.workbooks import SPREADSHEET_FILES, as_deliveries
 
-# State that is never evicted must not live on the heap; only its changes go to the checkpoint.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# The most bytes of files in one micro-batch, for each core of the cluster.
+BATCH_BYTES_PER_CORE = 256 << 20
+
+# A smaller backlog is still cut up, so that a stop loses only a part of the work.
+_BACKLOG_SHARE = 0.4
 # By default Spark ignores a file that is a week older than the newest one it has seen.
 _ANY_AGE = {"maxFileAge": "36500d"}
 
 
 def watch(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, table: str | Layout, max_bytes: int | None = None
 ) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with a table's declared schema."""
-    reader = spark.readStream.schema(ddl(TABLES[table]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.options(**_ANY_AGE).parquet(folder)
+    """The Parquet files that land in a folder, as a stream with a table's declared schema.
+
+    A micro-batch holds at most ``max_bytes`` of them, or one file if that is larger.
+    """
+    reader = spark.readStream.schema(ddl(TABLES[table] if isinstance(table, str) else table))
+    limit = max_bytes or _batch_bytes(spark)
+    return reader.options(**_ANY_AGE, maxBytesPerTrigger=limit).parquet(folder)
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
 def watch_inbox(spark: SparkSession, folder: str) -> DataFrame:
     """The spreadsheets that are moved into a folder, as a stream of deliveries."""
     columns = "path string, modificationTime timestamp, length bigint, content binary"
     reader = spark.readStream.format("binaryFile").schema(columns)
+    reader = reader.option("maxBytesPerTrigger", _batch_bytes(spark))
     return as_deliveries(reader.options(**SPREADSHEET_FILES, **_ANY_AGE).load(folder))
 
 
-def arrivals(warehouse: Warehouse, data_dir: str, table: str, batches: int = 3) -> DataFrame:
-    """The files that ``<table>.parquet`` holds now, as a stream of about ``batches`` batches.
+def arrivals(
+    warehouse: Warehouse, data_dir: str, table: str, max_bytes: int | None = None
+) -> DataFrame:
+    """A table as it is now, as a stream in batches of at most ``max_bytes``.
 
-    A folder is read where it is, so the next run takes up the files that have landed since. A
-    single file cannot be streamed, and is first split into a folder inside the warehouse.
+    The next run takes up exactly the rows that have been added since.
     """
-    spark, folder = warehouse.spark, f"{data_dir}/{table}.parquet"
-    if not files.is_folder(spark, folder):
-        folder = _split(warehouse, read_table(spark, data_dir, table), table, batches)
-    backlog = files.count(spark, f"{folder}/[!_.]*")
-    return watch(spark, folder, table, files_per_batch=math.ceil(backlog / batches))
-
-
-def _split(warehouse: Warehouse, rows: DataFrame, table: str, batches: int) -> str:
-    """The folder of a table's split copy. A restart finds the copy that its checkpoint knows."""
     spark = warehouse.spark
+    pattern, layout = _files_of(warehouse, data_dir, table)
+    share = int(files.size(spark, pattern) * _BACKLOG_SHARE) + 1
+    return watch(spark, pattern, layout, min(share, max_bytes or _batch_bytes(spark)))
 
-    def write_copy() -> str:
-        copy = f"_landing/{table}-{uuid.uuid4().hex}"
-        pieces = batches * spark.sparkContext.defaultParallelism
-        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces))
-        writer.parquet(warehouse.path(copy))
-        return copy
 
-    pointer = warehouse.path(f"_landing/{table}.json")
-    return warehouse.path(files.remembered(spark, pointer, write_copy))
+def _files_of(warehouse: Warehouse, data_dir: str, table: str) -> tuple[str, Layout]:
+    """Where a table's files are. Published batches and folders are read where they lie.
 
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+    A single file cannot be streamed. Whenever it has changed, its rows with a new id are copied
+    to a table inside the warehouse.
+    """
+    spark, path, layout = warehouse.spark, f"{data_dir}/{table}.parquet", TABLES[table]
+    if published := published_files(spark, f"{data_dir}/{table}"):
+        return published
+    if files.is_folder(spark, path):
+        return path, layout
+    is_file = files.exists(spark, path)
+    if not is_file and (origin := origin_of(spark, data_dir)):
+        return _files_of(warehouse, origin, table)
+    rows, identifier = read_table(spark, data_dir, table), next(iter(layout))
+    landing = warehouse.batches(f"_landing/{table}", layout)
+    new = absent_from(landing.read(), rows, [identifier])
+    pieces = new.repartitionByRange(3 * spark.sparkContext.defaultParallelism, identifier)
+    landing.append(pieces, files.state_of(spark, path) if is_file else "declared")
+    return published_files(spark, landing.path)
 
 
 def _state_partitions(spark: SparkSession) -> dict[str, str]:
@@ -101,13 +97,11 @@ def start(
     *,
     every: str | None = None,
     output_mode: str = "append",
-    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Hand each micro-batch to ``store`` with a batch id that is the same when it is replayed.
 
     The checkpoint is kept in the warehouse under ``name``, and a later start resumes from it.
     The query runs at intervals such as ``every="1 hour"``, or else until it has caught up.
-    ``settings`` hold for this query alone.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
@@ -116,5 +110,5 @@ def start(
         .option("checkpointLocation", warehouse.path(f"_checkpoints/{name}"))
         .trigger(**trigger)
     )
-    with _settings(warehouse.spark, {**_state_partitions(warehouse.spark), **(settings or {})}):
+    with overridden(warehouse.spark, _state_partitions(warehouse.spark)):
         return writer.start()
