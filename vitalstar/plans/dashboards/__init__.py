@@ -12,6 +12,7 @@ from vitalstar.plans.dashboards.causes import (
 from vitalstar.plans.dashboards.executive import (
     anomaly_alerts,
     kpi_overview,
+    maternal_mortality_ratio,
     monthly_trend,
     neonatal_early_late_rates,
     top_regions_at_risk,
@@ -40,6 +41,7 @@ __all__ = [
     "indicator_correlations",
     "kpi_overview",
     "leading_causes_by_quarter",
+    "maternal_mortality_ratio",
     "monthly_trend",
     "neonatal_early_late_rates",
     "province_map",

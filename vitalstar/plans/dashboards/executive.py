@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitalstar.functions.numbers import mean, percent, prorate, total
+from vitalstar.functions.numbers import mean, percent, total
 from vitalstar.functions.periods import month_index
+from vitalstar.operators.cleaning import place_in
+from vitalstar.operators.columns import named
 from vitalstar.operators.outliers import EXTREME_DEVIATIONS
-from vitalstar.plans.star.joins import Star, both_kinds, deaths_by_kind, newborn_deaths
+from vitalstar.plans.layers.latest import latest
+from vitalstar.plans.layers.silver import read_admitted
+from vitalstar.plans.star.joins import Star, both_kinds, deaths_by_kind, split_by_age
 from vitalstar.schema import FACILITY
 from vitalstar.sources.tables import read_table
 
@@ -90,11 +94,31 @@ def anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neonatal_early_late_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each neonatal mortality rate into its early and late part, by the two age bands."""
-    rate, deaths = F.col("taux_mortalite_neonatale"), newborn_deaths()
-    bands = {
-        "taux_mortalite_precoce": F.col("deces_0_6_jours"),
-        "taux_mortalite_tardive": F.col("deces_7_28_jours"),
-    }
-    parts = [prorate(rate, band, deaths, "decimal(10,2)").alias(n) for n, band in bands.items()]
     facts = read_table(spark, data_dir, "neonatal_facts")
-    return facts.select("fait_id", "geo_key", "date_key", deaths.alias("total_deces"), *parts)
+    return facts.select("fait_id", "geo_key", "date_key", *named(split_by_age()))
+
+
+def maternal_mortality_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give maternal deaths per 100,000 live births by region and year, weighted by births.
+
+    Only winning reports that state their own births count. The plain mean of their stated rates,
+    in which a health post weighs as much as a hospital, stands beside the ratio.
+    """
+    figures = ("deces_maternels_total", "taux_mortalite_maternelle")
+    winners = latest(read_admitted(spark, data_dir), ("region", "annee", *figures))
+    births = read_table(spark, data_dir, "report_births").where("naissances_vivantes >= 0")
+    usable = {name: F.when(F.isnotnull("naissances_vivantes"), F.col(name)) for name in figures}
+    deaths, born = total("deces_maternels_total"), total("naissances_vivantes")
+    return (
+        winners.join(births, "report_id", "left")
+        .withColumns({**usable, "region": place_in("region")})
+        .groupBy("region", "annee")
+        .agg(
+            F.count("*").alias("reports"),
+            F.count("naissances_vivantes").alias("usable_reports"),
+            deaths.alias("deces_maternels"),
+            born.alias("naissances_vivantes"),
+            F.try_divide(deaths * 100_000.0, born).alias("ratio_pour_100k"),
+            mean("taux_mortalite_maternelle").alias("taux_declare_moyen"),
+        )
+    )
