@@ -8,17 +8,14 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from vitalstar.jobs import plain_sql
-from vitalstar.schema import TABLES
 
 
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB session with a view for each table of a data folder."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            pattern = path / "*.parquet" if path.is_dir() else path
-            connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{pattern}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        pattern = path / "*.parquet" if path.is_dir() else path
+        connection.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{pattern}')")
     return connection
 
 
