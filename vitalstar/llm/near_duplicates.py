@@ -4,9 +4,10 @@
    linked at once, and only one of them goes on.
 2. A bucket's centre is its member that shares the most buckets with others. Each document is
    compared with the best of its centres, so a group of n copies costs n comparisons.
-3. A bucket whose members are not all linked by then may hide a link that avoids the centre. Its
-   members are cut into chunks of bounded size. In each pair of chunks that could hold such a
-   link, every document in turn is the centre for those that it is not yet connected with.
+3. A bucket whose members are not all linked by then may hide a link that avoids the centre.
+   Members with too many shingles of their own can have no link, and drop out. The rest are cut
+   into chunks of bounded size. In each pair of chunks that could hold such a link, every document
+   in turn is the centre for those that it is not yet connected with.
 4. Connected components of the confirmed links are the groups.
 
 So two documents that share a bucket and are similar enough always end up in one group.
@@ -18,11 +19,11 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from vitalstar.llm.arrays import blocks, bounds_of, ranges
+from vitalstar.llm.arrays import blocks, bounds_of, owners, ranges
 from vitalstar.llm.corpus import among, broadcast_if_few, store, texts_of
 from vitalstar.llm.minhash import band_buckets, shingle_sets
 from vitalstar.operators.components import connected_components
@@ -37,7 +38,7 @@ class _Similarity:
     width: int
     threshold: Fraction
 
-    def links(self, shared: np.ndarray, sizes: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
+    def links[N: (Column, np.ndarray)](self, shared: N, sizes: N, other_sizes: N) -> N:
         """Whether sets of these sizes, with so many shingles in common, are similar enough."""
         union = sizes + other_sizes - shared
         return shared * self.threshold.denominator >= union * self.threshold.numerator
@@ -76,7 +77,8 @@ def near_duplicate_groups(
     suspects = among(texts, members).join(sketches.drop("digest"), "doc_id")
     suspects = store(suspects, "suspects")
     stars = store(_confirm(_star_edges(members), suspects, similarity), "stars")
-    tiles = _tiles(_unsettled(members, stars), chunk_shingles).join(suspects, "doc_id")
+    hopeful = _within_reach(_unsettled(members, stars), suspects, similarity)
+    tiles = _tiles(hopeful, chunk_shingles).join(suspects, "doc_id")
     further = tiles.groupBy("low", "high").applyInArrow(
         lambda tile: _link_tile(tile, similarity), "doc_id bigint, centre bigint"
     )
@@ -162,11 +164,36 @@ def _unsettled(members: DataFrame, stars: DataFrame) -> DataFrame:
     placed = placed.withColumn("star", F.coalesce("centre", "doc_id"))
     buckets = placed.groupBy("bucket").agg(
         F.max(F.struct("company", "doc_id", "star")).alias("lead"),
+        F.min("n_shingles").alias("smallest"),
         (F.min("star") < F.max("star")).alias("mixed"),
     )
     unsettled = _look_up(placed, buckets.where("mixed").drop("mixed"), "bucket")
     stray = (F.col("star") != F.col("lead.star")).alias("stray")
-    return store(unsettled.select("bucket", "doc_id", "n_shingles", "lead", stray), "unsettled")
+    described = unsettled.select("bucket", "smallest", "lead", "doc_id", "n_shingles", stray)
+    return store(described, "unsettled")
+
+
+def _within_reach(unsettled: DataFrame, suspects: DataFrame, similarity: _Similarity) -> DataFrame:
+    """The members that could be linked in their bucket, given the shingles that only they have.
+
+    This settles copies that were edited too much, and texts that merely share a passage, in linear
+    time. They would otherwise be compared with everything else in their buckets.
+    """
+
+    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "text"):
+            sets = shingle_sets(block["text"], similarity.width)
+            shingles, first, count = np.unique(sets.shingles, return_index=True, return_counts=True)
+            ids = block["doc_id"].take(owners(sets.bounds)[first])
+            yield pa.record_batch({"shingle": shingles.view(np.int64), "doc_id": ids, "n": count})
+
+    texts = among(suspects, unsettled).select("doc_id", "text")
+    held = texts.mapInArrow(holders, "shingle bigint, doc_id bigint, n bigint").groupBy("shingle")
+    alone = held.agg(F.sum("n").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
+    counted = unsettled.join(alone.groupBy("doc_id").count(), "doc_id", "left").fillna(0, "count")
+    common = F.col("n_shingles") - F.col("count")
+    at_best = similarity.links(common, F.col("n_shingles"), F.greatest("smallest", common))
+    return store(counted.where(at_best).drop("smallest", "count"), "hopeful")
 
 
 def _tiles(unsettled: DataFrame, chunk_shingles: int) -> DataFrame:
