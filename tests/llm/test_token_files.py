@@ -2,8 +2,10 @@
 
 import shutil
 import zlib
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -43,7 +45,9 @@ def large_block():
 @pytest.fixture(scope="module")
 def odd_dataset(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("tokens"))
-    write_token_files(with_clashes(documents(spark, ODD_ROWS)), folder, end_id=0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    write_token_files(with_clashes(documents(session, ODD_ROWS)), folder, end_id=0)
     return folder
 
 
@@ -91,6 +95,12 @@ def test_odd_documents_come_back_whole_or_by_range(spark, odd_dataset):
     assert read_token_files(spark, odd_dataset, (100, 200)).isEmpty()
 
 
+def test_the_files_follow_each_other_by_id(odd_dataset):
+    parts = sorted(Path(odd_dataset).glob("blocks/part=*/*.parquet"))
+    blocks = [ids for file in parts for ids in pq.ParquetFile(file).read()["doc_ids"].to_pylist()]
+    assert len(parts) > 1 and sum(blocks, []) == list(standing(ODD_ROWS))
+
+
 def test_a_dataset_is_never_overwritten(spark, odd_dataset):
     with pytest.raises(FileExistsError):
         write_token_files(documents(spark, []), odd_dataset, end_id=0)

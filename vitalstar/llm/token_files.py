@@ -1,7 +1,8 @@
 """A corpus as entropy-coded token ids, in ascending order of ``doc_id``.
 
-A dataset is a folder. ``blocks/`` holds Parquet files with one independent block of
-:mod:`vitalstar.llm.rans` per row, beside the ids and lengths of the documents in it.
+A dataset is a folder. Its sub-folders ``blocks/part=0``, ``part=1`` and so on follow each other by
+id. Their Parquet files hold one independent block of :mod:`vitalstar.llm.rans` per row, beside the
+ids and lengths of the documents in it and its place in the whole.
 ``manifest.json`` holds the frequency table that all blocks share. It is written last, so a
 dataset that has one is complete.
 """
@@ -23,6 +24,8 @@ from vitalstar.sources import files
 FORMAT = "interleaved-rans-1"
 
 _DIRECTORY = ("first_doc_id", "last_doc_id", "start", "doc_ids", "lengths")
+_BLOCKS = """part bigint, first_doc_id bigint, last_doc_id bigint, start bigint,
+    doc_ids array<bigint>, lengths array<bigint>, checksum bigint, ids binary"""
 _ALL_IDS = (-(2**63), 2**63 - 1)
 
 
@@ -49,8 +52,9 @@ def write_token_files(
             coded = [coder.encode(unpack(ids.as_py())) for ids in batch["ids"]]
             yield batch.drop_columns("ids").append_column("ids", pa.array(coded, pa.binary()))
 
-    placed = _with_starts(plain).select(*_DIRECTORY, _checksum().alias("checksum"), "ids")
-    placed.mapInArrow(encode, placed.schema).write.parquet(f"{folder}/blocks")
+    placed = _with_starts(plain).select("part", *_DIRECTORY, _checksum().alias("checksum"), "ids")
+    coded = placed.mapInArrow(encode, _BLOCKS).sortWithinPartitions("part", "start")
+    coded.write.partitionBy("part").parquet(f"{folder}/blocks")
     manifest = {
         "format": FORMAT,
         "tokens": int(counts.sum()),
@@ -72,7 +76,7 @@ def read_token_files(
     manifest = files.read_json(spark, f"{folder}/manifest.json")
     if manifest["format"] != FORMAT:
         raise ValueError(f"{folder} has the unknown format {manifest['format']}")
-    stored = spark.read.parquet(f"{folder}/blocks")
+    stored = spark.read.schema(_BLOCKS).parquet(f"{folder}/blocks")
     if stored.count() != manifest["blocks"]:
         raise CorruptBlockError(f"{folder} does not hold its {manifest['blocks']} blocks")
     frequencies = np.array(manifest["frequencies"])
