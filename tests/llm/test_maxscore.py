@@ -73,12 +73,13 @@ def test_many_shards_and_query_blocks_merge_to_the_same(spark):
 
 
 def test_odd_embeddings(spark):
-    unusable = [None, [1.0, None], [math.nan], [-math.inf, 1.0], [3e38], [1e6]]
+    unusable = [None, [1.0, None], [math.nan], [-math.inf, 1.0], [3e38], [1e7]]
     usable = [(1, [0.5, -0.001]), (2, []), (3, [0.25]), (3, [0.25]), (4, [-1.0]), (4, [-2.0])]
-    rows = [*enumerate(unusable, 10), *usable, (None, [1.0])]
+    rows = [*enumerate(unusable, 10), *usable, (5, [8e6]), (6, [-8e6]), (None, [1.0])]
     embeddings = table(spark, rows, vec_id=pa.int64(), embedding=pa.list_(pa.float32()))
     frame = quantize(with_clashes(embeddings), 256)
     expected = {1: {0: 128, 1: -1}, 2: {}, 3: {0: 64}, 4: {0: -256}}
+    expected |= {5: {0: 2_048_000_000}, 6: {0: -2_048_000_000}}
     found = top_k(frame, frame, 5, skip_own_id=True)
     assert sorted(map(tuple, found.collect())) == brute_force(expected, expected, 5)
 

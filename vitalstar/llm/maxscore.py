@@ -5,6 +5,7 @@ shard's inverted index answers a block of queries. The shards' winners are then
 """
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,8 @@ from vitalstar.llm.corpus import cores, one_per_id
 
 _EVERY_ROW = slice(None)
 _HITS = pa.schema([(name, pa.int64()) for name in ("query_id", "vec_id", "score")])
-# With squared norms up to this, no score, partial score or sum of bounds leaves 64 bits.
-_MAX_SQUARED_NORM = 2.0**52
+# With squared norms up to this, no score or partial score leaves 64 bits.
+_MAX_SQUARED_NORM = 2.0**62
 
 
 def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
@@ -42,7 +43,7 @@ def top_k(
 
     Both sides have ``vec_id`` and ``vector``, a map of integers; other columns are ignored. Ties
     go to the smaller id. An absent term or a null weight counts as 0, so an empty vector scores 0.
-    A row takes no part if its id or vector is null, or if its norm exceeds 2**26, beyond which
+    A row takes no part if its id or vector is null, or if its norm exceeds 2**31, beyond which
     scores could overflow. Of rows that share an id, the one with the greatest weights stands. If
     either side is empty, so is the result.
 
@@ -144,8 +145,8 @@ class InvertedIndex:
         weights = weights[known]
         bounds = np.maximum(weights * self._highest[terms], weights * self._lowest[terms])
         order = np.argsort(-bounds)
-        remaining = np.cumsum(bounds[order][::-1])[::-1]
-        steps = list(zip(terms[order].tolist(), weights[order].tolist(), remaining.tolist()))
+        remaining = list(accumulate(bounds[order][::-1].tolist()))[::-1]
+        steps = list(zip(terms[order].tolist(), weights[order].tolist(), remaining))
 
         self._query[terms] = weights
         scores = np.zeros(len(self._ids), np.int64)
