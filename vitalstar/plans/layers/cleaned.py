@@ -2,10 +2,10 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalstar.functions.numbers import finite
+from vitalstar.functions.numbers import finite, or_zero
 from vitalstar.functions.periods import calendar_parts
 from vitalstar.operators import cleaning
 from vitalstar.operators.profile import validation_report
@@ -16,8 +16,8 @@ from vitalstar.schema import (
     CAUSES,
     CLEANED,
     COUNTERS,
-    DEATH_PROPORTIONS,
     PLACES,
+    PROPORTIONS,
     RAW_COMMUNE,
 )
 from vitalstar.settings import DEFAULT_RUN, Run
@@ -31,16 +31,22 @@ def placed(raw: DataFrame) -> DataFrame:
     return cleaning.drop_unplaced(raw.withColumnRenamed(RAW_COMMUNE, "commune"))
 
 
+def stated(proportion: str) -> Column:
+    """A finite proportion. One of deaths is otherwise 0, while antenatal coverage stays unknown."""
+    value = finite(F.col(proportion))
+    return value if proportion == ANTENATAL_PROPORTION else or_zero(value)
+
+
 def clean(raw: DataFrame) -> DataFrame:
     """Clean raw reports. Columns beyond the source columns, such as lineage, pass through.
 
-    A missing count or proportion of deaths means that there were none. Missing antenatal coverage
-    stays unknown. Only reports without a place are dropped; repeats and bad periods stay.
+    A missing count means that there were no deaths. Only reports without a place are dropped;
+    repeats and bad periods stay.
     """
     return (
         placed(raw)
-        .transform(cleaning.fill_counters, (*COUNTERS, *DEATH_PROPORTIONS))
-        .withColumn(ANTENATAL_PROPORTION, finite(F.col(ANTENATAL_PROPORTION)))
+        .transform(cleaning.fill_counters, COUNTERS)
+        .withColumns({proportion: stated(proportion) for proportion in PROPORTIONS})
         .transform(cleaning.with_period)
         .transform(cleaning.normalize_places)
         .transform(cleaning.with_totals, CAUSES, BANDS)

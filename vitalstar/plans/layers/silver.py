@@ -1,5 +1,6 @@
 """The silver layer: cleaned reports that fit the warehouse's types and constraints.
 
+Cells are read by the same expressions as in the cleaned layer; this one only rounds and screens.
 Every raw report ends up either in silver or in quarantine. That is decided before the places are
 respelt, the costliest part of cleaning, so a job pays only for the places that it reads.
 """
@@ -10,16 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstar import __version__
-from vitalstar.functions.numbers import add_up, any_of, finite, or_zero, percent, to_number
+from vitalstar.functions.numbers import add_up, any_of, is_whole, or_zero, percent
 from vitalstar.functions.periods import calendar_parts
 from vitalstar.functions.text import join_id, place_name
-from vitalstar.operators.cleaning import period_in, place_in
+from vitalstar.operators.cleaning import numbers_in, period_in, place_in
 from vitalstar.operators.columns import with_settled
 from vitalstar.operators.constraints import any_null, first_broken
 from vitalstar.plans.layers.bronze import addition_to, as_bronze, filled_cells, not_stored
+from vitalstar.plans.layers.cleaned import stated
 from vitalstar.plans.warehouse import BY_MONTH, Warehouse
 from vitalstar.schema import (
-    ANTENATAL_PROPORTION,
     AREAS,
     BANDS,
     COUNTERS,
@@ -45,9 +46,9 @@ PLACE_LENGTHS = [100, 100, 100, 150, 150, 200]
 _RATE_LIMITS = {"decimal(5,2)": 999.995, "decimal(10,2)": 99_999_999.995}
 
 
-def _whole_number(text: Column) -> Column:
-    """Halves round away from zero. That goes through decimal digits, which zeros are spared."""
-    return F.when(text == "0", 0.0).otherwise(F.round(to_number(text)))
+def _rounded(number: Column) -> Column:
+    """Halves round away from zero. That goes through decimal digits, which integers are spared."""
+    return F.when(is_whole(number), number).otherwise(F.round(number))
 
 
 def _count(counter: str) -> Column:
@@ -58,11 +59,6 @@ def _newborn_deaths() -> Column:
     return add_up(or_zero(_count(band)) for band in BANDS)
 
 
-def _stated(proportion: str) -> Column:
-    value = finite(F.col(proportion))
-    return value if proportion == ANTENATAL_PROPORTION else or_zero(value)
-
-
 @cache
 def _readings() -> dict[str, Column]:
     """What is parsed from a raw report, once, both to screen it and to fill its silver row."""
@@ -75,7 +71,7 @@ def _readings() -> dict[str, Column]:
     is_long = F.greatest(*map(F.octet_length, RAW_PLACES)) > min(PLACE_LENGTHS) // 2
     return {
         "_period": period_in("periode"),
-        "_counts": F.transform(F.array(*COUNTERS), _whole_number),
+        "_counts": F.transform(numbers_in(COUNTERS), _rounded),
         "_too_long": is_long & F.array_contains(too_long, True),
     }
 
@@ -85,7 +81,7 @@ def _rejection_reason() -> Column:
     overflows = [
         F.greatest(F.array_max("_counts"), _newborn_deaths()) >= 2**31,
         F.least(F.array_min("_counts"), _newborn_deaths()) < -(2**31),
-        *(F.abs(_stated(p)) >= _RATE_LIMITS[SILVER[rate]] for rate, p in RATE_SOURCES.items()),
+        *(F.abs(stated(p)) >= _RATE_LIMITS[SILVER[rate]] for rate, p in RATE_SOURCES.items()),
     ]
     return first_broken(
         {
@@ -105,7 +101,7 @@ def _silver_figures() -> dict[str, Column]:
         **calendar_parts("periode_date"),
         **{counter: or_zero(_count(counter)) for counter in COUNTERS},
         "total_deces_neonatals": _newborn_deaths(),
-        **{rate: _stated(proportion) for rate, proportion in RATE_SOURCES.items()},
+        **{rate: stated(proportion) for rate, proportion in RATE_SOURCES.items()},
         "completude_donnees": percent(filled_cells(), F.lit(len(SOURCE))),
         "taux_remplissage": percent(numbers, F.lit(len(COUNTERS))),
     }
