@@ -72,17 +72,19 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def pack(values: np.ndarray) -> bytes:
     """Compress non-negative integers for a shuffle. Bytes of equal rank are coded together."""
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    kind = np.min_scalar_type(int(values.max(initial=0))).newbyteorder("<")
+    planes = values.astype(kind).view(np.uint8).reshape(-1, kind.itemsize).T.copy()
     coder = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
     end_of_plane = zstandard.COMPRESSOBJ_FLUSH_BLOCK
-    coded = [coder.compress(plane.tobytes()) + coder.flush(end_of_plane) for plane in planes]
-    return b"".join([*coded, coder.flush()])
+    coded = [coder.compress(plane) + coder.flush(end_of_plane) for plane in planes]
+    return b"".join([bytes([kind.itemsize]), *coded, coder.flush()])
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The integers that :func:`pack` was given, as unsigned 64-bit ones."""
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return np.stack(planes, axis=1).view("<u8").ravel()
+    width = packed[0]
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(width, -1)
+    return np.stack(planes, axis=1).view(f"<u{width}").ravel().astype(np.uint64, copy=False)
 
 
 def pack_sorted(values: np.ndarray) -> bytes:

@@ -7,8 +7,11 @@ whole text. Most pieces repeat, so looking them up is several times faster than
 
 import json
 import os
+import re
 import string
-from itertools import batched, chain
+import struct
+from codecs import charmap_decode
+from itertools import chain
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -17,13 +20,16 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from vitalstar.llm.arrays import binary_array, bounds_of, flat_bytes
+from vitalstar.llm.arrays import binary_array, flat_bytes
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 _CACHE_BYTES = 128 << 20
 _ENTRY_BYTES = 120
-_PIECES_PER_CALL = 4096
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+# A byte-level vocabulary spells each byte as a character; the invisible ones move up to U+0100.
+_INVISIBLE = [byte for byte in range(256) if chr(byte) == " " or not chr(byte).isprintable()]
+_ALPHABET = "".join(chr(256 + _INVISIBLE.index(b) if b in _INVISIBLE else b) for b in range(256))
 _OTHER, _LETTER, _MARK, _SPACE, _NEWLINE = _KINDS = range(5)
 # The neighbours that no token spans.
 _IS_BORDER = np.zeros((len(_KINDS), len(_KINDS)), bool)
@@ -81,31 +87,34 @@ class TokenEncoder:
     def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
         ids = list(map(self._worker.value.cache.get, pieces))
         missing = [place for place, known in enumerate(ids) if known is None]
-        for places in batched(missing, _PIECES_PER_CALL):
-            new_pieces = [pieces[place] for place in places]
-            new_ids = self._tokenize(new_pieces)
-            for place, piece_ids in zip(places, new_ids):
-                ids[place] = piece_ids
-            self._remember(new_pieces, new_ids)
+        new_pieces = [pieces[place] for place in missing]
+        new_ids = self._tokenize(new_pieces)
+        for place, piece_ids in zip(missing, new_ids):
+            ids[place] = piece_ids
+        self._remember(new_pieces, new_ids)
         return ids
 
     def _tokenize(self, pieces: list[bytes]) -> list[bytes]:
-        # Spark already gives every core a task of its own.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        texts = [piece.decode(errors="replace") for piece in pieces]
-        encodings = self._worker.value.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        flat = np.fromiter(chain.from_iterable(ids), "<u4")
-        packed = binary_array(flat, bounds_of(np.fromiter(map(len, ids), np.int64)))
-        return packed.to_numpy(zero_copy_only=False).tolist()
+        """A single word needs no splitting, and goes straight to the tokenizer's merges."""
+        tokenizer, is_byte_level = self._worker.value.tokenizer, self._kinds.any()
+        merge, encoded = tokenizer.model.tokenize, []
+        for piece in pieces:
+            text = piece.decode(errors="replace")
+            if is_byte_level and _LATIN_WORD.fullmatch(text):
+                ids = [token.id for token in merge(charmap_decode(piece, "strict", _ALPHABET)[0])]
+            else:
+                ids = tokenizer.encode(text, add_special_tokens=False).ids
+            encoded.append(struct.pack(f"<{len(ids)}I", *ids))
+        return encoded
 
     def _remember(self, pieces: list[bytes], ids: list[bytes]) -> None:
-        """Cache new pieces. A full cache starts anew, so that it follows the text at hand."""
+        """Cache new pieces. A full cache drops its latest quarter, which holds the rarest words."""
         state = self._worker.value
-        if state.cached_bytes > _CACHE_BYTES:
-            state.cache, state.cached_bytes = {}, 0
         state.cache.update(zip(pieces, ids))
         state.cached_bytes += sum(map(len, chain(pieces, ids))) + _ENTRY_BYTES * len(pieces)
+        if state.cached_bytes > _CACHE_BYTES:
+            while 4 * state.cached_bytes > 3 * _CACHE_BYTES:
+                state.cached_bytes -= sum(map(len, state.cache.popitem())) + _ENTRY_BYTES
 
 
 def _character_kinds(definition: dict) -> np.ndarray:
