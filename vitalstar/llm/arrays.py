@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 21
 
 
 def blocks(

@@ -3,13 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitalstar.session import overridden
 from vitalstar.sources.scratch import materialize
 
 # The most rows of a few numbers each that are ever broadcast.
 BROADCAST_ROWS = 2_000_000
 
 _FEW_ROWS_PER_CORE = 2000
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def cores(rows: DataFrame) -> int:
@@ -48,15 +52,11 @@ def in_fold(remainder: int, folds: int) -> Column:
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to the shared folder and read them back, freeing the shuffles that made them.
 
-    A job of several steps then needs the executors' disks for one step at a time.
+    A job of several steps then needs the executors' disks for one step at a time. Python workers
+    get their texts in small batches meanwhile.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with overridden(rows.sparkSession, _STEP_SETTINGS):
         return materialize(rows, purpose)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:

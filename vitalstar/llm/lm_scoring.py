@@ -23,6 +23,8 @@ from vitalstar.llm.automaton import ROOT, Arcs, BackoffAutomaton
 from vitalstar.llm.corpus import cores, store, texts_of
 from vitalstar.llm.words import extend, split_words
 
+# The larger a block, the more often its n-grams repeat within it and are asked for only once.
+_BLOCK_BYTES = 1 << 22
 _END = 0
 _END_FINGERPRINT = np.uint64(0x9E3779B97F4A7C15)
 _BLOCKS = """block bigint, tokens bigint, train_tokens bigint, doc_ids array<bigint>,
@@ -85,7 +87,7 @@ def score_documents(
 
 
 def _encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches, "text"):
+    for block in blocks(batches, "text", _BLOCK_BYTES):
         words = split_words(block["text"])
         lengths = np.diff(words.bounds) + 1
         trains = block["trains"].to_numpy(zero_copy_only=False)

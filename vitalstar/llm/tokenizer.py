@@ -24,7 +24,7 @@ from vitalstar.llm.arrays import binary_array, flat_bytes
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-_CACHE_BYTES = 128 << 20
+_CACHE_BYTES = 48 << 20
 _ENTRY_BYTES = 120
 _LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 # A byte-level vocabulary spells each byte as a character; the invisible ones move up to U+0100.
