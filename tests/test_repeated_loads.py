@@ -18,7 +18,7 @@ from tests.support.tables import (
 from tests.support.workbooks import report_workbook, with_reports_as_workbooks
 from tests.support.xls import book, compound_file, label
 from vitalstar.plans import dashboards, extraction, layers, loads, quality, star
-from vitalstar.plans.extraction.extract import not_read_yet
+from vitalstar.plans.extraction.extract import in_files_with_news
 from vitalstar.plans.layers.silver import add_to_silver
 from vitalstar.plans.loads.steps import UnfinishedBatch
 from vitalstar.plans.warehouse import BatchIdTaken, Warehouse
@@ -88,7 +88,7 @@ def test_workbooks_that_were_read_before_are_not_opened(spark, tmp_path, warehou
     (inbox / "old.xlsx").write_bytes(report_workbook([report(1)]))
     extraction.extract_workbooks(spark, str(inbox), warehouse_dir)
     (inbox / "new.xlsx").write_bytes(b"new")
-    new = not_read_yet(Warehouse(spark, warehouse_dir), read_deliveries(spark, str(inbox)))
+    new = in_files_with_news(Warehouse(spark, warehouse_dir), read_deliveries(spark, str(inbox)))
     (inbox / "old.xlsx").unlink()
     assert rows_of(new, "workbook") == [(b"new",)]
 

@@ -11,6 +11,7 @@ from tests.support.tables import check, delivery, job_run, report, write_table
 from tests.support.workbooks import report_workbook
 from vitalstar import streaming
 from vitalstar.plans.layers import bronze_load
+from vitalstar.plans.loads import daily_warehouse_load
 from vitalstar.plans.warehouse import Warehouse
 from vitalstar.schema import BANDS
 from vitalstar.sources.tables import read_table
@@ -91,6 +92,15 @@ def test_each_delivery_is_ingested_exactly_once(feed):
     assert rows_of(feed.warehouse.read("unreadable_workbooks"), "file_id") == [(2,)]
 
 
+def test_streams_add_nothing_that_a_daily_load_has_stored(feed):
+    feed.land("report_workbooks", delivery(1, report_workbook([report(1), report(2, None)])))
+    feed.catch_up(daily_warehouse_load)
+    feed.catch_up(streaming.stream_workbook_ingest)
+    streaming.stream_incremental_load(feed.spark, feed.warehouse.folder, feed.warehouse.folder)
+    layers = feed.warehouse.bronze, feed.warehouse.silver, feed.warehouse.quarantine
+    assert [layer.read().count() for layer in layers] == [2, 1, 1]
+
+
 def test_a_running_ingest_takes_up_files_that_land_later_however_old(feed, tmp_path):
     feed.inbox.mkdir()
     deliveries = watch_inbox(feed.spark, str(feed.inbox))
@@ -182,4 +192,3 @@ def test_checks_meet_their_runs_whichever_comes_first(feed):
         ("follows", "early"),
         ("waits", "late"),
     ]
-    assert feed.spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None

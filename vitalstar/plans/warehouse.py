@@ -28,6 +28,7 @@ RECORD_COUNTS = (
 RUN_RECORD: Layout = {
     **schema.TABLES["load_runs"],
     **dict.fromkeys(RECORD_COUNTS, "bigint"),
+    "records_accepted": "bigint",
     "execution_time_seconds": "int",
 }
 

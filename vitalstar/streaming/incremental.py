@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vitalstar.plans.extraction.extract import extract
+from vitalstar.plans.extraction.extract import extract, not_read_yet
 from vitalstar.plans.layers.bronze import as_bronze
 from vitalstar.plans.layers.silver import store_silver
 from vitalstar.plans.loads.audit import carry_out_audited
@@ -33,11 +33,13 @@ def start_incremental_load(
     Each micro-batch goes through the same steps as a daily batch, under a run record of its own.
     The stored winners remember what came before, so an older report never overwrites a newer one.
     """
+    # Reports with a batch id come from a bronze table, whose own load may have stored them.
+    may_repeat = "batch_id" in reports.columns
 
     def load(rows: DataFrame, batch_id: str) -> None:
         run = Run(clock(), batch_id)
-        steps = BatchLoad(warehouse, run, lambda: as_bronze(rows, batch_id)).through_facts()
-        carry_out_audited(Journal(warehouse, INCREMENTAL_LOAD, run), steps)
+        batch = BatchLoad(warehouse, run, lambda: as_bronze(rows, batch_id), may_repeat=may_repeat)
+        carry_out_audited(Journal(warehouse, INCREMENTAL_LOAD, run), batch.through_facts())
 
     return start(reports, warehouse, INCREMENTAL_LOAD, load, every=every)
 
@@ -71,7 +73,7 @@ def start_workbook_ingest(
 
     def ingest(workbooks: DataFrame, batch_id: str) -> None:
         run = Run(clock(), batch_id)
-        extract(warehouse, workbooks, run, legacy=legacy)
+        extract(warehouse, not_read_yet(warehouse, workbooks), run, legacy=legacy)
         store_silver(warehouse, warehouse.bronze.read_batch(batch_id), run)
 
     return start(deliveries, warehouse, "workbook_ingest", ingest, every=every)
