@@ -1,27 +1,29 @@
 """Log-probabilities of documents under an n-gram model of the corpus itself.
 
-The model is never pruned and never held in one place. Texts are grouped into blocks. Each block
-sends its distinct n-grams to hashed shards, which add up the training counts and send them back
-(Brants et al., "Large Language Models in Machine Translation", 2007). The block then builds the
-part of the backoff automaton that its texts can reach, and walks through it once. A frequent
-n-gram costs one entry per block, so no shard is hot.
+The model is never pruned and never held in one place. Texts are grouped into blocks, and each
+block asks for the training counts of its distinct n-grams (Brants et al., "Large Language Models
+in Machine Translation", 2007). It then builds the part of the backoff automaton that its texts can
+reach, and walks through it once.
 
 N-grams are told apart by 64-bit fingerprints. The end mark doubles as the context of a first word.
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from vitalstar.llm.arrays import blocks, bounds_of, pack, pack_sorted, unpack, unpack_sorted
+from vitalstar.llm.arrays import blocks, bounds_of, pack, unpack
 from vitalstar.llm.automaton import ROOT, Arcs, BackoffAutomaton
 from vitalstar.llm.corpus import cores, store, texts_of
+from vitalstar.llm.count_exchange import REQUEST, CountExchange, counts_in
 from vitalstar.llm.words import extend, split_words
+from vitalstar.operators.merge import union_all
 
 # The larger a block, the more often its n-grams repeat within it and are asked for only once.
 _BLOCK_BYTES = 1 << 22
@@ -29,8 +31,6 @@ _END = 0
 _END_FINGERPRINT = np.uint64(0x9E3779B97F4A7C15)
 _BLOCKS = """block bigint, tokens bigint, train_tokens bigint, doc_ids array<bigint>,
     trains array<boolean>, lengths array<bigint>, labels binary, fingerprints binary"""
-_REQUESTS = "shard bigint, block bigint, grams binary, counts binary"
-_ANSWERS = "shard bigint, block bigint, counts binary, known bigint"
 _SCORES = """doc_id bigint, trained_on boolean, n_tokens bigint, n_known bigint,
     base_score double, score double"""
 
@@ -48,6 +48,7 @@ def score_documents(
     order: int = 3,
     prior: float = 10.0,
     tokens_per_shard: int = 2_000_000,
+    max_fan_out: int = 512,
 ) -> DataFrame:
     """Score every whole text by a model of all documents for which ``trains`` is true.
 
@@ -58,6 +59,7 @@ def score_documents(
 
     Gives ``doc_id``, ``trained_on``, ``n_tokens``, ``n_known`` (seen in training), ``base_score``
     and ``score`` (the log10 probabilities by unigrams and by the model) and ``train_tokens``.
+    The last two parameters size the exchange of counts, and change no result.
 
     A null or empty text is just the end mark. Without training documents all scores are 0. Rows
     without an id are left out, rows that share one are the document with the greatest text, other
@@ -69,19 +71,19 @@ def score_documents(
     stored = store(texts.mapInArrow(_encode_blocks, _BLOCKS), "blocks")
     tokens, train_tokens = stored.agg(F.sum("tokens"), F.sum("train_tokens")).first()
     shards = max(2 * cores(texts), (tokens or 0) // tokens_per_shard)
+    exchange = CountExchange.over(shards, max_fan_out)
 
-    answers = []
+    answers, kinds = [], {}
     for n in range(1, order + 1):
-        requests = stored.mapInArrow(partial(_request_counts, n, shards), _REQUESTS)
-        counted = requests.groupBy("shard").applyInArrow(_add_up_counts, _ANSWERS)
-        answers.append(store(counted.withColumn("n", F.lit(n)), "counts"))
-    vocabulary = answers[0].select("shard", "known").distinct().agg(F.sum("known")).first()[0]
-    smoothing = _Smoothing(train_tokens or 0, vocabulary or 0, prior)
+        requests = stored.mapInArrow(partial(_requests, n, exchange), from_arrow_schema(REQUEST))
+        counted, kinds[n] = exchange.answer(requests)
+        answers.append(counted.withColumn("n", F.lit(n)))
+    smoothing = _Smoothing(train_tokens or 0, kinds[1], prior)
 
     def score(block: pa.Table, counts: pa.Table) -> pa.Table:
         return _score_block(_Block(block.to_pylist()[0]), counts, order, smoothing)
 
-    counts = reduce(DataFrame.union, answers).groupBy("block")
+    counts = union_all(answers).groupBy("block")
     scores = stored.groupBy("block").cogroup(counts).applyInArrow(score, _SCORES)
     return scores.withColumn("train_tokens", F.lit(smoothing.train_tokens).cast("bigint"))
 
@@ -129,49 +131,19 @@ class _Block:
         return np.add.reduceat(values, bounds_of(self.lengths)[:-1])
 
 
-def _request_counts(
-    n: int, shards: int, batches: Iterator[pa.RecordBatch]
+def _requests(
+    n: int, exchange: CountExchange, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each block's n-grams with their training counts. A shard is a range of fingerprints."""
+    """Each block's n-grams, with how often its training documents have them."""
     for block in (_Block(row) for batch in batches for row in batch.to_pylist()):
         grams, ends, which = block.ngrams(n)
         training = np.repeat(block.trains, block.lengths)[ends - 1]
-        counts = np.bincount(which[training], minlength=len(grams))
-        homes, firsts = np.unique((grams >> 32) * np.uint64(shards) >> 32, return_index=True)
-        if len(grams):
-            yield pa.record_batch(
-                {
-                    "shard": homes.astype(np.int64),
-                    "block": np.full(len(homes), block.id),
-                    "grams": [pack_sorted(part) for part in np.split(grams, firsts[1:])],
-                    "counts": [pack(part) for part in np.split(counts, firsts[1:])],
-                }
-            )
-
-
-def _add_up_counts(requests: pa.Table) -> pa.Table:
-    """Answer each block of a shard with the corpus-wide counts of its n-grams, in their order."""
-    grams = [unpack_sorted(part.as_py()) for part in requests["grams"]]
-    counts = np.concatenate([unpack(part.as_py()) for part in requests["counts"]])
-    _, which = np.unique(np.concatenate(grams), return_inverse=True)
-    totals = np.bincount(which, counts.view(np.int64))
-    answers = np.split(totals[which], bounds_of([len(part) for part in grams])[1:-1])
-    return pa.table(
-        {
-            "shard": requests["shard"],
-            "block": requests["block"],
-            "counts": [pack(answer) for answer in answers],
-            "known": np.full(len(requests), np.count_nonzero(totals)),
-        }
-    )
+        yield exchange.request(block.id, grams, np.bincount(which[training], minlength=len(grams)))
 
 
 def _score_block(block: _Block, answers: pa.Table, order: int, smoothing: _Smoothing) -> pa.Table:
-    answers = answers.sort_by("shard")
-    counts = []
-    for n in range(1, order + 1):
-        parts = answers.filter(answers["n"].to_numpy() == n)["counts"].to_pylist()
-        counts.append(np.concatenate([np.empty(0), *map(unpack, parts)]))
+    orders = answers["n"].to_numpy()
+    counts = [counts_in(answers.filter(orders == n)) for n in range(1, order + 1)]
     automaton, word_counts = _build_automaton(block, counts, smoothing)
     seen = word_counts[block.labels[1:]]
     return pa.table(
