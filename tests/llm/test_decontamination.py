@@ -18,7 +18,7 @@ from tests.llm.support import (
     table,
     with_clashes,
 )
-from vitalstar.llm import corpus
+from vitalstar.llm import corpus, decontamination
 from vitalstar.llm.decontamination import find_contamination
 from vitalstar.llm.queries import benchmark_contamination
 
@@ -60,9 +60,10 @@ def test_the_sample_corpus_matches_sliding_windows(spark, sample_dir):
     assert not found
 
 
-@pytest.mark.parametrize("broadcast_rows", [10**6, 0])
-def test_odd_documents_and_odd_items(spark, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(corpus, "BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("room", [10**6, 1])
+def test_odd_documents_and_odd_items_however_little_may_be_broadcast(spark, monkeypatch, room):
+    monkeypatch.setattr(corpus, "BROADCAST_ROWS", room)
+    monkeypatch.setattr(decontamination, "_SIEVE_CELLS", room)
     counting = " ".join(f"n{n}" for n in range(14))
     items = [
         (1, " ".join(LONG_TEXT.split()[-25:])),

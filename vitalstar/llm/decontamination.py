@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from vitalstar.llm.corpus import among, broadcast_if_few, store, texts_of
 
 _SEPARATORS = "".join(chr(point) for point in range(0x80) if not chr(point).isalnum())
+# A Bloom filter of this many 64-bit cells. Each shingle sets three bits of one cell.
+_SIEVE_CELLS = 2_000_000
+_SIEVE_BITS = " | ".join(f"shiftleft(1L, int(shiftright(shingle, {n}) & 63))" for n in (40, 46, 52))
 
 
 def words_of(text: Column) -> Column:
@@ -51,8 +54,7 @@ def find_contamination(
     shingles = store(_window_shingles(windows), "shingles")
     size, widths = shingles.agg(F.count("*"), F.collect_set("width")).first()
 
-    wanted = broadcast_if_few(shingles.select("shingle").distinct(), size)
-    scanned = store(_scan(texts, wanted, sorted(widths) or [shingle]), "occurrences")
+    scanned = store(_scan(texts, shingles, sorted(widths) or [shingle]), "occurrences")
     occurrences = scanned.where("wanted")
     prefixes = broadcast_if_few(_prefixes(shingles, occurrences), size)
     candidates = store(_candidates(occurrences, prefixes), "candidates")
@@ -107,20 +109,25 @@ def _window_shingles(windows: DataFrame) -> DataFrame:
     return distinct.select("*", F.posexplode(hashes).alias("offset", "shingle")).drop("words")
 
 
-def _scan(texts: DataFrame, wanted: DataFrame, widths: list[int]) -> DataFrame:
-    """Where the texts hold a ``wanted`` shingle, and each text's place 0 in any case.
+def _scan(texts: DataFrame, shingles: DataFrame, widths: list[int]) -> DataFrame:
+    """The texts' shingles that may be ``wanted``, and each text's place 0 in any case.
 
-    This is the only pass over all words. The hash of an array is that of its elements in turn.
+    This is the only pass over all words, and it shuffles nothing. The benchmark comes to the texts
+    as a Bloom filter of bounded size, which lets a few others through and loses none.
     """
     words = texts.select("doc_id", words_of(F.col("text")).alias("words"))
     shifted = [F.slice("words", skip + 1, F.size("words")) for skip in range(max(widths))]
     runs = F.posexplode_outer(F.arrays_zip(*shifted)).alias("place", "run")
     placed = words.withColumn("n_words", F.size("words")).select("doc_id", "n_words", runs)
+    # The hash of an array is that of its elements in turn.
     hashes = [F.xxhash64(*[F.col("run")[str(i)] for i in range(width)]) for width in widths]
     shingle = hashes[0] if len(hashes) == 1 else F.explode(F.array(*hashes))
     shingled = placed.fillna(0, "place").withColumn("shingle", shingle).drop("run")
-    marked = shingled.join(wanted.withColumn("wanted", F.lit(True)), "shingle", "left")
-    return marked.where("wanted OR place = 0")
+    cell, bits = F.pmod("shingle", F.lit(_SIEVE_CELLS)).alias("cell"), F.expr(_SIEVE_BITS)
+    sieve = shingles.groupBy(cell).agg(F.bit_or(bits).alias("set_bits"))
+    sifted = shingled.select("*", cell).join(F.broadcast(sieve), "cell", "left")
+    marked = sifted.withColumn("wanted", bits.bitwiseAND(F.col("set_bits")) == bits)
+    return marked.where("wanted OR place = 0").drop("cell", "set_bits")
 
 
 def _prefixes(shingles: DataFrame, occurrences: DataFrame) -> DataFrame:
