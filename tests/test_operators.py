@@ -88,6 +88,18 @@ def test_an_upsert_replaces_only_the_listed_columns_nulls_included(spark):
     assert rows_of(merged) == [(1, None, "old"), (2, 0, None), (3, 5, "old"), (4, 1, "new")]
 
 
+def test_an_upsert_numbers_only_its_inserts_in_one_shuffle_and_sort(spark, capsys):
+    target = spark.range(30_000).selectExpr("-id AS row_id", "id AS key", "0L AS deaths")
+    source = spark.range(60_000).selectExpr("id AS key", "1L AS deaths")
+    merged = merge.upsert(target, source, ["key"], ["deaths"], new_keys={"row_id": 5})
+    merged.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("Sort ") == 1
+    inserts = merge.with_surrogate_key(source.where("key >= 30000"), "row_id", ["key"], above=5)
+    expected = target.withColumn("deaths", F.col("deaths") + 1).unionByName(inserts)
+    assert dataset_diff(merged, expected).isEmpty()
+
+
 def test_an_upsert_refuses_a_key_that_is_offered_twice(spark):
     source = frame(spark, FACTS, (1, 1, "new"), (1, 2, "new"))
     with pytest.raises(PySparkException, match="Repeated source key"):

@@ -1,6 +1,6 @@
 """Merging rows into tables: surrogate keys, inserts, upserts and slowly changing dimensions."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 
@@ -22,6 +22,14 @@ def union_batches(batches: Mapping[str, DataFrame]) -> DataFrame:
     return union_all([rows.withColumn("batch_id", F.lit(name)) for name, rows in batches.items()])
 
 
+def _lane(natural_key: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*natural_key), F.lit(_KEY_LANES))
+
+
+def _key_in_lane(lane: Column, place: Column, above: int) -> Column:
+    return (place.cast("bigint") - 1) * _KEY_LANES + lane + (above + 1)
+
+
 def with_surrogate_key(
     rows: DataFrame, name: str, natural_key: Sequence[str], above: int
 ) -> DataFrame:
@@ -30,9 +38,9 @@ def with_surrogate_key(
     Rows are hashed into lanes that are numbered independently and interleaved, so no task sees
     all rows. Keys have gaps, but depend on the data alone: a retried task gives the same ones.
     """
-    lane = F.pmod(F.xxhash64(*natural_key), F.lit(_KEY_LANES))
-    place = F.row_number().over(Window.partitionBy(lane).orderBy(*natural_key)).cast("bigint")
-    return rows.withColumn(name, (place - 1) * _KEY_LANES + lane + (above + 1))
+    lane = _lane(natural_key)
+    place = F.row_number().over(Window.partitionBy(lane).orderBy(*natural_key))
+    return rows.withColumn(name, _key_in_lane(lane, place, above))
 
 
 def absent_from(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -52,29 +60,35 @@ def upsert(
     keys: Sequence[str],
     update: Sequence[str],
     insert_when: Column | None = None,
-    complete: Callable[[DataFrame], DataFrame] = lambda new_rows: new_rows,
+    new_keys: Mapping[str, int] | None = None,
 ) -> DataFrame:
-    """The target after the source is merged into it.
+    """The target after the source is merged into it, in one shuffle and one sort.
 
     A source row that meets a target row replaces its ``update`` columns, nulls too, and leaves
-    the rest. Any other is inserted, provided ``insert_when`` holds for it. ``complete`` sees only
-    those, and adds the columns that the source lacks, such as a surrogate key. A key that is in
-    the source twice is an error, since either row could be meant: settle that beforehand, with
-    :func:`vitalstar.operators.groups.latest_per_key` or a sum.
+    the rest. Any other is inserted, provided ``insert_when`` holds for it. ``new_keys`` names the
+    columns in which only those rows get a surrogate key, each above the given value. A key that
+    is in the source twice is an error, since either row could be meant: settle that beforehand,
+    with :func:`vitalstar.operators.groups.latest_per_key` or a sum.
     """
-    offered = [name for name in source.columns if name not in keys]
+    both = union_all([target, source.withColumn("_offer", F.struct(*update))])
+    same_key = Window.partitionBy("_lane", *keys)
+    met = {
+        "_new": F.first("_offer", ignorenulls=True).over(same_key),
+        "_offers": F.count("_offer").over(same_key),
+        "_rows": F.count("*").over(same_key),
+    }
+    matched = both.withColumn("_lane", _lane(keys)).repartition("_lane").withColumns(met)
     repeated = F.raise_error(F.concat(F.lit("Repeated source key "), F.to_json(F.struct(*keys))))
-    alone = F.count("*") == 1
-    offers = source.groupBy(*keys).agg(
-        F.when(alone, F.struct(*[F.first(name).alias(name) for name in offered]))
-        .otherwise(repeated)
-        .alias("_new")
-    )
-    renewed = {name: F.expr(f"IF(_new IS NULL, `{name}`, _new.`{name}`)") for name in update}
-    kept = target.join(offers, list(keys), "left").withColumns(renewed)
-    new = absent_from(target, offers, keys).select(*keys, "_new.*")
-    inserted = complete(new if insert_when is None else new.where(insert_when))
-    return kept.select(*target.columns).unionByName(inserted.select(*target.columns))
+    is_stored, wanted = F.isnull("_offer"), F.lit(True) if insert_when is None else insert_when
+    stays = is_stored | ((F.col("_rows") == 1) & wanted)
+    merged = matched.where(F.when(F.col("_offers") > 1, repeated).otherwise(stays))
+
+    place = F.count("_offer").over(Window.partitionBy("_lane").orderBy(*keys))
+    values = {name: F.expr(f"IF(_new IS NULL, `{name}`, _new.`{name}`)") for name in update}
+    for name, above in (new_keys or {}).items():
+        new_key = _key_in_lane(F.col("_lane"), place, above)
+        values[name] = F.when(is_stored, F.col(name)).otherwise(new_key)
+    return merged.withColumns(values).select(*target.columns)
 
 
 def opened_on(day: date) -> dict[str, Column]:
