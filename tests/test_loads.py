@@ -128,9 +128,11 @@ def test_a_load_that_is_killed_after_every_step_ends_like_an_unbroken_one(
             resumed = daily.load_workbooks(spark, inputs, warehouse_dir, DEFAULT_RUN, origin=inputs)
         except InterruptedError:
             continue
-    assert [Path(path).stem for path in killed] == [
-        *("begun", "bronze", "tables", "validation", "silver"),
-        *("matching", "facts", "mart", "summary", "complete"),
+    steps, beside = [Path(path).stem for path in killed], ["validation", "summary"]
+    assert [step for step in steps[3:-1] if step in beside] == beside
+    assert [step for step in steps if step not in beside] == [
+        *("begun", "bronze", "tables", "silver"),
+        *("matching", "facts", "mart", "complete"),
     ]
     assert contents(resumed) == contents(loaded)
 

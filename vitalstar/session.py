@@ -2,6 +2,7 @@
 
 import os
 import re
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -22,13 +23,15 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 # On one machine, listings are cheap, small inputs should still use every core, and a collector
-# that favours throughput over short pauses suits batch work.
+# that favours throughput over short pauses suits batch work. Without its native library, Hadoop
+# starts a process for every file that it creates, which vfork makes cheaper.
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": str(os.cpu_count() or 1),
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.driver.defaultJavaOptions": (
-        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages "
+        "-Djdk.lang.Process.launchMechanism=" + ("VFORK" if sys.platform == "linux" else "FORK")
     ),
 }
 

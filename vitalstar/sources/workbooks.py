@@ -52,6 +52,7 @@ _CELL = pa.schema(
     {"row_no": pa.int32(), "column_no": pa.int32(), "text": pa.string(), "numeric": pa.bool_()}
 )
 _CELLS_PER_BATCH = 1 << 16
+_RECORDS_PER_BATCH = 2048
 # What a truncated, encrypted or foreign file makes the unpacking code raise.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -142,16 +143,31 @@ def read_sheets(
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            files_of_batch = batch.drop_columns(["workbook"])
-            for index, content in enumerate(batch["workbook"]):
-                for right in _sheet_records(content.as_py(), names, legacy):
-                    left = files_of_batch.take(np.full(len(right), index))
-                    titles = left.column_names + right.column_names
-                    yield pa.RecordBatch.from_arrays(left.columns + right.columns, titles)
+            parts = (
+                records.append_column("delivery", pa.repeat(index, len(records)))
+                for index, content in enumerate(batch["workbook"])
+                for records in _sheet_records(content.as_py(), names, legacy)
+            )
+            for records in _gathered(parts):
+                left = batch.drop_columns("workbook").take(records["delivery"])
+                columns = left.columns + records.columns[:-1]
+                yield pa.RecordBatch.from_arrays(columns, left.column_names + _RECORD.names)
 
     return deliveries.mapInArrow(unpack, StructType([*carried, *from_arrow_schema(_RECORD)]))
 
 
+def _gathered(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the few records of small sheets, since each batch has a cost of its own."""
+    pending, records = [], 0
+    for part in parts:
+        pending.append(part)
+        if (records := records + len(part)) >= _RECORDS_PER_BATCH:
+            yield pa.concat_batches(pending)
+            pending, records = [], 0
+    if pending:
+        yield pa.concat_batches(pending)
+
+
 def _first_sheet(content: bytes | None, legacy: bool) -> pa.Table:
     """The cells by row and column. Of two at one address, the later one comes last."""
     if not content:

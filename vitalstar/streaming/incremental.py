@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vitalstar.plans.extraction.extract import extract, not_read_yet
 from vitalstar.plans.layers.bronze import as_bronze
 from vitalstar.plans.layers.silver import store_silver
-from vitalstar.plans.loads.audit import carry_out_audited
+from vitalstar.plans.loads.audit import finish_audited
 from vitalstar.plans.loads.steps import BatchLoad, Journal
 from vitalstar.plans.star.facts import NEONATAL, current_facts
 from vitalstar.plans.star.joins import newborn_deaths
@@ -39,7 +39,8 @@ def start_incremental_load(
     def load(rows: DataFrame, batch_id: str) -> None:
         run = Run(clock(), batch_id)
         batch = BatchLoad(warehouse, run, lambda: as_bronze(rows, batch_id), may_repeat=may_repeat)
-        carry_out_audited(Journal(warehouse, INCREMENTAL_LOAD, run), batch.through_facts())
+        journal = Journal(warehouse, INCREMENTAL_LOAD, run)
+        finish_audited(journal, lambda: journal.carry_out(batch.through_facts()))
 
     return start(reports, warehouse, INCREMENTAL_LOAD, load, every=every)
 
