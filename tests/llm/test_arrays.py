@@ -22,3 +22,8 @@ def test_blocks_keep_the_order_and_end_at_their_limit(batches):
     assert sum(found, []) == sum(batches, [])
     assert all(len("".join(texts[:-1])) + len(texts) <= 20 for texts in found)
     assert all(len("".join(texts)) + len(texts) >= 20 for texts in found[:-1])
+
+
+def test_a_block_s_limit_counts_all_the_named_columns():
+    pairs = pa.record_batch({"short": ["a"] * 5, "long": ["b" * 9] * 5})
+    assert [len(block) for block in blocks([pairs], "short", "long", limit=20)] == [2, 2, 1]

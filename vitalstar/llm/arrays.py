@@ -11,16 +11,17 @@ BLOCK_BYTES = 1 << 21
 
 
 def blocks(
-    batches: Iterable[pa.RecordBatch], column: str, limit: int = BLOCK_BYTES
+    batches: Iterable[pa.RecordBatch], *columns: str, limit: int = BLOCK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Regroup rows, in order, into blocks of about ``limit`` bytes of a text or binary column.
+    """Regroup rows, in order, into blocks of about ``limit`` bytes of text or binary columns.
 
     A block ends with the row that reaches the limit. So a task's memory depends on its longest
     row, and not on the size of its partition.
     """
     pending, room = [], limit
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy() + 1, dtype=np.int64)
+        sizes = [pc.binary_length(batch[column]).to_numpy() for column in columns]
+        ends = np.cumsum(np.sum(sizes, axis=0, dtype=np.int64) + 1)
         first, taken = 0, 0
         while (last := int(np.searchsorted(ends, taken + room))) < len(batch):
             yield pa.concat_batches([*pending, batch[first : last + 1]])

@@ -66,7 +66,7 @@ def train_languages(documents: DataFrame) -> LanguageModel:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((len(languages), _BUCKETS), np.int64)
-        for block in blocks(batches, "text", _BLOCK_BYTES):
+        for block in blocks(batches, "text", limit=_BLOCK_BYTES):
             for language in block["lang"].unique():
                 buckets, _ = _ngrams(block["text"].filter(pc.equal(block["lang"], language)))
                 seen = np.bincount(buckets.ravel(), minlength=_BUCKETS)
@@ -119,7 +119,7 @@ def identify_languages(
         return dict(zip(_RESULT.names, (doc_id, best, score, explained, shares)))
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text", _BLOCK_BYTES):
+        for block in blocks(batches, "text", limit=_BLOCK_BYTES):
             buckets, bounds = _ngrams(block["text"])
             own = np.split(buckets, bounds[1:-1])
             rows = map(describe, block["doc_id"].to_pylist(), block["has_letter"].to_pylist(), own)

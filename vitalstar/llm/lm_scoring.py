@@ -89,7 +89,7 @@ def score_documents(
 
 
 def _encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches, "text", _BLOCK_BYTES):
+    for block in blocks(batches, "text", limit=_BLOCK_BYTES):
         words = split_words(block["text"])
         lengths = np.diff(words.bounds) + 1
         trains = block["trains"].to_numpy(zero_copy_only=False)

@@ -142,7 +142,7 @@ def _confirm(edges: DataFrame, suspects: DataFrame, similarity: _Similarity) ->
     """The edges whose ends are similar enough by their full sets."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text", "centre_text"):
             own = shingle_sets(block["text"], similarity.width)
             other = shingle_sets(block["centre_text"], similarity.width)
             pairs = zip(own.each(), other.each())
