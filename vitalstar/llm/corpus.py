@@ -9,7 +9,8 @@ from vitalstar.sources.scratch import materialize
 # The most rows of a few numbers each that are ever broadcast.
 BROADCAST_ROWS = 2_000_000
 
-_FEW_ROWS_PER_CORE = 2000
+# So few rows can sit in one row group, which a single task would work through.
+_FEW_ROWS = 20_000
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
@@ -33,7 +34,7 @@ def one_per_id(rows: DataFrame, identifier: str = "doc_id", content: str = "text
         row = F.struct("*")
         greatest = F.max_by(row, F.struct(content, F.to_json(row))).alias("row")
         named = named.groupBy(F.col(identifier).alias("key")).agg(greatest).select("row.*")
-    if distinct < _FEW_ROWS_PER_CORE * cores(rows):
+    if distinct < _FEW_ROWS:
         return named.repartition(cores(rows), identifier)
     return named
 
