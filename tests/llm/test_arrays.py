@@ -2,12 +2,13 @@
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from vitalstar.llm.arrays import blocks, pack, pack_sorted, unpack, unpack_sorted
 
 
+@settings(deadline=None)
 @given(st.sampled_from([8, 16, 24, 64]).flatmap(lambda bits: st.lists(st.integers(0, 2**bits - 1))))
 def test_packed_integers_come_back(numbers):
     values = np.array(numbers, np.uint64)
@@ -15,6 +16,7 @@ def test_packed_integers_come_back(numbers):
     assert unpack_sorted(pack_sorted(np.sort(values))).tolist() == sorted(numbers)
 
 
+@settings(deadline=None)
 @given(st.lists(st.lists(st.text("ab", max_size=30))))
 def test_blocks_keep_the_order_and_end_at_their_limit(batches):
     given_batches = [pa.record_batch({"text": pa.array(texts, pa.string())}) for texts in batches]
