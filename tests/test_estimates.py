@@ -135,6 +135,18 @@ def test_newborn_predictions_beat_each_facility_s_plain_mean(spark, data_dir, wa
     assert reported[2:4] == pytest.approx((error, baseline_error))
 
 
+def test_one_typing_error_hardly_moves_the_other_facilities_predictions(spark, data_dir):
+    tables = simulated_history(1)
+    first, *others = tables["neonatal_facts"]
+    mistyped = tables | {"neonatal_facts": [first | {"deces_0_6_jours": 999}, *others]}
+    totals = [
+        sum(row.predicted for row in rows.collect() if row.geo_key != first["geo_key"])
+        for given in (tables, mistyped)
+        for rows in [prediction.neonatal_death_prediction(spark, data_dir(**given))]
+    ]
+    assert totals[1] == pytest.approx(totals[0], rel=0.03)
+
+
 def test_maternal_risks_rank_better_than_each_facility_s_share(spark, data_dir, warehouse_dir):
     tables = simulated_history(1)
     rows = prediction.maternal_death_risk(spark, data_dir(**tables), warehouse_dir).collect()

@@ -109,6 +109,18 @@ def test_the_score_weighs_the_same_counts(spark, folder):
     assert_rows(found, "quality_score score_passed retention_passed", (score, True, False))
 
 
+def test_expectations_include_their_bounds_and_unknown_ones_fail(spark, folder):
+    assert_rows(
+        quality.quality_checkpoint(spark, folder),
+        "rule_id unexpected_count unexpected_percent success",
+        (1, 2, 100 / 3, False),
+        (2, 2, 40.0, False),
+        (3, 2, 100 / 3, False),
+        (4, 0, 0.0, True),
+        (5, None, None, False),
+    )
+
+
 def test_coercion_counts_blanks_as_bad_text_and_ties_go_to_the_first(spark, folder):
     assert_rows(
         quality.counter_coercion_audit(spark, folder).where("column_name = 'deces_geu'"),
