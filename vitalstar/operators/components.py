@@ -7,7 +7,6 @@ in MapReduce and Beyond" (SoCC 2014). A chain is halved, not shortened by one, i
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalstar.operators.groups import with_group_totals
 from vitalstar.sources.scratch import materialize
 
 
@@ -35,7 +34,9 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 
 def _with_smallest_neighbour(links: DataFrame) -> DataFrame:
-    return with_group_totals(links, ["node"], "other", smallest=(F.min, "other"))
+    """The minima are stored first, so that adaptive execution can split the links of a hub."""
+    smallest = links.groupBy("node").agg(F.min("other").alias("smallest"))
+    return links.join(materialize(smallest, "neighbours"), "node")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
