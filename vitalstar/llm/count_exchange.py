@@ -56,24 +56,25 @@ class CountExchange:
         ]
         return pa.RecordBatch.from_pylist(messages, REQUEST)
 
-    def answer(self, requests: DataFrame, hop: int = 1) -> tuple[DataFrame, int]:
-        """The stored answers by ``block``, and how many distinct keys have a count above zero."""
-        if hop == self.hops:
-            answers = store(requests.groupBy("shard").applyInArrow(_settle, _ANSWER), "counts")
-            known = answers.select("shard", "known").distinct().agg(F.sum("known")).first()[0]
-            return answers, known or 0
-        relay = F.pmod(F.xxhash64("block"), F.lit(self.fan_out ** (self.hops - hop)))
-        relays = store(requests.withColumn("relay", relay), "requests").groupBy("shard", "relay")
-        layout = from_arrow_schema(REQUEST)
-        finer = relays.applyInArrow(lambda group: self._forward(hop + 1, group), layout)
-        answers, known = self.answer(finer, hop + 1)
-        senders = {"parent": F.expr(f"shard div {self.fan_out}")}
-        returned = relays.cogroup(answers.withColumns(senders).groupBy("parent", "block"))
-        return store(returned.applyInArrow(_hand_back, _ANSWER), "counts"), known
-
-    def _forward(self, hop: int, requests: pa.Table) -> pa.Table:
-        merged, relay = _Merged(requests), requests["relay"][0].as_py()
-        return pa.Table.from_batches([self.request(relay, merged.keys, merged.totals(), hop)])
+
+def answer(exchange: CountExchange, requests: DataFrame, hop: int = 1) -> tuple[DataFrame, int]:
+    """The stored answers by ``block``, and how many distinct keys have a count above zero."""
+    if hop == exchange.hops:
+        answers = store(requests.groupBy("shard").applyInArrow(_settle, _ANSWER), "counts")
+        known = answers.select("shard", "known").distinct().agg(F.sum("known")).first()[0]
+        return answers, known or 0
+
+    def forward(group: pa.Table) -> pa.Table:
+        merged, sender = _Merged(group), group["relay"][0].as_py()
+        return pa.table(exchange.request(sender, merged.keys, merged.totals(), hop + 1))
+
+    relay = F.pmod(F.xxhash64("block"), F.lit(exchange.fan_out ** (exchange.hops - hop)))
+    relays = store(requests.withColumn("relay", relay), "requests").groupBy("shard", "relay")
+    finer = relays.applyInArrow(forward, from_arrow_schema(REQUEST))
+    answers, known = answer(exchange, finer, hop + 1)
+    addressed = answers.withColumn("parent", F.expr(f"shard div {exchange.fan_out}"))
+    returned = relays.cogroup(addressed.groupBy("parent", "block"))
+    return store(returned.applyInArrow(_hand_back, _ANSWER), "counts"), known
 
 
 def counts_in(answers: pa.Table) -> np.ndarray:

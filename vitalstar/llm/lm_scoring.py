@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from vitalstar.llm.arrays import blocks, bounds_of, pack, unpack
 from vitalstar.llm.automaton import ROOT, Arcs, BackoffAutomaton
 from vitalstar.llm.corpus import cores, store, texts_of
-from vitalstar.llm.count_exchange import REQUEST, CountExchange, counts_in
+from vitalstar.llm.count_exchange import REQUEST, CountExchange, answer, counts_in
 from vitalstar.llm.words import extend, split_words
 from vitalstar.operators.merge import union_all
 
@@ -76,7 +76,7 @@ def score_documents(
     answers, kinds = [], {}
     for n in range(1, order + 1):
         requests = stored.mapInArrow(partial(_requests, n, exchange), from_arrow_schema(REQUEST))
-        counted, kinds[n] = exchange.answer(requests)
+        counted, kinds[n] = answer(exchange, requests)
         answers.append(counted.withColumn("n", F.lit(n)))
     smoothing = _Smoothing(train_tokens or 0, kinds[1], prior)
 
