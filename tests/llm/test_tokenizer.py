@@ -9,7 +9,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import LONG_TEXT, plain_ids, tokenizer
-from vitalstar.llm import tokenizer as module
 from vitalstar.llm.tokenizer import TokenEncoder
 
 FRAGMENTS = [*" \n\t\r.,!'|<>_-7aZéß×ªЖ \u0085 ́日🙂", "'s", "'ll", "<|endoftext|>"]
@@ -37,9 +36,8 @@ def test_every_short_character_may_stand_beside_a_cut(encoder):
     assert encoded(encoder, texts) == [plain_ids(text) for text in texts]
 
 
-def test_a_full_cache_changes_nothing(spark, monkeypatch):
-    monkeypatch.setattr(module, "_CACHE_BYTES", 1000)
-    encoder = TokenEncoder(spark)
+def test_a_full_cache_changes_nothing(spark):
+    encoder = TokenEncoder(spark, cache_bytes=1000)
     assert encoded(encoder, [LONG_TEXT]) == encoded(encoder, [LONG_TEXT]) == [plain_ids(LONG_TEXT)]
 
 

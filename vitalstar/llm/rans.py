@@ -51,8 +51,6 @@ class Coder:
     def encode(self, ids: np.ndarray) -> bytes:
         """The block for some ids, each of which must have a frequency."""
         ids = ids.astype("<u4")
-        if not self._widths[ids].all():
-            raise ValueError("An id has no frequency")
         lanes = min(_MAX_LANES, len(ids) // _STEPS_PER_SEGMENT + 1)
         segment = lanes * _STEPS_PER_SEGMENT
         checkpoints = np.zeros(-(-len(ids) // segment), _checkpoint_type(lanes))
@@ -87,13 +85,16 @@ class Coder:
 
     def _encode_segment(self, ids: np.ndarray, states: np.ndarray) -> np.ndarray:
         """Push ids onto the states, last first, and return the words in the order of decoding."""
-        widths, starts, lanes = self._widths[ids], self._starts[ids], len(states)
+        places, lanes = ids.astype(np.intp), len(states)
+        widths, starts = self._widths.take(places), self._starts.take(places)
+        if not widths.all():
+            raise ValueError("An id has no frequency")
         limits = widths << (63 - PRECISION)
         words = []
         for first in reversed(range(0, len(ids), lanes)):
             step = slice(first, first + lanes)
             live = states[: len(ids) - first]
-            full = np.flatnonzero(live >= limits[step])
+            (full,) = (live >= limits[step]).nonzero()
             words.append(live[full])
             live[full] = words[-1] >> 32
             quotient, remainder = np.divmod(live, widths[step])
@@ -109,7 +110,7 @@ class Coder:
             found = self._id_at.take(slots.view(np.int64)).astype(np.intp)
             ids[first : first + lanes] = found
             live[:] = self._widths[found] * (live >> PRECISION) + slots - self._starts[found]
-            drained = np.flatnonzero(live < _LOWEST_STATE)
+            (drained,) = (live < _LOWEST_STATE).nonzero()
             live[drained] = live[drained] << 32 | words[read : read + len(drained)]
             read += len(drained)
 

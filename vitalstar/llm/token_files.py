@@ -23,6 +23,8 @@ from vitalstar.sources import files
 
 FORMAT = "interleaved-rans-1"
 
+# These workers hold no model beside the tokenizer, so they have room for more text and words.
+_TEXT_PER_BLOCK, _CACHE_BYTES = 4 << 20, 128 << 20
 _DIRECTORY = ("first_doc_id", "last_doc_id", "start", "doc_ids", "lengths")
 _BLOCKS = """part bigint, first_doc_id bigint, last_doc_id bigint, start bigint,
     doc_ids array<bigint>, lengths array<bigint>, checksum bigint, ids binary"""
@@ -41,7 +43,7 @@ def write_token_files(
     spark = documents.sparkSession
     if files.exists(spark, f"{folder}/blocks"):
         raise FileExistsError(f"{folder} already holds token files")
-    encoder = TokenEncoder(spark, tokenizer_path)
+    encoder = TokenEncoder(spark, tokenizer_path, _CACHE_BYTES)
     plain = store(_tokenize_in_order(texts_of(documents), encoder, end_id), "tokens")
     counts = _count_ids(plain, max(encoder.vocabulary_size, end_id + 1))
     frequencies = scale_counts(counts)
@@ -110,7 +112,7 @@ def _tokenize_in_order(texts: DataFrame, encoder: TokenEncoder, end_id: int) ->
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offset = 0
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text", limit=_TEXT_PER_BLOCK):
             ids, bounds = encoder.encode_closed(block["text"], end_id)
             counts = np.bincount(ids)
             row = {

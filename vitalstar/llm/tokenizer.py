@@ -24,7 +24,6 @@ from vitalstar.llm.arrays import binary_array, flat_bytes
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-_CACHE_BYTES = 48 << 20
 _ENTRY_BYTES = 120
 _LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 # A byte-level vocabulary spells each byte as a character; the invisible ones move up to U+0100.
@@ -40,16 +39,19 @@ class TokenEncoder:
     """Encodes texts inside tasks, without adding special tokens.
 
     ``path`` defaults to ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names. Only
-    the process that builds the encoder reads the file.
+    the process that builds the encoder reads the file. Each worker caches about ``cache_bytes``.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str | None = None, cache_bytes: int = 48 << 20
+    ) -> None:
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
         definition = file.read_text(encoding="utf-8")
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.vocabulary_size: int = tokenizer.get_vocab_size()
+        self._cache_bytes = cache_bytes
         self._kinds = _character_kinds(json.loads(definition))
         # A worker keeps its copy of a broadcast value between tasks, and with it the cache.
         state = SimpleNamespace(tokenizer=tokenizer, cache={}, cached_bytes=0)
@@ -112,8 +114,8 @@ class TokenEncoder:
         state = self._worker.value
         state.cache.update(zip(pieces, ids))
         state.cached_bytes += sum(map(len, chain(pieces, ids))) + _ENTRY_BYTES * len(pieces)
-        if state.cached_bytes > _CACHE_BYTES:
-            while 4 * state.cached_bytes > 3 * _CACHE_BYTES:
+        if state.cached_bytes > self._cache_bytes:
+            while 4 * state.cached_bytes > 3 * self._cache_bytes:
                 state.cached_bytes -= sum(map(len, state.cache.popitem())) + _ENTRY_BYTES
 
 
