@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
-from vitalstar.llm.corpus import store
+from vitalstar.llm.corpus import broadcast_if_few, store
 from vitalstar.llm.ranks import lanes_for, with_rank
 
 # What each of the independent hashes of one seed decides.
-_PARTITION, _LOCAL_ORDER, _DRAW, _FINAL_ORDER = range(4)
+_PARTITION, _LOCAL_ORDER, _DRAW, _FINAL_ORDER, _IDENTITY = range(5)
 _LEVELS_PER_STAGE = 6
 
 
@@ -23,20 +23,19 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
 
     The shards' row counts are at most one apart, and the first shards are the larger ones. The
     result depends on the rows' contents and the seed, not on their order or partitioning. Every
-    row gets a slot of its own, whatever is null, empty or repeated in it; rows that are equal in
-    all columns share a partition. Columns named ``shard`` or ``slot`` are replaced, and no rows
-    give no rows. The input is evaluated several times, so it must be repeatable.
+    row gets a slot of its own, whatever is null, empty or repeated in it, and its copies scatter
+    like any other rows. Columns named ``shard`` or ``slot`` are replaced, and no rows give no
+    rows. The input is evaluated several times, so it must be repeatable.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
     rows = rows.drop("shard", "slot")
     total = rows.count()
     partitions = lanes_for(total)
-    content = _hashable_columns(rows)
-    dealt = rows.select(
-        F.struct("*").alias("row"),
-        F.pmod(_random(seed, _PARTITION, *content), F.lit(partitions)).alias("partition"),
-        _random(seed, _LOCAL_ORDER, *content).alias("local_key"),
+    dealt = _with_identity(rows, seed).select(
+        "row",
+        F.pmod(_random(seed, _PARTITION, "identity"), F.lit(partitions)).alias("partition"),
+        _random(seed, _LOCAL_ORDER, "identity").alias("local_key"),
     )
     sizes = dealt.groupBy("partition").count()
     matrix = communication_matrix(sizes, partitions, total, shards, seed)
@@ -51,6 +50,27 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     return ranked.select("row.*", "shard", F.col("rank").alias("slot"))
 
 
+def _with_identity(rows: DataFrame, seed: int) -> DataFrame:
+    """Each ``row`` with a hashed ``identity`` that differs even between its copies.
+
+    Copies are numbered in lanes, so no task sees all of them, and it does not matter which gets
+    which number. Rows that have no copy are not moved.
+    """
+    content = _random(seed, _IDENTITY, *_hashable_columns(rows))
+    hashed = rows.select(F.struct("*").alias("row"), content.alias("identity"))
+    repeated = store(hashed.groupBy("identity").count().where("count > 1"), "repeats")
+    groups, largest = repeated.agg(F.count("*"), F.max("count")).first()
+    if not groups:
+        return hashed
+    repeated = broadcast_if_few(repeated.select("identity"), groups)
+    copies = hashed.join(repeated, "identity", "left_semi")
+    # Tickets follow the order of arrival. They are stored, so that a retry meets the same ones.
+    copies = store(copies.withColumn("ticket", F.monotonically_increasing_id()), "copies")
+    numbered = with_rank(copies, "identity", F.xxhash64("ticket"), largest, "ticket")
+    told_apart = numbered.select("row", F.xxhash64("identity", "rank").alias("identity"))
+    return hashed.join(repeated, "identity", "left_anti").unionByName(store(told_apart, "copies"))
+
+
 def write_shards(sharded: DataFrame, folder: str) -> None:
     """Write a new folder with one sub-folder per shard, whose files follow each other by slot."""
     in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
