@@ -16,8 +16,9 @@ def blocks(
     """Regroup rows, in order, into blocks of about ``limit`` bytes of text or binary columns.
 
     A block ends with the row that reaches the limit. So a task's memory depends on its longest
-    row, and not on the size of its partition.
+    row, and neither on the size of its partition nor on the tasks that its worker ran before.
     """
+    _return_freed_memory()
     pending, room = [], limit
     for batch in batches:
         sizes = [pc.binary_length(batch[column]).to_numpy() for column in columns]
@@ -31,6 +32,16 @@ def blocks(
             room -= ends[-1] - taken
     if pending:
         yield pa.concat_batches(pending)
+    _return_freed_memory()
+
+
+def _return_freed_memory() -> None:
+    """Hand a worker's freed memory back to the system, and put Arrow on the heap that NumPy uses.
+
+    Workers outlive their tasks, and two allocators would each hold on to their own highest need.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
