@@ -89,6 +89,18 @@ def test_each_language_has_its_own_threshold(spark):
     assert [bucket for _, bucket in ranked] == [("head", "middle", "tail")[n] for n in thirds]
 
 
+def test_junk_goes_however_much_of_a_language_it_is(spark):
+    good = [(n, prose(n, 120, "ab"), "easy") for n in range(59)]
+    # The junk is made up for the test: 40 % copies of one text, and one less perplexing text.
+    copies = [(n, "#$%& ~~ " * 30, "easy") for n in range(100, 140)]
+    milder = (140, prose(140, 40, "ab") + " #$%& ~~" * 30, "easy")
+    corpus = documents(spark, [*good, *copies, milder])
+    found = by_id(classify_quality(corpus, spark.range(59).toDF("doc_id")))
+    assert found[140].threshold < found[140].perplexity < found[100].perplexity
+    assert found[140].bucket == found[100].bucket == "middle"
+    assert {doc_id for doc_id, row in found.items() if not row.kept} == set(range(100, 141))
+
+
 def test_held_out_good_documents_stay_and_most_junk_goes(spark, sample_dir):
     found = by_id(quality_by_perplexity(spark, sample_dir))
     labels = sample_rows(sample_dir, "labels", "doc_id", "quality")
