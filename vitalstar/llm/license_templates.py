@@ -43,11 +43,30 @@ PHRASES = (
     "This work is licensed under the {}",
 )
 
+_GNU_LICENSES = {
+    "AGPL-3.0": ("Affero General Public License", "3"),
+    "GPL-2.0": ("General Public License", "2"),
+    "GPL-3.0": ("General Public License", "3"),
+    "LGPL-2.1": ("Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("Lesser General Public License", "3"),
+}
 _GNU_HEADER = (
     "This program is free software: you can redistribute it and/or modify it under the terms of "
-    "the GNU {} as published by the Free Software Foundation, either version {} of the License, "
+    "the GNU {0} as published by the Free Software Foundation, either version {1} of the License, "
     "or (at your option) any later version."
 )
+_GNU_NOTICE = _GNU_HEADER + (
+    " This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; "
+    "without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. "
+    "See the GNU {0} for more details. You should have received a copy of the GNU {0} along with "
+    "this program. If not, {2}."
+)
+# Every version is found with either ending, so an ending must not decide between versions.
+_GNU_ENDINGS = (
+    "see <https://www.gnu.org/licenses/>",
+    "write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA "
+    "02110-1301 USA",
+)
 _BSD_TERMS = (
     "Redistribution and use in source and binary forms, with or without modification, are "
     "permitted provided that the following conditions are met: 1. Redistributions of source code "
@@ -68,7 +87,7 @@ _BSD_DISCLAIMER = (
 )
 # The standard header or the grant of each licence, as its steward publishes it.
 TEXTS = {
-    "AGPL-3.0": _GNU_HEADER.format("Affero General Public License", "3"),
+    **{spdx: _GNU_HEADER.format(*edition) for spdx, edition in _GNU_LICENSES.items()},
     "Apache-2.0": (
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this '
         "file except in compliance with the License. You may obtain a copy of the License at "
@@ -79,15 +98,11 @@ TEXTS = {
     ),
     "BSD-2-Clause": f"{_BSD_TERMS} {_BSD_DISCLAIMER}",
     "BSD-3-Clause": f"{_BSD_TERMS} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}",
-    "GPL-2.0": _GNU_HEADER.format("General Public License", "2"),
-    "GPL-3.0": _GNU_HEADER.format("General Public License", "3"),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
         "without fee is hereby granted, provided that the above copyright notice and this "
         "permission notice appear in all copies."
     ),
-    "LGPL-2.1": _GNU_HEADER.format("Lesser General Public License", "2.1"),
-    "LGPL-3.0": _GNU_HEADER.format("Lesser General Public License", "3"),
     "MIT": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         'software and associated documentation files (the "Software"), to deal in the Software '
@@ -110,6 +125,10 @@ TEXTS = {
 def common_templates(spark: SparkSession) -> DataFrame:
     """The built-in templates, as ``license`` and ``text``."""
     templates = list(TEXTS.items())
+    for spdx, edition in _GNU_LICENSES.items():
+        for ending in _GNU_ENDINGS:
+            notice = _GNU_NOTICE.format(*edition, ending)
+            templates += [(spdx, notice), (spdx, notice.replace("program", "library"))]
     for spdx, names in NAMES.items():
         templates.append((spdx, f"SPDX-License-Identifier: {spdx}"))
         templates += [(spdx, phrase.format(name)) for name in names for phrase in PHRASES]

@@ -18,6 +18,8 @@ from vitalstar.llm.license_templates import common_templates
 CUES = ("licen", "rights", "permission", "redistribut", "public domain", "gpl", "cc by", "cc-by")
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser|lib))?$"
+# A line that is blank but for comment marks, such as "#", " *", "-->" or "rem".
+_BARE_LINE = r"\n[^\p{L}\p{N}\n]*+(?:(?:rem|dnl|c)[ \t\r]*)?\n"
 _PASSAGE = ("doc_id", "passage")
 
 
@@ -73,8 +75,8 @@ def _finding() -> Column:
 
 
 def _passages(texts: DataFrame, cues: Sequence[str]) -> DataFrame:
-    """Where a notice can stand: a block between blank lines, such as a header comment, a single
-    line or sentence anywhere, or the whole of a licence file."""
+    """Where a notice can stand: a block between blank lines, such as a header comment, a paragraph
+    within a comment, a single line or sentence anywhere, or the whole of a licence file."""
     has_cue = reduce(operator.or_, [F.col("text").contains(cue.lower()) for cue in cues])
     # A generator has the text lower-cased once, and not once for each cue.
     lower = F.explode(F.array(F.lower("text"))).alias("text")
@@ -82,6 +84,7 @@ def _passages(texts: DataFrame, cues: Sequence[str]) -> DataFrame:
     parts = F.concat(
         F.array(F.when(F.col("declares"), F.col("text"))),
         F.split("text", r"\n[ \t\r]*\n"),
+        F.split("text", _BARE_LINE),
         F.split("text", r"\n|[.;] "),
     )
     passages = F.posexplode(F.array_distinct(parts)).alias("passage", "text")
