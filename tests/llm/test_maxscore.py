@@ -5,14 +5,17 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from tests.llm.support import sample_rows, table, with_clashes
 from vitalstar.llm.maxscore import InvertedIndex, quantize, top_k
 from vitalstar.llm.queries import nearest_embeddings
 
 VECTOR = st.dictionaries(st.integers(0, 7), st.integers(-4, 4))
+LARGE = st.dictionaries(st.integers(0, 7), st.integers(-4, 4) | st.integers(-(2**63), 2**63 - 1))
 
 
 def best(query, rows, k):
@@ -49,6 +52,12 @@ def test_a_shard_answers_exactly_with_ties_and_negative_weights(query, rows, k):
     assert search(index_of(rows), query, k) == best(query, rows, k)
 
 
+@settings(max_examples=300, deadline=None)
+@given(LARGE, st.dictionaries(st.integers(-50, 50), LARGE, min_size=1), st.integers(1, 6))
+def test_a_shard_answers_exactly_with_weights_of_any_size(query, rows, k):
+    assert search(index_of(rows), query, k) == best(query, rows, k)
+
+
 def test_the_postings_of_weak_terms_are_not_traversed():
     rows = {n: dict.fromkeys(range(10), 1) | ({99: 100 + n} if n < 20 else {}) for n in range(2000)}
     index, query = index_of(rows), dict.fromkeys([*range(10), 99], 1)
@@ -73,17 +82,36 @@ def test_many_shards_and_query_blocks_merge_to_the_same(spark):
 
 
 def test_odd_embeddings(spark):
-    unusable = [None, [1.0, None], [math.nan], [-math.inf, 1.0], [3e38], [1e7]]
+    unusable = [None, [1.0, None], [math.nan], [-math.inf, 1.0], [3e38, math.nan]]
     usable = [(1, [0.5, -0.001]), (2, []), (3, [0.25]), (3, [0.25]), (4, [-1.0]), (4, [-2.0])]
-    rows = [*enumerate(unusable, 10), *usable, (5, [8e6]), (6, [-8e6]), (None, [1.0])]
+    rows = [*enumerate(unusable, 10), *usable, (5, [8e6]), (6, [-8e6]), (7, [1e7]), (None, [1.0])]
     embeddings = table(spark, rows, vec_id=pa.int64(), embedding=pa.list_(pa.float32()))
     frame = quantize(with_clashes(embeddings), 256)
     expected = {1: {0: 128, 1: -1}, 2: {}, 3: {0: 64}, 4: {0: -256}}
-    expected |= {5: {0: 2_048_000_000}, 6: {0: -2_048_000_000}}
+    expected |= {5: {0: 2_048_000_000}, 6: {0: -2_048_000_000}, 7: {0: 2_560_000_000}}
     found = top_k(frame, frame, 5, skip_own_id=True)
     assert sorted(map(tuple, found.collect())) == brute_force(expected, expected, 5)
 
 
+def test_large_vectors_take_part_although_scores_outside_the_result_overflow(spark):
+    rows = {1: {0: 2**40, 1: 2**40}, 2: {0: 2**40, 1: 1 - 2**40}, 3: {0: -(2**40)}, 4: {0: 3}}
+    frame = vectors(spark, [*rows.items(), (5, None)])
+    found = top_k(frame, frame, 1, skip_own_id=True, postings_per_task=4)
+    assert sorted(map(tuple, found.collect())) == brute_force(rows, rows, 1)
+
+
+@pytest.mark.parametrize("weight", [2**40, -(2**40)])
+def test_a_hit_whose_score_leaves_64_bits_is_an_error(spark, weight):
+    with pytest.raises(PySparkException, match="score of query 1 does not fit 64 bits"):
+        top_k(vectors(spark, [(1, {0: 2**40})]), vectors(spark, [(2, {0: weight})]), 1).collect()
+
+
+def test_a_finite_weight_beyond_64_bits_is_an_error(spark):
+    embeddings = table(spark, [(1, [3e38])], vec_id=pa.int64(), embedding=pa.list_(pa.float32()))
+    with pytest.raises(PySparkException, match="weight of vector 1 does not fit 64 bits"):
+        quantize(embeddings, 256).collect()
+
+
 def test_an_empty_side_gives_no_rows(spark):
     some, none = vectors(spark, [(1, {1: None})]), vectors(spark, [])
     assert top_k(some, none, 3).isEmpty() and top_k(none, some, 3).isEmpty()

@@ -4,6 +4,7 @@ Vectors map terms to integer weights of either sign. The rows are hashed into sh
 shard's inverted index answers a block of queries. The shards' winners are then merged.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -17,17 +18,27 @@ from vitalstar.llm.corpus import cores, one_per_id
 
 _EVERY_ROW = slice(None)
 _HITS = pa.schema([(name, pa.int64()) for name in ("query_id", "vec_id", "score")])
-# With squared norms up to this, no score or partial score leaves 64 bits.
-_MAX_SQUARED_NORM = 2.0**62
+# While the product of two norms is at most this, no score or partial score leaves 64 bits.
+_SAFE_NORM_PRODUCT = 2.0**62
+_SCORE_OVERFLOW = "A score of query %s does not fit 64 bits"
+_WEIGHT_OVERFLOW = "A weight of vector %s does not fit 64 bits"
 
 
 def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
     """Dense vectors as ``vec_id`` and ``vector``: term i has the weight ``floor(scale * x[i])``.
 
-    An ``embedding`` is left out if it is null, or if a weight is null or no 64-bit integer.
+    An ``embedding`` is left out if it is null, or if a component is null or not finite. In any
+    other, a weight that is no 64-bit integer is an error.
     """
-    finite = F.forall("embedding", lambda x: F.abs(x.cast("double") * scale) < 2.0**63)
-    entries = F.transform("embedding", lambda x, i: F.struct(i, F.floor(x.cast("double") * scale)))
+
+    def weight(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        overflow = F.raise_error(F.format_string(_WEIGHT_OVERFLOW, "vec_id"))
+        fits = (scaled >= -(2.0**63)) & (scaled < 2.0**63)
+        return F.when(fits, F.floor(scaled)).otherwise(overflow)
+
+    finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < math.inf)
+    entries = F.transform("embedding", lambda x, i: F.struct(i, weight(x)))
     return embeddings.where(finite).select("vec_id", F.map_from_entries(entries).alias("vector"))
 
 
@@ -43,9 +54,9 @@ def top_k(
 
     Both sides have ``vec_id`` and ``vector``, a map of integers; other columns are ignored. Ties
     go to the smaller id. An absent term or a null weight counts as 0, so an empty vector scores 0.
-    A row takes no part if its id or vector is null, or if its norm exceeds 2**31, beyond which
-    scores could overflow. Of rows that share an id, the one with the greatest weights stands. If
-    either side is empty, so is the result.
+    A row takes no part if its id or vector is null. Of rows that share an id, the one with the
+    greatest weights stands. If either side is empty, so is the result. Scores are exact for all
+    weights, and it is an error only if one that belongs in the result does not fit 64 bits.
 
     Nothing is broadcast. A task holds about ``postings_per_task`` weights of each side.
     """
@@ -67,7 +78,8 @@ def top_k(
     hits = asking.cogroup(indexed).applyInArrow(search, "query_id long, vec_id long, score long")
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = hits.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    score = F.coalesce("score", F.raise_error(F.format_string(_SCORE_OVERFLOW, "query_id")))
+    return ranked.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 def _as_lists(vectors: DataFrame) -> DataFrame:
@@ -77,8 +89,7 @@ def _as_lists(vectors: DataFrame) -> DataFrame:
         F.map_keys("vector").cast("array<bigint>").alias("terms"),
         weights.alias("weights"),
     )
-    squared_norm = F.aggregate("weights", F.lit(0.0), lambda total, w: total + F.pow(w, 2))
-    return one_per_id(lists.where(squared_norm <= _MAX_SQUARED_NORM), "vec_id", "weights")
+    return one_per_id(lists.where(F.col("weights").isNotNull()), "vec_id", "weights")
 
 
 def _parts(lists: DataFrame, postings_per_task: int) -> int:
@@ -95,15 +106,20 @@ def _each_of(parts: int) -> Column:
 
 def _search_shard(
     queries: pa.Table, rows: pa.Table, k: int, skip_own_id: bool
-) -> Iterator[dict[str, int]]:
+) -> Iterator[dict[str, int | None]]:
     if not len(queries) or not len(rows):
         return
     index = InvertedIndex(rows)
     ids, bounds, terms, weights = _flatten(queries)
     for query_id, start, end in zip(ids.tolist(), bounds, bounds[1:]):
         for vec_id, score in index.search(terms[start:end], weights[start:end], k + skip_own_id):
-            if not (skip_own_id and vec_id == query_id):
-                yield {"query_id": query_id, "vec_id": vec_id, "score": score}
+            if skip_own_id and vec_id == query_id:
+                continue
+            if score >= 2**63:
+                raise OverflowError(_SCORE_OVERFLOW % query_id)
+            # Other shards may still beat a score that is too low, so it goes last as a null.
+            fitting = score if score >= -(2**63) else None
+            yield {"query_id": query_id, "vec_id": vec_id, "score": fitting}
 
 
 def _flatten(lists: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -125,6 +141,8 @@ class InvertedIndex:
         self._cuts, self._holders, self._held = cuts, holders, weights
         self._highest = np.maximum.reduceat(weights, cuts[:-1]).clip(min=0)
         self._lowest = np.minimum.reduceat(weights, cuts[:-1]).clip(max=0)
+        squared_norms = np.bincount(holders, np.square(weights, dtype=float))
+        self._largest_norm = math.sqrt(squared_norms.max(initial=0))
         # A term that most rows have is kept as a plain column, which needs no lookups.
         self._columns = {}
         for term in np.flatnonzero(2 * np.diff(cuts) > len(self._ids)).tolist():
@@ -139,23 +157,26 @@ class InvertedIndex:
 
         Terms are taken by descending bound. They are essential, and their postings traversed,
         while those that remain could lift an unseen row to the threshold. The others are only
-        probed, for the rows that can still reach it.
+        probed, for the rows that can still reach it. Where the norms would allow a score beyond
+        64 bits, the search runs on Python's unbounded integers.
         """
         known, terms = find(self._vocabulary, terms)
-        weights = weights[known]
+        safe = np.linalg.norm(weights[known]) * self._largest_norm <= _SAFE_NORM_PRODUCT
+        kind = np.int64 if safe else object
+        weights = weights[known].astype(kind)
         bounds = np.maximum(weights * self._highest[terms], weights * self._lowest[terms])
         order = np.argsort(-bounds)
         remaining = list(accumulate(bounds[order][::-1].tolist()))[::-1]
         steps = list(zip(terms[order].tolist(), weights[order].tolist(), remaining))
 
         self._query[terms] = weights
-        scores = np.zeros(len(self._ids), np.int64)
-        threshold, essential = np.iinfo(np.int64).min, 0
+        scores = np.zeros(len(self._ids), kind)
+        threshold, essential = -math.inf, 0
         for term, weight, reachable in steps:
             if reachable < threshold:
                 break
             holders, held = self._postings(term)
-            scores[holders] += weight * held
+            scores[holders] += weight * held.astype(kind, copy=False)
             self.touched += len(held)
             essential += 1
             if essential.bit_count() == 1:
@@ -167,7 +188,7 @@ class InvertedIndex:
         for term, weight, reachable in steps[essential:]:
             competitive = np.flatnonzero(scores >= threshold - reachable)
             rows = rows[competitive]
-            scores = scores[competitive] + weight * self._probe(term, rows)
+            scores = scores[competitive] + weight * self._probe(term, rows).astype(kind, copy=False)
         ids, scores = self._ids[rows[scores >= threshold]], scores[scores >= threshold]
         best = np.lexsort((ids, -scores))[:k]
         return list(zip(ids[best].tolist(), scores[best].tolist()))
@@ -195,5 +216,6 @@ class InvertedIndex:
         lengths = self._bounds[leaders + 1] - self._bounds[leaders]
         own = ranges(self._bounds[leaders], lengths)
         self.touched += len(own)
-        running = bounds_of(self._query[self._terms[own]] * self._weights[own])
+        products = self._query[self._terms[own]].astype(partial.dtype) * self._weights[own]
+        running = np.concatenate([[0], np.cumsum(products)])
         return int(np.diff(running[bounds_of(lengths)]).min())
