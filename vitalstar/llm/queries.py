@@ -40,7 +40,10 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document in sequences of 1,024 tokens, with a checksum of each piece's ids."""
     pieces = cut_pieces(read_table(spark, data_dir, "documents"), SEQUENCE_TOKENS, SEPARATOR_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pack_pieces(pieces, SEQUENCE_TOKENS).select(
+        "doc_id", "piece", "start", "length", checksum, "sequence_id", "offset"
+    )
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
