@@ -1,8 +1,10 @@
 """Perplexities equal those of the textbook recursion, and junk goes while clean text stays."""
 
 import math
+import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tests.llm.support import (
@@ -17,7 +19,7 @@ from tests.llm.support import (
     with_clashes,
 )
 from vitalstar.llm.corpus import texts_of
-from vitalstar.llm.kneser_ney import estimate_discounts, perplexities, train_kneser_ney
+from vitalstar.llm.kneser_ney import estimate_discounts, perplexities, tally, train_kneser_ney
 from vitalstar.llm.quality import classify_quality
 from vitalstar.llm.queries import quality_by_perplexity
 
@@ -54,6 +56,30 @@ def textbook_perplexity(training, order):
     return perplexity
 
 
+def training_folds(doc_ids):
+    return {doc_id for doc_id in doc_ids if zlib.crc32(str(doc_id).encode()) % 3}
+
+
+def trained_on(found):
+    return {doc_id for doc_id, row in found.items() if row.trained_on}
+
+
+def test_a_tally_that_is_begun_afresh_loses_no_count():
+    arrays = np.random.default_rng(1).integers(0, 90, (20, 30))
+    parts = [Counter(dict(zip(*part))) for part in tally(arrays, limit=50)]
+    assert 1 < len(parts) < len(arrays) and max(map(len, parts)) < 50 + 30
+    assert sum(parts, Counter()) == Counter(arrays.ravel())
+
+
+def test_the_model_learns_from_its_whole_folds_however_large(spark):
+    text = "concat('note ', id % 50) AS text"
+    corpus = spark.range(40_000).selectExpr("id AS doc_id", text, "'en' AS lang")
+    found = by_id(classify_quality(corpus, corpus))
+    assert trained_on(found) == training_folds(range(40_000))
+    expected = textbook_perplexity([f"note {n % 50}" for n in trained_on(found)], 3)
+    assert found[7].perplexity == pytest.approx(expected("note 7"), rel=1e-6)
+
+
 def test_discounts_follow_the_counts_of_counts():
     assert estimate_discounts(60, 20, 10, 5) == pytest.approx((0.6, 1.1, 1.8))
     assert estimate_discounts(5, 0, 0, 0) == estimate_discounts(1, 1, 50, 1) == (0.5, 1.0, 1.5)
@@ -79,8 +105,8 @@ def test_each_language_has_its_own_threshold(spark):
     odd_ones = [(200, prose(200, 120, "cdefghijklmnop"), "easy"), (201, "#$%& ~~ " * 30, "hard")]
     trusted = spark.range(160).toDF("doc_id")
     corpus = documents(spark, easy + hard + odd_ones)
-    found = by_id(classify_quality(corpus, trusted, max_training_documents=70))
-    assert sum(row.trained_on for row in found.values()) == 70
+    found = by_id(classify_quality(corpus, trusted))
+    assert trained_on(found) == training_folds(doc_id for doc_id, _, _ in easy + hard)
     assert found[0].threshold < found[200].perplexity < found[100].threshold
     assert {doc_id for doc_id, row in found.items() if not row.kept} == {200, 201}
     ranked = sorted((row.perplexity, row.bucket) for row in found.values() if row.lang == "hard")

@@ -9,7 +9,7 @@ match, and no key has more rows than the vocabulary has ids to put before it.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -29,18 +29,19 @@ from vitalstar.operators.merge import union_all
 _UNIT = 2.0**-24
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _PRIME = 2**31 - 1
-_POSTINGS_PER_TASK = 8_000_000
-# A scoring task holds the hot n-grams too, so it caches fewer words and takes less text at once.
+# A look-up task gets the postings of about this much text.
+_TEXT_BYTES_PER_TASK = 32 << 20
+# A counting task adds up its blocks until it knows this many n-grams.
+_TALLY_NGRAMS = 1_000_000
+# A task holds a tally or the hot n-grams too, so it caches fewer words and takes less text at once.
 _CACHE_BYTES = 32 << 20
-_SCORING_BLOCK_BYTES = 1 << 20
-_POSTINGS = pa.struct(
-    {"shard": pa.int64(), "grams": pa.binary(), "holders": pa.binary(), "doc_ids": pa.binary()}
-)
-_BLOCK = pa.schema(
+_BLOCK_BYTES = 1 << 20
+# What a block of texts sends to a shard: postings to look up, or else totals to pass on.
+_MESSAGE = pa.schema(
     {
-        **dict.fromkeys(("doc_id", "n_tokens", "weight"), pa.list_(pa.int64())),
-        "n_postings": pa.int64(),
-        "postings": pa.list_(_POSTINGS),
+        **dict.fromkeys(("shard", "sender"), pa.int64()),
+        **dict.fromkeys(("doc_ids", "grams", "holders"), pa.binary()),
+        **dict.fromkeys(("n_tokens", "weight"), pa.list_(pa.int64())),
     }
 )
 
@@ -120,7 +121,7 @@ def train_kneser_ney(
         weight = _in_units(F.log(probability) + F.col("prepaid") - F.col("backoffs"))
         entry = F.lit(n).alias("n"), "gram", "count", weight.alias("weight")
         for_next_order = (probability.alias("probability"), "prepaid") if n < order else ()
-        levels[n] = store(level.select(*entry, *for_next_order), "ngrams")
+        levels[n] = _store_sorted(level.select(*entry, *for_next_order), "gram", "ngrams")
 
     before_text = sum(ngrams.begin << ngrams.bits * place for place in range(order - 1))
     opening = contexts[order].where(F.col("context") == before_text).first()
@@ -137,19 +138,43 @@ def _adjusted_counts(texts: DataFrame, ngrams: Ngrams) -> dict[int, DataFrame]:
     """By order: how often the longest n-grams occur, and after how many tokens the others do."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text"):
-            grams, counts = np.unique(ngrams.of(block["text"])[0], return_counts=True)
+        few_texts = blocks(batches, "text", limit=_BLOCK_BYTES)
+        for grams, counts in tally(ngrams.of(block["text"])[0] for block in few_texts):
             yield pa.record_batch({"gram": grams, "count": counts})
 
     partial = texts.select("text").dropna().mapInArrow(count, "gram bigint, count bigint")
     longest = partial.groupBy("gram").agg(F.sum("count").alias("count"))
-    counts = {ngrams.order: store(longest, "counts")}
+    counts = {ngrams.order: _store_sorted(longest, "gram", "counts")}
     for n in reversed(range(1, ngrams.order)):
         suffixes = counts[n + 1].groupBy(_last(ngrams, "gram", n).alias("gram"))
-        counts[n] = store(suffixes.count(), "counts")
+        counts[n] = _store_sorted(suffixes.count(), "gram", "counts")
     return counts
 
 
+def tally(
+    arrays: Iterable[np.ndarray], limit: int = _TALLY_NGRAMS
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct values and their counts, begun afresh whenever there are ``limit`` of them."""
+    known = totals = nothing = np.zeros(0, np.int64)
+    for array in arrays:
+        values, counts = np.unique(array, return_counts=True)
+        found, places = find(known, values)
+        totals[places] += counts[found]
+        gaps = np.searchsorted(known, values[~found])
+        known = np.insert(known, gaps, values[~found])
+        totals = np.insert(totals, gaps, counts[~found])
+        if len(known) >= limit:
+            yield known, totals
+            known = totals = nothing
+    if len(known):
+        yield known, totals
+
+
+def _store_sorted(level: DataFrame, key: str, purpose: str) -> DataFrame:
+    """Store a table of the model in the order in which it takes least space."""
+    return store(level.sortWithinPartitions(key), purpose, compact=True)
+
+
 def estimate_discounts(once: int, twice: int, thrice: int, four_times: int) -> tuple[float, ...]:
     """What to take from counts of 1, 2 and more, given how many n-grams have counts of 1 to 4."""
     if not (once and twice and thrice):
@@ -182,7 +207,7 @@ def _contexts(discounted: dict[int, DataFrame], ngrams: Ngrams) -> dict[int, Dat
             level = level.withColumn("suffix", _last(ngrams, "context", n - 2))
             level = level.join(shorter, "suffix").drop("suffix")
             level = level.withColumn("backoffs", F.col("backoffs") + F.log("gamma"))
-        contexts[n] = store(level, "contexts")
+        contexts[n] = _store_sorted(level, "context", "contexts")
     return contexts
 
 
@@ -210,10 +235,10 @@ def perplexities(
     is_hot = _most_frequent(model, hot_ngrams)
     cold = replace(model, table=model.table.where(~is_hot))
     shards = cold.table.count() // ngrams_per_shard + 1
-    settled = _settle_hot_ngrams(texts, model.ngrams, model.table.where(is_hot), shards)
-    settled = store(settled, "postings")
-    totals = settled.select(F.inline(F.arrays_zip("doc_id", "n_tokens", "weight")))
-    parts = union_all([totals, _join_shards(settled, cold, shards)])
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    copies = max(1, round(max(size // _TEXT_BYTES_PER_TASK, cores(texts)) / shards))
+    messages = _settle_hot_ngrams(texts, model.ngrams, model.table.where(is_hot), shards)
+    parts = _join_shards(messages, cold, shards, copies)
     nats = (F.sum("weight") + model.opening_weight) * _UNIT
     return parts.groupBy("doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"), F.exp(-nats / F.sum("n_tokens")).alias("perplexity")
@@ -221,12 +246,12 @@ def perplexities(
 
 
 def _settle_hot_ngrams(texts: DataFrame, ngrams: Ngrams, top: DataFrame, shards: int) -> DataFrame:
-    """A row per block of texts: the weights of their hot n-grams, and postings for the others."""
+    """Each block's messages: the weights of its hot n-grams, and postings for the others."""
     hot = _broadcast_weights(top)
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, known_weights = hot.value
-        for block in blocks(batches, "text", limit=_SCORING_BLOCK_BYTES):
+        for block in blocks(batches, "text", limit=_BLOCK_BYTES):
             grams, bounds = ngrams.of(block["text"])
             # A binary search is several times faster for values that come in order.
             ascending = np.argsort(grams)
@@ -235,16 +260,17 @@ def _settle_hot_ngrams(texts: DataFrame, ngrams: Ngrams, top: DataFrame, shards:
             weights[ascending[found]], cold[ascending[found]] = known_weights[places], False
             doc_ids = block["doc_id"].to_numpy()
             postings = _postings(grams[cold], doc_ids[owners(bounds)[cold]], ngrams, shards)
-            row = {
-                "doc_id": doc_ids,
+            sender = int(doc_ids[0])
+            totals = {
+                "shard": _shard_of(sender, shards),
+                "doc_ids": pack(doc_ids.view(np.uint64)),
                 "n_tokens": np.diff(bounds),
                 "weight": np.add.reduceat(weights, bounds[:-1]),
-                "n_postings": cold.sum(),
-                "postings": list(postings),
             }
-            yield pa.RecordBatch.from_pylist([row], _BLOCK)
+            messages = [{"sender": sender, **message} for message in (totals, *postings)]
+            yield pa.RecordBatch.from_pylist(messages, _MESSAGE)
 
-    return texts.select("doc_id", "text").mapInArrow(settle, from_arrow_schema(_BLOCK))
+    return texts.select("doc_id", "text").mapInArrow(settle, from_arrow_schema(_MESSAGE))
 
 
 def _most_frequent(model: KneserNey, limit: int) -> Column:
@@ -287,29 +313,32 @@ def _postings(
         }
 
 
-def _shard_of[Pair: (Column, np.ndarray)](last_two: Pair, shards: int) -> Pair:
+def _shard_of[Pair: (Column, np.ndarray, int)](last_two: Pair, shards: int) -> Pair:
     """A multiplicative hash that columns and arrays compute alike."""
     return last_two % _PRIME * 950_706_376 % _PRIME % shards
 
 
-def _join_shards(settled: DataFrame, model: KneserNey, shards: int) -> DataFrame:
+def _join_shards(messages: DataFrame, model: KneserNey, shards: int, copies: int) -> DataFrame:
     """Partial weights of documents, from joining their postings with the model's shards.
 
-    A shard is copied as often as it takes to keep the postings of one task few.
+    A shard has as many ``copies`` as it takes to keep the postings of one task few.
     """
     ngrams, unseen = model.ngrams, model.unseen_weight
     # A task that referred to ``ngrams`` would keep the tokenizer and its cache in the worker.
     masks = {n: ngrams.mask(n) for n in range(1, ngrams.order + 1)}
     unigrams = _broadcast_weights(model.table.where("n = 1"))
-    tasks = (settled.agg(F.sum("n_postings")).first()[0] or 0) // _POSTINGS_PER_TASK
-    copies = max(1, round(max(tasks, cores(settled)) / shards))
 
     def look_up(postings: pa.Table, shard: pa.Table) -> pa.Table:
         levels = {1: unigrams.value}
         for n in range(2, len(masks) + 1):
             levels[n] = _sorted_weights(shard.filter(shard["n"].to_numpy() == n))
-        doc_ids, totals = [], []
+        doc_ids, n_tokens, totals = [], [], []
         for message in (row for few in postings.to_batches(16) for row in few.to_pylist()):
+            doc_ids.append(unpack(message["doc_ids"]).view(np.int64))
+            if message["grams"] is None:
+                n_tokens.append(message["n_tokens"])
+                totals.append(message["weight"])
+                continue
             grams = unpack_sorted(message["grams"]).view(np.int64)
             weights = np.full(len(grams), unseen)
             for n, (known, known_weights) in levels.items():
@@ -317,12 +346,12 @@ def _join_shards(settled: DataFrame, model: KneserNey, shards: int) -> DataFrame
                 weights[found] = known_weights[places]
             holders = unpack(message["holders"]).view(np.int64)
             totals.append(np.bincount(holders, weights).astype(np.int64))
-            doc_ids.append(unpack(message["doc_ids"]).view(np.int64))
-        columns = [pa.chunked_array(parts, pa.int64()) for parts in (doc_ids, totals)]
-        return pa.table(columns, names=["doc_id", "weight"])
+            n_tokens.append(np.zeros_like(totals[-1]))
+        columns = [pa.chunked_array(parts, pa.int64()) for parts in (doc_ids, n_tokens, totals)]
+        return pa.table(columns, names=["doc_id", "n_tokens", "weight"])
 
-    own_copy = F.pmod(F.xxhash64(F.col("doc_id")[0]), F.lit(copies)).cast("int")
-    postings = settled.select(own_copy.alias("copy"), F.inline("postings"))
+    own_copy = F.pmod(F.xxhash64("sender"), F.lit(copies)).cast("int")
+    postings = messages.withColumn("copy", own_copy)
     table = model.table.where("n > 1").select(
         "n",
         "gram",
@@ -331,4 +360,4 @@ def _join_shards(settled: DataFrame, model: KneserNey, shards: int) -> DataFrame
         F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("copy"),
     )
     cells = postings.groupBy("shard", "copy").cogroup(table.groupBy("shard", "copy"))
-    return cells.applyInArrow(look_up, "doc_id bigint, weight bigint")
+    return cells.applyInArrow(look_up, "doc_id bigint, n_tokens bigint, weight bigint")

@@ -22,17 +22,16 @@ def classify_quality(
     order: int = 3,
     quantile: float = 0.99,
     margin: float = 2.0,
-    max_training_documents: int = 25_000,
     tokenizer_path: str | None = None,
 ) -> DataFrame:
     """Score every whole text, and decide by the quantiles of its ``lang`` whether it is ``kept``.
 
-    ``trusted`` lists the ``doc_id`` of good documents. Two thirds of them can train the model; a
-    hashed sample of at most ``max_training_documents`` does, and is marked ``trained_on``. All
-    other trusted documents calibrate it: a language's ``threshold`` is ``margin`` times their
-    ``quantile`` of perplexity. ``bucket`` is ``head``, ``middle`` or ``tail``, by the terciles of
-    all documents of the language. Quantiles are exact but for rounding up by 0.1 % at most, so
-    equal perplexities always get the same decision.
+    ``trusted`` lists the ``doc_id`` of good documents, and each one with a text is used. Two of
+    three folds train the model, and are marked ``trained_on``. The third calibrates it, which takes
+    texts that it has not seen: a language's ``threshold`` is ``margin`` times their ``quantile`` of
+    perplexity. ``bucket`` is ``head``, ``middle`` or ``tail``, by the terciles of all documents of
+    the language. Quantiles are exact but for rounding up by 0.1 % at most, so equal perplexities
+    always get the same decision.
 
     A document is rejected if it is above the threshold, whatever its bucket, or if its text is null
     or blank. A language without calibrating documents has a null threshold, and a null language is
@@ -43,15 +42,14 @@ def classify_quality(
     texts = texts_of(documents, language.alias("lang"))
     trusted = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
     facts = texts.select("doc_id", "lang", F.col("text").rlike(r"\S").alias("has_text"))
-    facts = store(facts.join(trusted, "doc_id", "left").fillna(False, "trusted"), "documents")
+    facts = facts.join(trusted, "doc_id", "left").fillna(False, "trusted")
+    trains = F.col("trusted") & F.col("has_text") & ~in_fold(0, 3)
+    facts = store(facts.withColumn("trained_on", trains), "documents")
 
-    eligible = facts.where(F.col("trusted") & F.col("has_text") & ~in_fold(0, 3))
-    sample = _hashed_sample(eligible, max_training_documents)
-    sample = store(sample.select("doc_id", F.lit(True).alias("trained_on")), "sample")
-    model = train_kneser_ney(among(texts, sample), order, tokenizer_path)
-    scored = perplexities(texts, model).join(facts, "doc_id").join(sample, "doc_id", "left")
+    model = train_kneser_ney(among(texts, facts.where("trained_on")), order, tokenizer_path)
+    scored = perplexities(texts, model).join(facts, "doc_id")
     step = F.ceil(F.log("perplexity") * _STEPS_PER_NAT)
-    scored = store(scored.fillna(False, "trained_on").withColumn("step", step), "perplexities")
+    scored = store(scored.withColumn("step", step), "perplexities")
 
     limits = store(_language_quantiles(scored.where("has_text"), quantile), "quantiles")
     bucket = F.expr("CASE WHEN step <= head THEN 'head' WHEN step <= middle THEN 'middle' END")
@@ -67,13 +65,6 @@ def classify_quality(
     )
 
 
-def _hashed_sample(rows: DataFrame, size: int) -> DataFrame:
-    """The rows with the lowest hashes. About twice as many compete, however many there are."""
-    lot = F.pmod(F.xxhash64("doc_id"), F.lit(2**53)) / 2**53
-    contenders = rows.where(lot * rows.count() < 2 * size + 100)
-    return contenders.orderBy(lot, "doc_id").limit(size)
-
-
 def _language_quantiles(scored: DataFrame, quantile: float) -> DataFrame:
     """Each language's quantiles as steps of log-perplexity.
 
