@@ -104,7 +104,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     length are ordered by a hash of their id, whatever the partitioning. A piece whose length is
     null or outside 1 to ``capacity`` gets null for both. No pieces give no rows.
     """
-    pieces = store(pieces.drop("sequence_id", "offset"), "pieces")
+    pieces = store(pieces.drop("sequence_id", "offset"), "pieces", compact=True)
     fitting = pieces.where(F.col("length").between(1, capacity))
     histogram = dict(fitting.groupBy("length").count().collect())
     plan = plan_best_fit(histogram, capacity)
