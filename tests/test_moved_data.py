@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support.compare import rows_of
 from tests.support.tables import report
+from vitalstar import streaming
 from vitalstar.operators import merge
 from vitalstar.plans import loads
 from vitalstar.schema import FACILITY
@@ -70,3 +71,9 @@ def test_places_stay_behind_while_reports_compete(spark, data_dir, warehouse_dir
     assert rows_of(places, FACILITY, "region") == [("Centre Alpha", "Sud")]
     first = spark.table("silver_reports_declared").where("report_id = 1").first()
     assert first.geo_id == "kéméranie_nord_lac_district_un_bourg_centre_alpha"
+
+
+def test_a_batch_renews_the_stored_winners_in_one_shuffle(spark, data_dir, warehouse_dir, written):
+    streaming.stream_incremental_load(spark, data_dir(raw_reports=MOVING), warehouse_dir)
+    assert {len(shuffles(rows)) for rows in written("/latest_reports/")} == {1}
+    assert rows_of(read_table(spark, warehouse_dir, "latest_reports"), "report_id") == [(2,), (3,)]
