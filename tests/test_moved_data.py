@@ -77,3 +77,12 @@ def test_a_batch_renews_the_stored_winners_in_one_shuffle(spark, data_dir, wareh
     streaming.stream_incremental_load(spark, data_dir(raw_reports=MOVING), warehouse_dir)
     assert {len(shuffles(rows)) for rows in written("/latest_reports/")} == {1}
     assert rows_of(read_table(spark, warehouse_dir, "latest_reports"), "report_id") == [(2,), (3,)]
+
+
+def test_namesakes_are_counted_in_the_winners_own_shuffle(spark, data_dir, warehouse_dir, written):
+    loads.star_schema_rebuild(spark, data_dir(raw_reports=[*MOVING, report(4)]), warehouse_dir)
+    (carried,) = shuffles(*written("/winners-"))
+    assert "geo_id" not in carried
+    facts = read_table(spark, warehouse_dir, "indicator_facts")
+    counts = rows_of(facts, "date_key", "nombre_formations_reportant")
+    assert counts == [(20240201, 1), (20240301, 2)]
