@@ -1,17 +1,20 @@
 """Jobs shuffle wide rows as seldom as they can, and give no task more than a bounded share."""
 
+import math
 import re
 from contextlib import redirect_stdout
+from datetime import datetime
 from io import StringIO
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.support.compare import rows_of
-from tests.support.tables import report
+from tests.support.tables import frame, report
 from vitalstar import streaming
 from vitalstar.operators import merge
-from vitalstar.plans import loads
+from vitalstar.operators.profile import distinct_rows
+from vitalstar.plans import layers, loads
 from vitalstar.schema import FACILITY
 from vitalstar.session import overridden
 from vitalstar.sources.tables import read_table
@@ -86,3 +89,20 @@ def test_namesakes_are_counted_in_the_winners_own_shuffle(spark, data_dir, wareh
     facts = read_table(spark, warehouse_dir, "indicator_facts")
     counts = rows_of(facts, "date_key", "nombre_formations_reportant")
     assert counts == [(20240201, 1), (20240301, 2)]
+
+
+def test_outlines_tell_rows_apart_exactly_as_grouping_does(spark):
+    time, later = datetime(2024, 3, 1), datetime(2024, 3, 1, microsecond=1)
+    zeros = [("a", "b", 0.0, time), ("a", "b", -0.0, time)]
+    missing = [("a", "b", None, time), ("a", "b", math.nan, time)]
+    single = [("ab", "", 0.0, time), ("a", "b", 0.0, later), ("ab", None, -0.5, time)]
+    layout = "a string, b string, count double, time timestamp_ntz"
+    rows = frame(spark, layout, *zeros, *missing, *single)
+    expected = [(0, 0, 0, 0, 4, 3), (0, 0, None, 0, 2, 1), (0, None, -1, 0, 1, 1)]
+    assert sorted(map(tuple, distinct_rows(rows).collect()), key=str) == expected
+
+
+def test_the_cleaning_report_groups_no_whole_rows(spark, data_dir, written):
+    figures = layers.cleaning_validation_report(spark, data_dir(raw_reports=[*MOVING, report(4)]))
+    assert {"digest", "outline", "count"} in shuffles(*written("/cleaned_reports_validation/"))
+    assert rows_of(figures.where("metric = 'duplicates'"), "metric_value") == [(1.0,)]
