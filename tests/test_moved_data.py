@@ -14,7 +14,7 @@ from tests.support.tables import frame, report
 from vitalstar import streaming
 from vitalstar.operators import merge
 from vitalstar.operators.profile import distinct_rows
-from vitalstar.plans import layers, loads
+from vitalstar.plans import layers, loads, quality
 from vitalstar.schema import FACILITY
 from vitalstar.session import overridden
 from vitalstar.sources.tables import read_table
@@ -106,3 +106,11 @@ def test_the_cleaning_report_groups_no_whole_rows(spark, data_dir, written):
     figures = layers.cleaning_validation_report(spark, data_dir(raw_reports=[*MOVING, report(4)]))
     assert {"digest", "outline", "count"} in shuffles(*written("/cleaned_reports_validation/"))
     assert rows_of(figures.where("metric = 'duplicates'"), "metric_value") == [(1.0,)]
+
+
+def test_the_quality_score_groups_no_whole_rows(spark, data_dir):
+    folder = data_dir(raw_reports=[*MOVING, report(4), report(5, periode="?")])
+    scores = quality.overall_quality_score(spark, folder)
+    assert {"digest", "outline", "count"} in shuffles(scores)
+    found = scores.first()
+    assert (found.uniqueness, found.completeness) == pytest.approx((4 / 5, 1 - 5 / (5 * 36)))
