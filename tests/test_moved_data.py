@@ -12,7 +12,7 @@ from pyspark.sql import DataFrameWriter
 from tests.support.compare import rows_of
 from tests.support.tables import frame, report
 from vitalstar import streaming
-from vitalstar.operators import merge
+from vitalstar.operators import groups, merge
 from vitalstar.operators.profile import distinct_rows
 from vitalstar.plans import layers, loads, quality
 from vitalstar.schema import FACILITY
@@ -114,3 +114,12 @@ def test_the_quality_score_groups_no_whole_rows(spark, data_dir):
     assert {"digest", "outline", "count"} in shuffles(scores)
     found = scores.first()
     assert (found.uniqueness, found.completeness) == pytest.approx((4 / 5, 1 - 5 / (5 * 36)))
+
+
+@pytest.mark.parametrize(("facts", "tasks"), [(200, 9), (600, 25)])
+def test_a_larger_cube_gets_more_tasks_and_not_larger_ones(spark, monkeypatch, facts, tasks):
+    monkeypatch.setattr(groups, "_CELLS_PER_TASK", 100)
+    rows = spark.range(facts).selectExpr("id div 2 AS site", "id % 2 AS a", "id % 5 AS b", "1 AS n")
+    cube = groups.cube_with_distinct(rows, ["a", "b"], ["n"], "site")
+    assert re.search(rf"hashpartitioning\(site#\w+, {tasks}\), REPARTITION_BY_NUM", plan_of(cube))
+    assert rows_of(cube.where("rolled_up = 3"), "n", "members") == [(facts, facts // 2)]
