@@ -123,3 +123,12 @@ def test_a_larger_cube_gets_more_tasks_and_not_larger_ones(spark, monkeypatch, f
     cube = groups.cube_with_distinct(rows, ["a", "b"], ["n"], "site")
     assert re.search(rf"hashpartitioning\(site#\w+, {tasks}\), REPARTITION_BY_NUM", plan_of(cube))
     assert rows_of(cube.where("rolled_up = 3"), "n", "members") == [(facts, facts // 2)]
+
+
+def test_a_distinct_report_is_shuffled_twice_only(spark, data_dir, written):
+    found = streaming.stream_dedup_reports(spark, data_dir(raw_reports=[*MOVING, report(4)]))
+    assert sorted(row.geo_id.split("_")[1] for row in found.collect()) == ["est", "nord", "sud"]
+    assert written("/arrivals-") and not shuffles(*written("/arrivals-"))
+    for rows in written("/distinct_reports/"):
+        by_digest, by_month = shuffles(rows)
+        assert "digest" in by_digest and not {"digest", "geo_id"} & by_month
