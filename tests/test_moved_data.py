@@ -5,6 +5,7 @@ import re
 from contextlib import redirect_stdout
 from datetime import datetime
 from io import StringIO
+from threading import Barrier
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -15,8 +16,10 @@ from vitalstar import streaming
 from vitalstar.operators import groups, merge
 from vitalstar.operators.profile import distinct_rows
 from vitalstar.plans import layers, loads, quality
+from vitalstar.plans.warehouse import Warehouse
 from vitalstar.schema import FACILITY
 from vitalstar.session import overridden
+from vitalstar.settings import DEFAULT_RUN
 from vitalstar.sources.tables import read_table
 
 MOVING = [report(1), report(2, region="Sud"), report(3, periode="Février 2024", region="Est")]
@@ -132,3 +135,13 @@ def test_a_distinct_report_is_shuffled_twice_only(spark, data_dir, written):
     for rows in written("/distinct_reports/"):
         by_digest, by_month = shuffles(rows)
         assert "digest" in by_digest and not {"digest", "geo_id"} & by_month
+
+
+def test_a_load_that_pauses_writes_its_report_beside_silver(spark, data_dir, monkeypatch):
+    meeting = Barrier(2, timeout=20)
+    for step in ("validation", "silver"):
+        monkeypatch.setattr(loads.steps.BatchLoad, step, lambda *_: {"place": meeting.wait()})
+    warehouse = Warehouse(spark)
+    raw = read_table(spark, data_dir(raw_reports=MOVING), "raw_reports")
+    loads.daily.load_reports(warehouse, raw, DEFAULT_RUN, stop_after="silver")
+    assert not meeting.broken and not warehouse.latest.exists()
