@@ -13,7 +13,7 @@ from pyspark.sql import DataFrameWriter
 from tests.support.compare import rows_of
 from tests.support.tables import frame, report
 from vitalstar import streaming
-from vitalstar.operators import groups, merge
+from vitalstar.operators import groups, merge, profile
 from vitalstar.operators.profile import distinct_rows
 from vitalstar.plans import layers, loads, quality
 from vitalstar.plans.warehouse import Warehouse
@@ -119,6 +119,32 @@ def test_the_quality_score_groups_no_whole_rows(spark, data_dir):
     assert (found.uniqueness, found.completeness) == pytest.approx((4 / 5, 1 - 5 / (5 * 36)))
 
 
+def test_no_task_remembers_every_digest_that_it_reads(spark, data_dir):
+    scores = quality.overall_quality_score(spark, data_dir(raw_reports=MOVING))
+    assert not re.search(r"Keys \[\d+\]: .*digest#", plan_of(scores))
+    assert sum("digest" in names for names in shuffles(scores)) == 1
+
+
+@pytest.mark.parametrize(("size", "tasks"), [(800, 9), (2400, 25)])
+def test_a_longer_table_gets_more_tasks_to_find_its_duplicates(spark, monkeypatch, size, tasks):
+    monkeypatch.setattr(profile, "_DIGESTS_PER_TASK", 100)
+    rows = spark.range(size).selectExpr(f"id % {size // 4} AS site")
+    score = profile.quality_score(rows, rows, ["site"])
+    for found in (score, profile.validation_report(rows, rows), distinct_rows(rows)):
+        assert re.search(rf"\(digest#\w+, {tasks}\), REPARTITION_BY_NUM", plan_of(found))
+    assert score.first().uniqueness == 1 / 4
+
+
+def test_copies_shrink_in_each_batch_and_count_once_across_batches(spark):
+    rows = spark.range(0, 1000, 1, 2).selectExpr("if(id % 100 = 0, NULL, 7) AS site")
+    digests = rows.selectExpr("binary(string(site IS NULL)) AS digest", "'+' AS outline")
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        counts = sorted(row["count"] for row in profile._count_by_batch(digests).collect())
+        outlines = sorted(map(tuple, distinct_rows(rows).collect()), key=str)
+    assert counts == [1] * 10 + [99] * 10
+    assert outlines == [(0, 990, 1), (None, 10, 1)]
+
+
 @pytest.mark.parametrize(("facts", "tasks"), [(200, 9), (600, 25)])
 def test_a_larger_cube_gets_more_tasks_and_not_larger_ones(spark, monkeypatch, facts, tasks):
     monkeypatch.setattr(groups, "_CELLS_PER_TASK", 100)
